@@ -22,7 +22,7 @@ from sightings.session import new_output_dir
 from sightings.sources import pages as page_src
 from sightings.sources import payloads
 from sightings.sources.landed import Tables
-from sightings.sources.tables import RunLog, read_table, write_table
+from sightings.sources.tables import RunLog, read_table, table_exists, write_table
 
 UTC = dt.timezone.utc
 # The first weekly JSON refresh; run R starts 7(R-1) days later.
@@ -216,8 +216,7 @@ def _run_one_inputs(t: Tables, run_id: int) -> DataFrame:
 def response_outcomes(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
     t = _t(spark, root)
     run = _run_one_inputs(t, run_id)
-    tables, _parsed = json_refresh.refresh_plan(run, t.subdivision(), t.address(), json_run_time(run_id))
-    return tables.outcomes
+    return json_refresh.refresh_plan(run, t.subdivision(), t.address(), json_run_time(run_id)).outcomes
 
 
 def json_refresh_cycle(spark: SparkSession, root: str, out_dir: str | None = None, run_id: int = 1) -> DataFrame:
@@ -232,21 +231,17 @@ def json_refresh_cycle(spark: SparkSession, root: str, out_dir: str | None = Non
 def json_refresh_replay(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = _t(spark, root)
     out = out_dir or new_output_dir(spark, "json_replay")
-    landed = json_refresh.land_responses(t.responses(), f"{out}/_landed") if not _landed_exists(spark, out) else (
-        spark.read.schema(schemas.RESPONSES).parquet(f"{out}/_landed")
-    )
+    landed_path = f"{out}/_landed"
+    if table_exists(spark, landed_path):
+        landed = spark.read.schema(schemas.RESPONSES).parquet(landed_path)
+    else:
+        landed = json_refresh.land_responses(t.responses(), landed_path)
     tables = json_refresh.replay_json_refresh(
         spark, landed, t.subdivision(), t.address(), runs=JSON_RUNS, now_of=json_run_time, out_dir=out
     )
     return tables.members
 
 
-def _landed_exists(spark: SparkSession, out: str) -> bool:
-    from sightings.sources.tables import table_exists
-
-    return table_exists(spark, f"{out}/_landed")
-
-
 def refresh_restart(spark: SparkSession, root: str, out_dir: str | None = None, run_id: int = 1) -> DataFrame:
     """Run (or resume) one JSON refresh in `out_dir`; an interrupted attempt left there is
     detected by its missing log row and completed from the same inputs."""
@@ -471,3 +466,29 @@ def request_worklist(spark: SparkSession, root: str, now: dt.datetime = STATE_AT
 def parcel_member_match(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     return parcels.parcel_member_match(t.parcel(), t.address(), payloads.json_lookup_rows(t.responses()))
+
+
+# Streaming.
+
+
+def streaming_member_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    from sightings.streaming.jobs import stream_member_merge
+
+    t = _t(spark, root)
+    out = out_dir or new_output_dir(spark, "stream_members")
+    return stream_member_merge(spark, t.path("responses"), t.address(), out)
+
+
+def streaming_capture_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    from sightings.streaming.jobs import stream_capture_merge
+
+    t = _t(spark, root)
+    out = out_dir or new_output_dir(spark, "stream_captures")
+    return stream_capture_merge(spark, t.path("captures"), t.addresses_stored(), out)
+
+
+def streaming_outcome_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    from sightings.streaming.jobs import stream_outcome_counts
+
+    out = out_dir or new_output_dir(spark, "stream_counts")
+    return stream_outcome_counts(spark, _t(spark, root).path("responses"), out)

@@ -58,3 +58,13 @@ def lookup_misses(lookup_attempts: DataFrame) -> DataFrame:
         .where(~F.col("_hit"))
         .drop("_hit")
     )
+
+
+# Reference SQL (DuckDB) for searches that never succeeded.
+LOOKUP_MISSES_SQL = """
+SELECT request_key AS searched, count(*) AS n_attempts, count(*) FILTER (WHERE status = 404) AS n_not_found,
+       max(observed_at) AS last_observed_at
+FROM (SELECT DISTINCT * FROM responses) WHERE kind = 'lookup'
+GROUP BY request_key
+HAVING NOT bool_or(status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT')
+"""

@@ -64,3 +64,11 @@ def frequent_addresses(members: DataFrame, total_rows: int, share: float = 0.001
         .agg(F.count(F.lit(1)).alias("n"))
         .where(F.col("n") >= F.lit(threshold))
     )
+
+
+# Reference SQL (DuckDB) for the daily response volume.
+RESPONSE_VOLUME_BY_DAY_SQL = """
+SELECT CAST(timezone('UTC', observed_at) AS DATE) AS day, kind, status, count(*) AS n,
+       coalesce(sum(strlen(body)), 0) AS body_bytes
+FROM (SELECT DISTINCT * FROM responses) GROUP BY 1, 2, 3
+"""

@@ -124,3 +124,10 @@ def run_summary(listed_ids: DataFrame, good_captures: DataFrame, cell_rows: Data
         F.coalesce(F.sum("bad"), F.lit(0)).cast("long").alias("failed"),
         F.coalesce(F.sum("cells"), F.lit(0)).cast("long").alias("total_addresses"),
     )
+
+
+# Reference SQL (DuckDB) for failed page captures.
+CAPTURE_FAILURES_SQL = """
+SELECT run_id, group_id, count(*) AS n_attempts FROM captures
+WHERE kind = 'schedule' GROUP BY run_id, group_id HAVING count(html) = 0
+"""

@@ -131,3 +131,11 @@ def parcel_member_match(parcels: DataFrame, members: DataFrame, lookups: DataFra
         F.col("b.member_address").alias("member_address"),
         F.element_at(methods, F.col("b._rank")).alias("method"),
     )
+
+
+# Reference SQL (DuckDB) for the parcel address composition.
+COMPOSE_ADDRESS_SQL = """
+SELECT apn, StreetNumb || ' ' || StreetDir || ' ' || StreetName || ' ' || StreetType AS address
+FROM parcel
+WHERE StreetNumb IS NOT NULL AND StreetDir IS NOT NULL AND StreetName IS NOT NULL AND StreetType IS NOT NULL
+"""

@@ -41,7 +41,7 @@ def duplicate_rows(members: DataFrame, column: str = "address", key: str = "id")
     adaptive skew handling instead of landing in one window partition.
     """
     dups = duplicate_values(members, column).select(column)
-    return members.join(dups, column, "left_semi").orderBy(column, key)
+    return members.join(dups, column, "left_semi").select(*members.columns).orderBy(column, key)
 
 
 def duplicate_min_ids(members: DataFrame, column: str = "address", key: str = "id") -> DataFrame:
@@ -194,3 +194,51 @@ def cross_path_member_diff(members: DataFrame, page_members: DataFrame) -> DataF
     return sides.where(F.col("j") != F.col("h")).select(
         "address_id", F.when(F.col("j"), F.lit("json_only")).otherwise(F.lit("html_only")).alias("side")
     )
+
+
+# Reference SQL (DuckDB, over tables registered under their names) for the member checks.
+DUPLICATE_VALUES_SQL = """
+SELECT address, count(*) AS n FROM address WHERE address IS NOT NULL GROUP BY address HAVING count(*) > 1
+"""
+DUPLICATE_ROWS_SQL = """
+SELECT * FROM address
+WHERE address IN (SELECT address FROM address WHERE address IS NOT NULL GROUP BY address HAVING count(*) > 1)
+ORDER BY address COLLATE "C", id COLLATE "C"
+"""
+DUPLICATE_MIN_IDS_SQL = """
+SELECT address, min(id COLLATE "C") AS min_id, count(*) AS n
+FROM address WHERE address IS NOT NULL GROUP BY address HAVING count(*) > 1
+"""
+DEDUPE_KEEP_MIN_SQL = """
+SELECT * FROM address
+WHERE address IS NULL OR id IN (SELECT min(id COLLATE "C") FROM address WHERE address IS NOT NULL GROUP BY address)
+"""
+KEEP_DUPLICATE_HEADS_SQL = """
+SELECT * FROM address
+WHERE id IN (SELECT min(id COLLATE "C") FROM address WHERE address IS NOT NULL GROUP BY address HAVING count(*) > 1)
+"""
+ORDERED_SCAN_SQL = """
+SELECT * FROM address ORDER BY address COLLATE "C", id COLLATE "C"
+"""
+SHORT_VALUES_SQL = """
+SELECT * FROM address WHERE length(address) < 3
+"""
+DROP_SHORT_VALUES_SQL = """
+SELECT * FROM address WHERE NOT coalesce(length(address) < 3, false)
+"""
+ORPHAN_ROWS_SQL = """
+SELECT * FROM address a
+WHERE a.subdivision_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM subdivision s WHERE s.id = a.subdivision_id)
+"""
+MEMBERS_PER_GROUP_SQL = """
+SELECT subdivision_id, count(*) AS n_members, count(DISTINCT address) AS n_addresses FROM address GROUP BY subdivision_id
+"""
+GROUPS_WITHOUT_MEMBERS_SQL = """
+SELECT id, name, last_scraped_at FROM subdivision s
+WHERE NOT EXISTS (SELECT 1 FROM address a WHERE a.subdivision_id = s.id)
+"""
+GROUP_NAME_MISMATCH_SQL = """
+SELECT s.id, s.name AS json_name, p.name AS html_name
+FROM subdivision s JOIN subdivisions p ON s.id = p.subdivision_id
+WHERE trim(s.name) <> trim(p.name)
+"""

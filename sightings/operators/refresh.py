@@ -161,3 +161,17 @@ def vanished_members(members: DataFrame, groups: DataFrame) -> DataFrame:
     return j.where(F.col("last_scraped_at") > F.col("last_seen_at")).select(
         "id", "subdivision_id", "last_seen_at", "last_scraped_at"
     )
+
+
+# Reference SQL (DuckDB) for refresh selection at 2026-01-05 00:00 UTC (cutoff 168 hours before).
+STALE_GROUPS_SQL = """
+SELECT id, name FROM subdivision
+WHERE last_scraped_at IS NULL OR last_scraped_at < TIMESTAMPTZ '2025-12-29 00:00:00+00'
+"""
+REFRESH_BACKLOG_SQL = """
+SELECT CASE WHEN last_scraped_at IS NULL THEN 'never'
+            WHEN last_scraped_at < TIMESTAMPTZ '2025-12-29 00:00:00+00' THEN 'stale'
+            ELSE 'fresh' END AS status,
+       count(*) AS n
+FROM subdivision GROUP BY 1
+"""

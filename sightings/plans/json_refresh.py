@@ -57,35 +57,49 @@ def _conform(df: DataFrame, schema) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def refresh_plan(run_responses: DataFrame, groups: DataFrame, members: DataFrame, now: dt.datetime) -> tuple[RunTables, DataFrame]:
-    """Plan one run; returns its tables and the persisted parse to release after writing.
+def _listing_succeeded(run_responses: DataFrame) -> bool:
+    listings = run_responses.where(F.col("kind") == "listing")
+    triaged = response_triage(listings, distinct=False)
+    return triaged.where(F.col("outcome").isin(OK, EMPTY)).limit(1).count() > 0
 
-    Raises ListingFailed when no listing of the run succeeded (one small action).
-    """
-    listing_ok = (
-        response_triage(run_responses.where(F.col("kind") == "listing"), distinct=False)
-        .where(F.col("outcome").isin(OK, EMPTY))
-        .limit(1)
-        .count()
-    )
-    if listing_ok == 0:
-        raise ListingFailed("no successful listing in this run")
-
-    merged_groups = upsert_groups(groups, json_listing_rows(run_responses, distinct=False))
-    due = stale_groups(merged_groups, now).select(F.col("id").alias("request_key"))
 
-    schedules = run_responses.where(F.col("kind") == "schedule").join(due, "request_key", "left_semi")
-    parsed = parse_schedules(schedules).persist(StorageLevel.MEMORY_AND_DISK)
+class RunPlan:
+    """The lazily planned tables of one run.
 
-    considered = parsed.select("seq", "request_key", "observed_at", "outcome").dropDuplicates(["seq"])
-    rows = explode_members(parsed.where(F.col("outcome") == OK), distinct=True)
-    outcomes = response_outcomes(considered, rows, merged_groups.select("id"))
+    `outcomes` is written first; `finish(outcomes)` then derives the group and member tables
+    from the written outcomes, so no upstream work is repeated per table.
+    """
 
-    accepted = rows.join(outcomes.where(F.col("outcome") == OK).select("seq"), "seq", "left_semi")
-    new_members = upsert_members(members, accepted)
-    done = considered.join(outcomes.where(F.col("outcome").isin(OK, EMPTY)).select("seq"), "seq", "left_semi")
-    new_groups = mark_refreshed(merged_groups, done.select("request_key", "observed_at"))
-    return RunTables(new_groups, new_members, outcomes), parsed
+    def __init__(self, run_responses: DataFrame, groups: DataFrame, members: DataFrame, now: dt.datetime):
+        self.members_in = members
+        self.groups = upsert_groups(groups, json_listing_rows(run_responses, distinct=False)).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        due = stale_groups(self.groups, utc(now)).select(F.col("id").alias("request_key"))
+        schedules = run_responses.where(F.col("kind") == "schedule").join(due, "request_key", "left_semi")
+        self.parsed = parse_schedules(schedules).persist(StorageLevel.MEMORY_AND_DISK)
+        self.considered = self.parsed.select("seq", "request_key", "observed_at", "outcome").dropDuplicates(["seq"])
+        self.rows = explode_members(self.parsed.where(F.col("outcome") == OK), distinct=True)
+        self.outcomes = response_outcomes(self.considered, self.rows, self.groups.select("id"))
+
+    def finish(self, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """(groups, members) of the run, given its outcomes table."""
+        accepted = self.rows.join(outcomes.where(F.col("outcome") == OK).select("seq"), "seq", "left_semi")
+        members = upsert_members(self.members_in, accepted)
+        ok_seqs = outcomes.where(F.col("outcome").isin(OK, EMPTY)).select("seq")
+        done = self.considered.join(ok_seqs, "seq", "left_semi").select("request_key", "observed_at")
+        return mark_refreshed(self.groups, done), members
+
+    def release(self) -> None:
+        self.parsed.unpersist()
+        self.groups.unpersist()
+
+
+def refresh_plan(run_responses: DataFrame, groups: DataFrame, members: DataFrame, now: dt.datetime) -> RunPlan:
+    """Plan one run. Raises ListingFailed when no listing of the run succeeded."""
+    if not _listing_succeeded(run_responses):
+        raise ListingFailed("no successful listing in this run")
+    return RunPlan(run_responses, groups, members, now)
 
 
 def run_json_refresh(
@@ -98,27 +112,39 @@ def run_json_refresh(
     now: dt.datetime,
     out_dir: str,
     after_write: Callable[[str], None] | None = None,
+    known_incomplete: bool = False,
 ) -> RunTables:
     """Apply one run and persist its tables under `out_dir`, resuming an interrupted attempt.
 
     A completed run is read back unchanged. An incomplete one (tables written but no log row)
     is recomputed from the same inputs and its folders are replaced. `after_write` is called
-    with each table name once that table is written.
+    with each table name once that table is written. A run whose listing failed keeps the
+    previous tables and has no outcomes.
     """
     log = RunLog(spark, out_dir)
-    if run_id not in log.completed():
+
+    def write(name: str, df: DataFrame) -> DataFrame:
+        path = log.table_path(run_id, name)
+        write_table(_conform(df, _SCHEMAS[name]), path, replace=True)
+        if after_write is not None:
+            after_write(name)
+        return log.read(run_id, name, _SCHEMAS[name])
+
+    if known_incomplete or run_id not in log.completed():
         try:
-            tables, parsed = refresh_plan(run_responses, groups, members, utc(now))
+            plan = refresh_plan(run_responses, groups, members, now)
         except ListingFailed:
-            tables, parsed = RunTables(groups, members, spark.createDataFrame([], schemas.OUTCOMES)), None
-        try:
-            for name, df in tables.as_dict().items():
-                write_table(_conform(df, _SCHEMAS[name]), log.table_path(run_id, name), replace=True)
-                if after_write is not None:
-                    after_write(name)
-        finally:
-            if parsed is not None:
-                parsed.unpersist()
+            write("outcomes", spark.createDataFrame([], schemas.OUTCOMES))
+            write("groups", groups)
+            write("members", members)
+        else:
+            try:
+                outcomes = write("outcomes", plan.outcomes)
+                new_groups, new_members = plan.finish(outcomes)
+                write("groups", new_groups)
+                write("members", new_members)
+            finally:
+                plan.release()
         log.commit(run_id, list(TABLES))
     return RunTables(*[log.read(run_id, name, _SCHEMAS[name]) for name in TABLES])
 
@@ -153,6 +179,7 @@ def replay_json_refresh(
             run_id=run_id,
             now=now_of(run_id),
             out_dir=out_dir,
+            known_incomplete=True,
         )
     return current
 

@@ -232,3 +232,49 @@ def quarantine_bad_bodies(responses: DataFrame, *, distinct: bool = True) -> Dat
 def distinct_responses(responses: DataFrame) -> DataFrame:
     """Each seq once; copies of a seq are identical, so any one serves."""
     return responses.dropDuplicates(["seq"])
+
+
+# Reference SQL (DuckDB) for the flattening and triage of landed responses.
+_DISTINCT_RESPONSES = "(SELECT DISTINCT * FROM responses)"
+
+JSON_LISTING_ROWS_SQL = f"""
+SELECT r.seq, CAST(e.key AS INTEGER) AS pos, json_extract_string(e.value, '$.id') AS id,
+       json_extract_string(e.value, '$.name') AS name, r.observed_at
+FROM {_DISTINCT_RESPONSES} r, json_each(r.body) e
+WHERE r.kind = 'listing' AND r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'ARRAY'
+"""
+JSON_NESTED_ROWS_SQL = f"""
+SELECT r.seq, r.request_key, CAST(e.key AS INTEGER) AS pos, json_extract_string(e.value, '$.memberId') AS member_id,
+       json_extract_string(r.body, '$.subdivisionId') AS subdivision_id,
+       json_extract_string(e.value, '$.address') AS address, r.observed_at
+FROM {_DISTINCT_RESPONSES} r, json_each(r.body, '$.scheduleDetails') e
+WHERE r.kind = 'schedule' AND r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+  AND json_type(r.body, '$.scheduleDetails') = 'ARRAY'
+"""
+JSON_LOOKUP_ROWS_SQL = f"""
+SELECT seq, request_key AS searched, json_extract_string(body, '$.waterAccountNumber') AS account,
+       json_extract_string(body, '$.completeAddress') AS complete_address,
+       json_extract_string(body, '$.subdivisionId') AS subdivision_id, observed_at
+FROM {_DISTINCT_RESPONSES} r
+WHERE kind = 'lookup' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+RESPONSE_TRIAGE_SQL = f"""
+SELECT seq, kind, request_key, observed_at,
+  CASE
+    WHEN kind = 'schedule' THEN CASE
+      WHEN status = 404 THEN 'empty'
+      WHEN status <> 200 THEN 'error'
+      WHEN NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'error'
+      WHEN json_type(body, '$.scheduleDetails') IS NULL OR json_type(body, '$.scheduleDetails') = 'NULL' THEN 'empty'
+      WHEN json_type(body, '$.scheduleDetails') <> 'ARRAY' THEN 'error'
+      WHEN json_array_length(body, '$.scheduleDetails') = 0 THEN 'empty'
+      ELSE 'ok' END
+    WHEN kind = 'listing' THEN CASE
+      WHEN status <> 200 OR NOT json_valid(body) OR json_type(body) <> 'ARRAY' THEN 'error'
+      WHEN json_array_length(body) = 0 THEN 'empty'
+      ELSE 'ok' END
+    WHEN kind = 'lookup' THEN CASE
+      WHEN status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' THEN 'ok' ELSE 'error' END
+    ELSE 'error' END AS outcome
+FROM {_DISTINCT_RESPONSES} r
+"""
