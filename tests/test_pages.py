@@ -23,7 +23,7 @@ PAGE = """<html><body><h2>Group</h2>
 
 
 def test_address_table_rows():
-    assert html_text.address_cells(PAGE) == ["  1 A & B St ", "2 Nested Rd", "3 First\nLine", "4 Direct Row"]
+    assert html_text.address_cells(PAGE) == [" 1 A & B\xa0St ", "2 Nested Rd", "3 First\nLine", "4 Direct Row"]
 
 
 def test_no_matching_table_gives_no_rows():
