@@ -17,7 +17,7 @@ from sightings.operators import history, lookups, monitoring, pages, parcels, qu
 from sightings.operators.merge import accepted_member_rows, mark_refreshed as _mark, upsert_groups as _upsert_groups
 from sightings.operators.merge import touch_members as _touch, upsert_members as _upsert_members
 from sightings.operators.merge import upsert_page_groups as _upsert_page_groups
-from sightings.plans import html_refresh, json_refresh
+from sightings.plans import html_refresh, json_backfill, json_refresh
 from sightings.session import new_output_dir
 from sightings.sources import pages as page_src
 from sightings.sources import payloads
@@ -236,8 +236,8 @@ def json_refresh_replay(spark: SparkSession, root: str, out_dir: str | None = No
         landed = spark.read.schema(schemas.RESPONSES).parquet(landed_path)
     else:
         landed = json_refresh.land_responses(t.responses(), landed_path)
-    tables = json_refresh.replay_json_refresh(
-        spark, landed, t.subdivision(), t.address(), runs=JSON_RUNS, now_of=json_run_time, out_dir=out
+    tables = json_backfill.backfill_json_refresh(
+        spark, landed, t.subdivision(), t.address(), runs=list(JSON_RUNS), now_of=json_run_time, out_dir=out
     )
     return tables.members
 

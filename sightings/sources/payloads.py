@@ -11,6 +11,8 @@ min/max/max_by gives the same result whether a copy is present or not.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,25 +62,27 @@ def _distinct(df: DataFrame, keys: list[str], distinct: bool) -> DataFrame:
     return df.dropDuplicates(keys) if distinct else df
 
 
-def json_listing_rows(responses: DataFrame, *, distinct: bool = True) -> DataFrame:
+def json_listing_rows(responses: DataFrame, *, distinct: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """One row per element of each successful listing: seq, pos, id, name, observed_at.
 
     Only status-200 listings whose body is a JSON array count. Ids are read as text (7 gives
-    '7'); a missing or null name is NULL; an id listed twice gives two rows.
+    '7'); a missing or null name is NULL; an id listed twice gives two rows. Response columns
+    named in `carry` are appended to each row.
     """
     src = responses.where((F.col("kind") == LISTING) & (F.col("status") == 200)).select(
-        "seq", "body", "observed_at"
+        "seq", "body", "observed_at", *carry
     )
     items = F.try_variant_get(F.col("doc"), "$", f"array<{schemas.LISTING_ITEM}>")
     rows = (
         with_doc(src)
-        .select("seq", "observed_at", F.posexplode(F.when(_is_array(), items)).alias("pos", "item"))
+        .select("seq", "observed_at", *carry, F.posexplode(F.when(_is_array(), items)).alias("pos", "item"))
         .select(
             "seq",
             F.col("pos").cast("int").alias("pos"),
             F.col("item.id").alias("id"),
             F.col("item.name").alias("name"),
             "observed_at",
+            *carry,
         )
     )
     return _distinct(rows, ["seq", "pos"], distinct)

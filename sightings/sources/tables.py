@@ -53,8 +53,9 @@ def write_table(df: DataFrame, path: str, *, replace: bool = False) -> None:
 class RunLog:
     """Append-only log of completed runs under `out_dir/_runs`.
 
-    Each run's tables live in `out_dir/run=<n>/<table>`. A run whose row is missing from the
-    log is incomplete; its folders may be rewritten and are never read.
+    Each run's tables live in `out_dir/<table>/run_id=<n>`, the layout a writer partitioned by
+    run_id produces. A run whose row is missing from the log is incomplete; its folders may be
+    rewritten and are never read.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
@@ -63,7 +64,7 @@ class RunLog:
         self.log_path = f"{self.out_dir}/_runs"
 
     def table_path(self, run_id: int, table: str) -> str:
-        return f"{self.out_dir}/run={run_id:04d}/{table}"
+        return f"{self.out_dir}/{table}/run_id={run_id}"
 
     def completed(self) -> list[int]:
         if not table_exists(self.spark, self.log_path):
@@ -76,9 +77,13 @@ class RunLog:
         return done[-1] if done else None
 
     def commit(self, run_id: int, tables: list[str]) -> None:
-        row = self.spark.createDataFrame([(run_id, tables)], "run_id long, tables array<string>")
-        row = row.withColumn("committed_at", F.current_timestamp())
-        row.coalesce(1).write.mode("append").parquet(self.log_path)
+        self.commit_many([run_id], tables)
+
+    def commit_many(self, run_ids: list[int], tables: list[str]) -> None:
+        """Record several runs as complete in one append."""
+        rows = self.spark.createDataFrame([(r, tables) for r in run_ids], "run_id long, tables array<string>")
+        rows = rows.withColumn("committed_at", F.current_timestamp())
+        rows.coalesce(1).write.mode("append").parquet(self.log_path)
 
     def read(self, run_id: int, table: str, schema: T.StructType) -> DataFrame:
         return read_table(self.spark, self.table_path(run_id, table), schema)
