@@ -178,7 +178,7 @@ def members_as_of(spark: SparkSession, root: str, at: dt.datetime = AS_OF) -> Da
 
 def lookup_accounts_merge(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     path = f"{out_dir or new_output_dir(spark, 'accounts')}/accounts"
-    rows = payloads.json_lookup_rows(_t(spark, root).responses(), distinct=False)
+    rows = payloads.json_lookup_rows(_t(spark, root).responses())
     write_table(lookups.lookup_accounts_merge(rows), path)
     return read_table(spark, path, schemas.ACCOUNTS)
 

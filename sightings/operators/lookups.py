@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def lookup_accounts_merge(lookup_rows: DataFrame) -> DataFrame:
     """One row per account from its latest (observed_at, seq) search result.
 
-    Columns: account, complete_address, subdivision_id, searched, first_seen_at, last_seen_at,
+    `lookup_rows` must hold each seq once, since n_lookups counts them. Columns: account, complete_address, subdivision_id, searched, first_seen_at, last_seen_at,
     n_lookups. A NULL address in the latest result is kept.
     """
     latest = F.max_by(F.struct("complete_address", "subdivision_id", "searched"), F.struct("observed_at", "seq"))
@@ -68,3 +68,24 @@ FROM (SELECT DISTINCT * FROM responses) WHERE kind = 'lookup'
 GROUP BY request_key
 HAVING NOT bool_or(status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT')
 """
+
+_LOOKUP_ROWS = """
+SELECT DISTINCT seq, request_key AS searched, json_extract_string(body, '$.waterAccountNumber') AS account,
+       json_extract_string(body, '$.completeAddress') AS complete_address,
+       json_extract_string(body, '$.subdivisionId') AS subdivision_id, observed_at
+FROM responses WHERE kind = 'lookup' AND status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+"""
+LOOKUP_ACCOUNTS_MERGE_SQL = f"""
+SELECT account, v.a AS complete_address, v.g AS subdivision_id, v.s AS searched,
+       first_seen_at, last_seen_at, n_lookups
+FROM (
+  SELECT account, arg_max({{'a': complete_address, 'g': subdivision_id, 's': searched}}, (observed_at, seq)) AS v,
+         min(observed_at) AS first_seen_at, max(observed_at) AS last_seen_at, count(*) AS n_lookups
+  FROM ({_LOOKUP_ROWS}) WHERE account IS NOT NULL GROUP BY account
+)
+"""
+LOOKUP_ACCOUNT_CONFLICTS_SQL = f"""
+SELECT account, count(DISTINCT complete_address) AS n_addresses, count(DISTINCT subdivision_id) AS n_groups
+FROM ({_LOOKUP_ROWS}) WHERE account IS NOT NULL GROUP BY account
+HAVING count(DISTINCT complete_address) >= 2 OR count(DISTINCT subdivision_id) >= 2
+"""

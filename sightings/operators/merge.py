@@ -180,3 +180,63 @@ def touch_members(addresses: DataFrame, key_rows: DataFrame) -> DataFrame:
     rows = key_rows.withColumnRenamed("group_id", "subdivision_id")
     folded = fold(rows, "address_id", ["subdivision_id", "address"], pick="earliest")
     return merge_sightings(addresses, folded, "address_id", ["subdivision_id", "address"], policy="keep_state")
+
+
+# Reference SQL (DuckDB) for the merges of every landed listing and schedule into the state.
+_LISTING_BATCH = """
+SELECT DISTINCT r.seq, CAST(e.key AS INTEGER) AS pos, json_extract_string(e.value, '$.id') AS id,
+       json_extract_string(e.value, '$.name') AS name, r.observed_at
+FROM (SELECT DISTINCT * FROM responses) r, json_each(r.body) e
+WHERE r.kind = 'listing' AND r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'ARRAY'
+"""
+_MEMBER_BATCH = """
+WITH rows AS (
+  SELECT DISTINCT r.seq, CAST(e.key AS INTEGER) AS pos, json_extract_string(e.value, '$.memberId') AS id,
+         json_extract_string(r.body, '$.subdivisionId') AS subdivision_id,
+         json_extract_string(e.value, '$.address') AS address, r.observed_at
+  FROM (SELECT DISTINCT * FROM responses) r, json_each(r.body, '$.scheduleDetails') e
+  WHERE r.kind = 'schedule' AND r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+    AND json_type(r.body, '$.scheduleDetails') = 'ARRAY'
+)
+SELECT * FROM rows WHERE seq NOT IN (SELECT seq FROM rows WHERE id IS NULL OR address IS NULL)
+"""
+UPSERT_GROUPS_SQL = f"""
+WITH b AS ({_LISTING_BATCH}),
+f AS (
+  SELECT id, arg_max({{'v': name}}, (observed_at, seq, pos)).v AS name, max(observed_at) AS t_last,
+         min(observed_at) AS t_first
+  FROM b WHERE id IS NOT NULL GROUP BY id
+)
+SELECT coalesce(s.id, f.id) AS id,
+       CASE WHEN f.id IS NOT NULL THEN f.name ELSE s.name END AS name,
+       CASE WHEN s.id IS NOT NULL THEN s.first_seen_at ELSE f.t_first END AS first_seen_at,
+       CASE WHEN f.id IS NOT NULL THEN f.t_last ELSE s.last_seen_at END AS last_seen_at,
+       s.last_scraped_at
+FROM subdivision s FULL OUTER JOIN f ON s.id = f.id
+"""
+UPSERT_MEMBERS_SQL = f"""
+WITH b AS ({_MEMBER_BATCH}),
+f AS (
+  SELECT id, arg_max({{'g': subdivision_id, 'a': address}}, (observed_at, seq, pos)) AS v,
+         max(observed_at) AS t_last, min(observed_at) AS t_first
+  FROM b GROUP BY id
+)
+SELECT coalesce(s.id, f.id) AS id,
+       CASE WHEN f.id IS NOT NULL THEN f.v.g ELSE s.subdivision_id END AS subdivision_id,
+       CASE WHEN f.id IS NOT NULL THEN f.v.a ELSE s.address END AS address,
+       CASE WHEN s.id IS NOT NULL THEN s.first_seen_at ELSE f.t_first END AS first_seen_at,
+       CASE WHEN f.id IS NOT NULL THEN f.t_last ELSE s.last_seen_at END AS last_seen_at
+FROM address s FULL OUTER JOIN f ON s.id = f.id
+"""
+MARK_REFRESHED_SQL = """
+WITH r AS (SELECT DISTINCT * FROM responses WHERE kind = 'schedule'),
+done AS (
+  SELECT request_key, max(observed_at) AS t FROM r
+  WHERE status = 404 OR (status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+        AND coalesce(json_type(body, '$.scheduleDetails'), 'NULL') IN ('NULL', 'ARRAY'))
+  GROUP BY request_key
+)
+SELECT s.id, s.name, s.first_seen_at, s.last_seen_at,
+       CASE WHEN d.request_key IS NOT NULL THEN d.t ELSE s.last_scraped_at END AS last_scraped_at
+FROM subdivision s LEFT JOIN done d ON s.id = d.request_key
+"""

@@ -139,3 +139,18 @@ SELECT apn, StreetNumb || ' ' || StreetDir || ' ' || StreetName || ' ' || Street
 FROM parcel
 WHERE StreetNumb IS NOT NULL AND StreetDir IS NOT NULL AND StreetName IS NOT NULL AND StreetType IS NOT NULL
 """
+
+_COMPOSED = "(" + COMPOSE_ADDRESS_SQL + ")"
+UNMATCHED_PARCELS_SQL = rf"""
+SELECT apn, address FROM {_COMPOSED} p
+WHERE trim(regexp_replace(upper(replace(p.address, 'ß', 'SS')), '[\s\x{{A0}}\x{{2000}}-\x{{200A}}\x{{3000}}]+', ' ', 'g'), ' ')
+  NOT IN (SELECT trim(regexp_replace(upper(replace(address, 'ß', 'SS')), '[\s\x{{A0}}\x{{2000}}-\x{{200A}}\x{{3000}}]+', ' ', 'g'), ' ')
+          FROM address WHERE address IS NOT NULL)
+"""
+REQUEST_WORKLIST_SQL = f"""
+SELECT 'schedule' AS kind, id AS request_key, 'https://host.invalid/schedule/subdivision/' || id AS url
+FROM subdivision WHERE last_scraped_at IS NULL OR last_scraped_at < TIMESTAMPTZ '2025-12-29 00:00:00+00'
+UNION ALL
+SELECT DISTINCT 'lookup', address, 'https://host.invalid/customer/address/search/' || replace(url_encode(address), '%2F', '/')
+FROM {_COMPOSED}
+"""

@@ -242,3 +242,53 @@ SELECT s.id, s.name AS json_name, p.name AS html_name
 FROM subdivision s JOIN subdivisions p ON s.id = p.subdivision_id
 WHERE trim(s.name) <> trim(p.name)
 """
+
+# Normalised address form in DuckDB: full upper case ('ß' as 'SS'), whitespace runs as one space.
+_NORM = r"""trim(regexp_replace(upper(replace({c}, 'ß', 'SS')),
+  '[\s\x{{1C}}-\x{{1F}}\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+', ' ', 'g'),
+  ' ')"""
+NORMALIZED_DUPLICATE_ADDRESSES_SQL = f"""
+SELECT norm_address, count(*) AS n_rows, count(DISTINCT address) AS n_spellings,
+       list_sort(list(DISTINCT address)) AS spellings
+FROM (SELECT {_NORM.format(c='address')} AS norm_address, address FROM address WHERE address IS NOT NULL)
+GROUP BY norm_address HAVING count(DISTINCT address) >= 2
+"""
+CROSS_PATH_MEMBER_DIFF_SQL = f"""
+WITH j AS (SELECT DISTINCT subdivision_id || ':' || {_NORM.format(c='address')} AS k FROM address
+           WHERE subdivision_id IS NOT NULL AND address IS NOT NULL),
+     h AS (SELECT DISTINCT address_id AS k FROM addresses WHERE address_id IS NOT NULL)
+SELECT k AS address_id, 'json_only' AS side FROM j WHERE k NOT IN (SELECT k FROM h)
+UNION ALL
+SELECT k AS address_id, 'html_only' AS side FROM h WHERE k NOT IN (SELECT k FROM j)
+"""
+CONSTRAINT_VIOLATIONS_SQL = """
+SELECT 'subdivision' AS table_name, c AS column_name, 'not_null' AS "check", n FROM (
+  SELECT 'id' AS c, count(*) FILTER (WHERE id IS NULL) AS n FROM subdivision UNION ALL
+  SELECT 'name', count(*) FILTER (WHERE name IS NULL) FROM subdivision UNION ALL
+  SELECT 'first_seen_at', count(*) FILTER (WHERE first_seen_at IS NULL) FROM subdivision UNION ALL
+  SELECT 'last_seen_at', count(*) FILTER (WHERE last_seen_at IS NULL) FROM subdivision)
+UNION ALL SELECT 'address', c, 'not_null', n FROM (
+  SELECT 'id' AS c, count(*) FILTER (WHERE id IS NULL) AS n FROM address UNION ALL
+  SELECT 'address', count(*) FILTER (WHERE address IS NULL) FROM address UNION ALL
+  SELECT 'first_seen_at', count(*) FILTER (WHERE first_seen_at IS NULL) FROM address UNION ALL
+  SELECT 'last_seen_at', count(*) FILTER (WHERE last_seen_at IS NULL) FROM address)
+UNION ALL SELECT 'subdivisions', c, 'not_null', n FROM (
+  SELECT 'subdivision_id' AS c, count(*) FILTER (WHERE subdivision_id IS NULL) AS n FROM subdivisions UNION ALL
+  SELECT 'name', count(*) FILTER (WHERE name IS NULL) FROM subdivisions UNION ALL
+  SELECT 'first_seen_at', count(*) FILTER (WHERE first_seen_at IS NULL) FROM subdivisions UNION ALL
+  SELECT 'last_seen_at', count(*) FILTER (WHERE last_seen_at IS NULL) FROM subdivisions)
+UNION ALL SELECT 'addresses', c, 'not_null', n FROM (
+  SELECT 'address_id' AS c, count(*) FILTER (WHERE address_id IS NULL) AS n FROM addresses UNION ALL
+  SELECT 'subdivision_id', count(*) FILTER (WHERE subdivision_id IS NULL) FROM addresses UNION ALL
+  SELECT 'address', count(*) FILTER (WHERE address IS NULL) FROM addresses UNION ALL
+  SELECT 'first_seen_at', count(*) FILTER (WHERE first_seen_at IS NULL) FROM addresses UNION ALL
+  SELECT 'last_seen_at', count(*) FILTER (WHERE last_seen_at IS NULL) FROM addresses)
+UNION ALL SELECT 'subdivision', 'id', 'unique', count(*) FROM (
+  SELECT id FROM subdivision WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'address', 'id', 'unique', count(*) FROM (
+  SELECT id FROM address WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1)
+UNION ALL SELECT 'subdivisions', 'subdivision_id', 'unique', count(*) FROM (
+  SELECT subdivision_id FROM subdivisions WHERE subdivision_id IS NOT NULL GROUP BY subdivision_id HAVING count(*) > 1)
+UNION ALL SELECT 'addresses', 'address_id', 'unique', count(*) FROM (
+  SELECT address_id FROM addresses WHERE address_id IS NOT NULL GROUP BY address_id HAVING count(*) > 1)
+"""

@@ -175,3 +175,59 @@ SELECT CASE WHEN last_scraped_at IS NULL THEN 'never'
        count(*) AS n
 FROM subdivision GROUP BY 1
 """
+
+_SCHEDULE_OUTCOME = """
+CASE WHEN status = 404 THEN 'empty'
+     WHEN status <> 200 OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'error'
+     WHEN coalesce(json_type(body, '$.scheduleDetails'), 'NULL') = 'NULL' THEN 'empty'
+     WHEN json_type(body, '$.scheduleDetails') <> 'ARRAY' THEN 'error'
+     WHEN json_array_length(body, '$.scheduleDetails') = 0 THEN 'empty'
+     ELSE 'ok' END
+"""
+FAILING_GROUPS_SQL = f"""
+SELECT run_id, request_key AS group_id, count(*) AS n_attempts, arg_max(status, (observed_at, seq)) AS last_status
+FROM (SELECT DISTINCT * FROM responses WHERE kind = 'schedule')
+GROUP BY run_id, request_key
+HAVING NOT bool_or(({_SCHEDULE_OUTCOME}) IN ('ok', 'empty'))
+"""
+_LISTING_ROWS_WITH_RUN = """
+SELECT DISTINCT r.seq, r.run_id, CAST(e.key AS INTEGER) AS pos, json_extract_string(e.value, '$.id') AS id,
+       json_extract_string(e.value, '$.name') AS name, r.observed_at
+FROM (SELECT DISTINCT * FROM responses) r, json_each(r.body) e
+WHERE r.kind = 'listing' AND r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'ARRAY'
+"""
+LATEST_LISTING_SQL = f"""
+WITH l AS ({_LISTING_ROWS_WITH_RUN})
+SELECT id, arg_max({{'v': name}}, (observed_at, seq, pos)).v AS name
+FROM l WHERE id IS NOT NULL AND run_id = (SELECT max(run_id) FROM l)
+GROUP BY id
+"""
+GROUPS_LEFT_LISTING_SQL = f"""
+WITH l AS ({_LISTING_ROWS_WITH_RUN}),
+cur AS (SELECT DISTINCT id FROM l WHERE id IS NOT NULL AND run_id = (SELECT max(run_id) FROM l)),
+known AS (SELECT id FROM subdivision UNION SELECT id FROM l WHERE id IS NOT NULL)
+SELECT k.id, (SELECT max(observed_at) FROM l WHERE l.id = k.id) AS last_listed_at
+FROM known k WHERE k.id NOT IN (SELECT id FROM cur)
+"""
+ATOMIC_GROUP_FILTER_SQL = """
+WITH rows AS (
+  SELECT DISTINCT r.seq, r.request_key, CAST(e.key AS INTEGER) AS pos, json_extract_string(e.value, '$.memberId') AS member_id,
+         json_extract_string(r.body, '$.subdivisionId') AS subdivision_id,
+         json_extract_string(e.value, '$.address') AS address, r.observed_at
+  FROM (SELECT DISTINCT * FROM responses) r, json_each(r.body, '$.scheduleDetails') e
+  WHERE r.kind = 'schedule' AND r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+    AND json_type(r.body, '$.scheduleDetails') = 'ARRAY'
+),
+known AS (
+  SELECT id FROM subdivision
+  UNION
+  SELECT json_extract_string(e.value, '$.id') FROM (SELECT DISTINCT * FROM responses) r, json_each(r.body) e
+  WHERE r.kind = 'listing' AND r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'ARRAY'
+),
+bad AS (
+  SELECT seq FROM rows
+  WHERE member_id IS NULL OR address IS NULL
+     OR (subdivision_id IS NOT NULL AND subdivision_id NOT IN (SELECT id FROM known WHERE id IS NOT NULL))
+)
+SELECT * FROM rows WHERE seq NOT IN (SELECT seq FROM bad)
+"""

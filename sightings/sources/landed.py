@@ -61,3 +61,17 @@ class Tables:
             ]
         )
         return read_table(self.spark, path, declared)
+
+
+def spread_small_input(df: DataFrame, key: str = "seq") -> DataFrame:
+    """Give CPU-heavy per-row work (JSON or HTML parsing) at least one task per core.
+
+    Large inputs already span many file splits and are returned unchanged, so no shuffle is
+    added at scale. An input read as fewer splits than the session has cores (one small file
+    is one split) is hash-partitioned on `key` across that many tasks; hashing keeps the
+    layout deterministic under task retries and keeps copies of a key together.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightings import schemas
+from sightings.sources.landed import spread_small_input
 
 # Kinds of landed responses.
 LISTING, SCHEDULE, LOOKUP = "listing", "schedule", "lookup"
@@ -33,9 +34,9 @@ def with_doc(df: DataFrame) -> DataFrame:
     """Add `doc` (the parsed body, NULL when not JSON) and `shape` ('[' array, '{' object).
 
     The parse sits in its own projection, so later expressions read the column instead of
-    parsing the body again.
+    parsing the body again. A small input is first spread over all cores.
     """
-    return df.withColumns(
+    return spread_small_input(df, "seq").withColumns(
         {"doc": F.try_parse_json(F.col("body")), "shape": _first_char(F.col("body"))}
     ).withColumn("shape", F.when(F.col("doc").isNotNull(), F.col("shape")).otherwise(F.lit("")))
 
@@ -282,3 +283,16 @@ SELECT seq, kind, request_key, observed_at,
     ELSE 'error' END AS outcome
 FROM {_DISTINCT_RESPONSES} r
 """
+QUARANTINE_BAD_BODIES_SQL = f"""
+SELECT seq, kind, request_key, observed_at, body FROM {_DISTINCT_RESPONSES} r
+WHERE status = 200 AND CASE
+  WHEN kind NOT IN ('listing', 'schedule', 'lookup') THEN false
+  WHEN NOT json_valid(body) THEN true
+  WHEN kind = 'listing' THEN json_type(body) <> 'ARRAY'
+  WHEN json_type(body) <> 'OBJECT' THEN true
+  WHEN kind = 'schedule' THEN coalesce(json_type(body, '$.scheduleDetails'), 'NULL') NOT IN ('NULL', 'ARRAY')
+  ELSE false END
+"""
+RESPONSE_DEDUPE_SQL = """
+SELECT DISTINCT seq, run_id, kind, request_key, status, body, observed_at FROM responses
+"""

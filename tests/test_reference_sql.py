@@ -6,7 +6,7 @@ import pytest
 
 from conftest import data_dir, duck, duck_rows, same_rows, spark_rows
 from sightings import jobs
-from sightings.operators import lookups, monitoring, pages, parcels, quality, refresh
+from sightings.operators import lookups, merge, monitoring, pages, parcels, quality, refresh
 from sightings.sources import payloads
 
 CASES = [
@@ -32,6 +32,22 @@ CASES = [
     ("response_triage", jobs.response_triage, payloads.RESPONSE_TRIAGE_SQL, False),
     ("response_volume_by_day", jobs.response_volume_by_day, monitoring.RESPONSE_VOLUME_BY_DAY_SQL, False),
     ("lookup_misses", jobs.lookup_misses, lookups.LOOKUP_MISSES_SQL, False),
+    ("upsert_groups", jobs.upsert_groups, merge.UPSERT_GROUPS_SQL, False),
+    ("upsert_members", jobs.upsert_members, merge.UPSERT_MEMBERS_SQL, False),
+    ("mark_refreshed", jobs.mark_refreshed, merge.MARK_REFRESHED_SQL, False),
+    ("failing_groups", jobs.failing_groups, refresh.FAILING_GROUPS_SQL, False),
+    ("latest_listing", jobs.latest_listing, refresh.LATEST_LISTING_SQL, False),
+    ("groups_left_listing", jobs.groups_left_listing, refresh.GROUPS_LEFT_LISTING_SQL, False),
+    ("atomic_group_filter", jobs.atomic_group_filter, refresh.ATOMIC_GROUP_FILTER_SQL, False),
+    ("lookup_accounts_merge", jobs.lookup_accounts_merge, lookups.LOOKUP_ACCOUNTS_MERGE_SQL, False),
+    ("lookup_account_conflicts", jobs.lookup_account_conflicts, lookups.LOOKUP_ACCOUNT_CONFLICTS_SQL, False),
+    ("quarantine_bad_bodies", jobs.quarantine_bad_bodies, payloads.QUARANTINE_BAD_BODIES_SQL, False),
+    ("response_dedupe", jobs.response_dedupe, payloads.RESPONSE_DEDUPE_SQL, False),
+    ("normalized_duplicate_addresses", jobs.normalized_duplicate_addresses, quality.NORMALIZED_DUPLICATE_ADDRESSES_SQL, False),
+    ("cross_path_member_diff", jobs.cross_path_member_diff, quality.CROSS_PATH_MEMBER_DIFF_SQL, False),
+    ("constraint_violations", jobs.constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL, False),
+    ("unmatched_parcels", jobs.unmatched_parcels, parcels.UNMATCHED_PARCELS_SQL, False),
+    ("request_worklist", jobs.request_worklist, parcels.REQUEST_WORKLIST_SQL, False),
 ]
 
 
