@@ -109,3 +109,77 @@ def new_members_by_week(members: DataFrame) -> DataFrame:
     return members.groupBy(utc_week_start("first_seen_at").alias("week_start")).agg(
         F.count(F.lit(1)).alias("n_new")
     )
+
+
+# Reference SQL (DuckDB) for histories over the stored table and the accepted schedule rows.
+_ACCEPTED_ROWS = """
+WITH rows AS (
+  SELECT DISTINCT r.seq, CAST(e.key AS INTEGER) AS pos, json_extract_string(e.value, '$.memberId') AS member_id,
+         json_extract_string(r.body, '$.subdivisionId') AS subdivision_id,
+         json_extract_string(e.value, '$.address') AS address, r.observed_at
+  FROM (SELECT DISTINCT * FROM responses) r, json_each(r.body, '$.scheduleDetails') e
+  WHERE r.kind = 'schedule' AND r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+    AND json_type(r.body, '$.scheduleDetails') = 'ARRAY'
+)
+SELECT * FROM rows WHERE seq NOT IN (SELECT seq FROM rows WHERE member_id IS NULL OR address IS NULL)
+"""
+_SIGHTINGS = f"""
+SELECT id AS member_id, subdivision_id, address, last_seen_at AS t, 0 AS src, NULL::BIGINT AS seq, NULL::INTEGER AS pos
+FROM address
+UNION ALL
+SELECT member_id, subdivision_id, address, observed_at, 1, seq, pos FROM ({_ACCEPTED_ROWS})
+"""
+MEMBER_GROUP_MOVES_SQL = f"""
+SELECT member_id, prev AS from_group, subdivision_id AS to_group, t AS moved_at, seq, pos FROM (
+  SELECT *, lag(subdivision_id) OVER w AS prev, lag(src) OVER w AS prev_src
+  FROM ({_SIGHTINGS}) WINDOW w AS (PARTITION BY member_id ORDER BY src, t, seq NULLS FIRST, pos NULLS FIRST)
+) WHERE prev_src IS NOT NULL AND prev IS DISTINCT FROM subdivision_id
+"""
+ADDRESS_CHANGES_SQL = rf"""
+SELECT member_id, prev AS old_address, address AS new_address, t AS changed_at, seq, pos,
+  coalesce(
+    trim(regexp_replace(upper(replace(prev, 'ß', 'SS')), '[\s\x{{A0}}\x{{2000}}-\x{{200A}}\x{{3000}}]+', ' ', 'g'), ' ')
+    = trim(regexp_replace(upper(replace(address, 'ß', 'SS')), '[\s\x{{A0}}\x{{2000}}-\x{{200A}}\x{{3000}}]+', ' ', 'g'), ' '),
+    false) AS same_norm
+FROM (
+  SELECT *, lag(address) OVER w AS prev, lag(src) OVER w AS prev_src
+  FROM ({_SIGHTINGS}) WINDOW w AS (PARTITION BY member_id ORDER BY src, t, seq NULLS FIRST, pos NULLS FIRST)
+) WHERE prev_src IS NOT NULL AND prev IS DISTINCT FROM address
+"""
+_UPSERTED_MEMBERS = """
+WITH b AS ({batch}),
+f AS (
+  SELECT member_id AS id, arg_max({{'g': subdivision_id, 'a': address}}, (observed_at, seq, pos)) AS v,
+         max(observed_at) AS t_last, min(observed_at) AS t_first
+  FROM b GROUP BY member_id
+)
+SELECT coalesce(s.id, f.id) AS id,
+       CASE WHEN f.id IS NOT NULL THEN f.v.g ELSE s.subdivision_id END AS subdivision_id,
+       CASE WHEN f.id IS NOT NULL THEN f.v.a ELSE s.address END AS address,
+       CASE WHEN s.id IS NOT NULL THEN s.first_seen_at ELSE f.t_first END AS first_seen_at,
+       CASE WHEN f.id IS NOT NULL THEN f.t_last ELSE s.last_seen_at END AS last_seen_at
+FROM address s FULL OUTER JOIN f ON s.id = f.id
+"""
+MEMBERS_AS_OF_SQL = _UPSERTED_MEMBERS.format(
+    batch=f"SELECT * FROM ({_ACCEPTED_ROWS}) WHERE observed_at <= TIMESTAMPTZ '2026-02-15 00:00:00+00'"
+)
+NEW_MEMBERS_BY_WEEK_SQL = f"""
+SELECT CAST(date_trunc('week', timezone('UTC', first_seen_at)) AS DATE) AS week_start, count(*) AS n_new
+FROM ({_UPSERTED_MEMBERS.format(batch=_ACCEPTED_ROWS)}) GROUP BY 1
+"""
+VANISHED_MEMBERS_SQL = f"""
+WITH m AS ({_UPSERTED_MEMBERS.format(batch=_ACCEPTED_ROWS)}),
+done AS (
+  SELECT request_key, max(observed_at) AS t FROM (SELECT DISTINCT * FROM responses WHERE kind = 'schedule')
+  WHERE status = 404 OR (status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+        AND coalesce(json_type(body, '$.scheduleDetails'), 'NULL') IN ('NULL', 'ARRAY'))
+  GROUP BY request_key
+),
+g AS (
+  SELECT s.id, CASE WHEN d.request_key IS NOT NULL THEN d.t ELSE s.last_scraped_at END AS last_scraped_at
+  FROM subdivision s LEFT JOIN done d ON s.id = d.request_key
+)
+SELECT m.id, m.subdivision_id, m.last_seen_at, g.last_scraped_at
+FROM m JOIN g ON m.subdivision_id = g.id
+WHERE g.last_scraped_at IS NOT NULL AND g.last_scraped_at > m.last_seen_at
+"""

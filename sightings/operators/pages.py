@@ -131,3 +131,8 @@ CAPTURE_FAILURES_SQL = """
 SELECT run_id, group_id, count(*) AS n_attempts FROM captures
 WHERE kind = 'schedule' GROUP BY run_id, group_id HAVING count(html) = 0
 """
+LOCALIZE_UTC_SQL = """
+SELECT address_id, subdivision_id, address, timezone('UTC', first_seen_at) AS first_seen_at,
+       timezone('UTC', last_seen_at) AS last_seen_at
+FROM addresses
+"""

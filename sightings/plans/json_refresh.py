@@ -196,3 +196,74 @@ def land_responses(responses: DataFrame, path: str, files_per_partition: int = 8
     landed = spread.dropDuplicates(["run_id", "kind", "_salt", "seq"]).drop("_salt")
     landed.write.mode("errorifexists").partitionBy("run_id", "kind").parquet(path)
     return responses.sparkSession.read.schema(schemas.RESPONSES).parquet(path)
+
+
+# Reference SQL (DuckDB) for run 1 at 2026-01-05 02:00 UTC (due: mark NULL or before 2025-12-29 02:00).
+_RUN1 = "(SELECT DISTINCT * FROM responses WHERE run_id = 1)"
+_CYCLE_CTES = f"""
+WITH lrows AS (
+  SELECT DISTINCT r.seq, CAST(e.key AS INTEGER) AS pos, json_extract_string(e.value, '$.id') AS id,
+         json_extract_string(e.value, '$.name') AS name, r.observed_at
+  FROM {_RUN1} r, json_each(r.body) e
+  WHERE r.kind = 'listing' AND r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'ARRAY'
+),
+lf AS (
+  SELECT id, arg_max({{'v': name}}, (observed_at, seq, pos)).v AS name, max(observed_at) AS t_last, min(observed_at) AS t_first
+  FROM lrows WHERE id IS NOT NULL GROUP BY id
+),
+g1 AS (
+  SELECT coalesce(s.id, lf.id) AS id, CASE WHEN lf.id IS NOT NULL THEN lf.name ELSE s.name END AS name,
+         CASE WHEN s.id IS NOT NULL THEN s.first_seen_at ELSE lf.t_first END AS first_seen_at,
+         CASE WHEN lf.id IS NOT NULL THEN lf.t_last ELSE s.last_seen_at END AS last_seen_at, s.last_scraped_at
+  FROM subdivision s FULL OUTER JOIN lf ON s.id = lf.id
+),
+due AS (SELECT id FROM g1 WHERE last_scraped_at IS NULL OR last_scraped_at < TIMESTAMPTZ '2025-12-29 02:00:00+00'),
+sched AS (SELECT * FROM {_RUN1} WHERE kind = 'schedule' AND request_key IN (SELECT id FROM due)),
+triaged AS (
+  SELECT *, CASE WHEN status = 404 THEN 'empty'
+     WHEN status <> 200 OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'error'
+     WHEN coalesce(json_type(body, '$.scheduleDetails'), 'NULL') = 'NULL' THEN 'empty'
+     WHEN json_type(body, '$.scheduleDetails') <> 'ARRAY' THEN 'error'
+     WHEN json_array_length(body, '$.scheduleDetails') = 0 THEN 'empty'
+     ELSE 'ok' END AS triage
+  FROM sched
+),
+mrows AS (
+  SELECT t.seq, CAST(e.key AS INTEGER) AS pos, json_extract_string(e.value, '$.memberId') AS member_id,
+         json_extract_string(t.body, '$.subdivisionId') AS subdivision_id,
+         json_extract_string(e.value, '$.address') AS address, t.observed_at
+  FROM triaged t, json_each(t.body, '$.scheduleDetails') e WHERE t.triage = 'ok'
+),
+bad AS (
+  SELECT DISTINCT seq FROM mrows
+  WHERE member_id IS NULL OR address IS NULL OR (subdivision_id IS NOT NULL AND subdivision_id NOT IN (SELECT id FROM g1))
+),
+outcomes AS (
+  SELECT t.seq, t.request_key AS group_id,
+         CASE WHEN t.triage <> 'ok' THEN t.triage WHEN t.seq IN (SELECT seq FROM bad) THEN 'rejected' ELSE 'ok' END AS outcome,
+         t.observed_at
+  FROM triaged t
+),
+accepted AS (SELECT * FROM mrows WHERE seq IN (SELECT seq FROM outcomes WHERE outcome = 'ok')),
+mf AS (
+  SELECT member_id AS id, arg_max({{'g': subdivision_id, 'a': address}}, (observed_at, seq, pos)) AS v,
+         max(observed_at) AS t_last, min(observed_at) AS t_first
+  FROM accepted GROUP BY member_id
+)
+"""
+RESPONSE_OUTCOMES_SQL = _CYCLE_CTES + """
+SELECT o.seq, o.group_id, o.outcome,
+       CASE o.outcome WHEN 'error' THEN 'fetch or decode failed' WHEN 'empty' THEN 'no members'
+            WHEN 'rejected' THEN CASE WHEN o.seq IN (SELECT seq FROM mrows WHERE member_id IS NULL OR address IS NULL)
+                                      THEN 'member with null id or address' ELSE 'unknown group' END END AS reason,
+       CASE WHEN o.outcome = 'ok' THEN (SELECT count(*) FROM mrows m WHERE m.seq = o.seq) ELSE 0 END AS n_rows
+FROM outcomes o
+"""
+JSON_REFRESH_CYCLE_SQL = _CYCLE_CTES + """
+SELECT coalesce(s.id, mf.id) AS id,
+       CASE WHEN mf.id IS NOT NULL THEN mf.v.g ELSE s.subdivision_id END AS subdivision_id,
+       CASE WHEN mf.id IS NOT NULL THEN mf.v.a ELSE s.address END AS address,
+       CASE WHEN s.id IS NOT NULL THEN s.first_seen_at ELSE mf.t_first END AS first_seen_at,
+       CASE WHEN mf.id IS NOT NULL THEN mf.t_last ELSE s.last_seen_at END AS last_seen_at
+FROM address s FULL OUTER JOIN mf ON s.id = mf.id
+"""

@@ -87,3 +87,9 @@ class RunLog:
 
     def read(self, run_id: int, table: str, schema: T.StructType) -> DataFrame:
         return read_table(self.spark, self.table_path(run_id, table), schema)
+
+
+# Reference SQL (DuckDB): a typed round trip returns the stored group rows unchanged.
+TYPED_TABLE_IO_SQL = """
+SELECT id, name, first_seen_at, last_seen_at, last_scraped_at FROM subdivision
+"""

@@ -6,7 +6,9 @@ import pytest
 
 from conftest import data_dir, duck, duck_rows, same_rows, spark_rows
 from sightings import jobs
-from sightings.operators import lookups, merge, monitoring, pages, parcels, quality, refresh
+from sightings.operators import history, lookups, merge, monitoring, pages, parcels, quality, refresh
+from sightings.plans import json_refresh
+from sightings.sources import tables
 from sightings.sources import payloads
 
 CASES = [
@@ -48,6 +50,15 @@ CASES = [
     ("constraint_violations", jobs.constraint_violations, quality.CONSTRAINT_VIOLATIONS_SQL, False),
     ("unmatched_parcels", jobs.unmatched_parcels, parcels.UNMATCHED_PARCELS_SQL, False),
     ("request_worklist", jobs.request_worklist, parcels.REQUEST_WORKLIST_SQL, False),
+    ("member_group_moves", jobs.member_group_moves, history.MEMBER_GROUP_MOVES_SQL, False),
+    ("address_changes", jobs.address_changes, history.ADDRESS_CHANGES_SQL, False),
+    ("members_as_of", jobs.members_as_of, history.MEMBERS_AS_OF_SQL, False),
+    ("new_members_by_week", jobs.new_members_by_week, history.NEW_MEMBERS_BY_WEEK_SQL, False),
+    ("vanished_members", jobs.vanished_members, history.VANISHED_MEMBERS_SQL, False),
+    ("localize_utc", jobs.localize_utc, pages.LOCALIZE_UTC_SQL, False),
+    ("typed_table_io", jobs.typed_table_io, tables.TYPED_TABLE_IO_SQL, False),
+    ("response_outcomes", jobs.response_outcomes, json_refresh.RESPONSE_OUTCOMES_SQL, False),
+    ("json_refresh_cycle", jobs.json_refresh_cycle, json_refresh.JSON_REFRESH_CYCLE_SQL, False),
 ]
 
 
