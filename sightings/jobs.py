@@ -17,7 +17,7 @@ from sightings.operators import history, lookups, monitoring, pages, parcels, qu
 from sightings.operators.merge import accepted_member_rows, mark_refreshed as _mark, upsert_groups as _upsert_groups
 from sightings.operators.merge import touch_members as _touch, upsert_members as _upsert_members
 from sightings.operators.merge import upsert_page_groups as _upsert_page_groups
-from sightings.plans import html_refresh, json_backfill, json_refresh
+from sightings.plans import html_refresh, json_backfill, json_refresh, page_backfill
 from sightings.session import new_output_dir
 from sightings.sources import pages as page_src
 from sightings.sources import payloads
@@ -265,8 +265,8 @@ def html_refresh_cycle(spark: SparkSession, root: str, out_dir: str | None = Non
 def html_refresh_replay(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = _t(spark, root)
     out = out_dir or new_output_dir(spark, "page_replay")
-    tables = html_refresh.replay_page_refresh(
-        spark, t.captures(), t.subdivisions_stored(), t.addresses_stored(), runs=PAGE_RUNS, out_dir=out
+    tables = page_backfill.backfill_page_refresh(
+        spark, t.captures(), t.subdivisions_stored(), t.addresses_stored(), runs=list(PAGE_RUNS), out_dir=out
     )
     return tables.addresses
 

@@ -24,37 +24,23 @@ import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightings import schemas
 from sightings.operators.merge import fold
 from sightings.operators.refresh import REJECTED, WEEK, utc
 from sightings.plans.json_refresh import TABLES, RunTables, _SCHEMAS
+from sightings.plans.snapshots import BEFORE_ANY_RUN, latest_at_or_before
 from sightings.sources.payloads import EMPTY, ERROR, OK, explode_members, json_listing_rows, parse_schedules, response_triage
 from sightings.sources.tables import RunLog
 
-_BEFORE_ANY_RUN = -1
-
-
 def _runs_frame(spark: SparkSession, runs: Sequence[int], now_of: Callable[[int], dt.datetime]) -> DataFrame:
     """One row per pending run: run_id, its index in run order, and its staleness cutoff."""
     rows = [(r, i, utc(now_of(r)) - WEEK) for i, r in enumerate(runs)]
     return spark.createDataFrame(rows, "run_id long, idx int, cutoff timestamp")
 
 
-def _latest_at_or_before(folds: DataFrame, snapshots: DataFrame, key: str) -> DataFrame:
-    """For each snapshot row (key, idx), `_at`: the struct `_v` of the key's latest fold at or
-    before idx, NULL when there is none. The fold struct itself is never NULL, so NULL values
-    inside it are carried as they are. Window partitions hold at most two rows per run."""
-    rows = folds.select(key, "idx", F.lit(0).alias("kind"), "_v").unionByName(
-        snapshots.select(key, "idx", F.lit(1).alias("kind"), F.lit(None).cast(folds.schema["_v"].dataType).alias("_v"))
-    )
-    w = Window.partitionBy(key).orderBy("idx", "kind").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = rows.select(key, "idx", "kind", F.last("_v", ignorenulls=True).over(w).alias("_at"))
-    return carried.where(F.col("kind") == 1).select(key, "idx", "_at")
-
-
 def backfill_json_refresh(
     spark: SparkSession,
     responses: DataFrame,
@@ -102,7 +88,7 @@ def backfill_json_refresh(
         F.min("observed_at").alias("tmin"),
     )
     lfold = lfold.persist(StorageLevel.MEMORY_AND_DISK)
-    stored_ids = groups.select("id", F.lit(_BEFORE_ANY_RUN).alias("first_idx"))
+    stored_ids = groups.select("id", F.lit(BEFORE_ANY_RUN).alias("first_idx"))
     listed_first = lfold.groupBy("id").agg(F.min("idx").alias("first_idx"))
     known = stored_ids.unionByName(listed_first).groupBy("id").agg(F.min("first_idx").alias("first_idx"))
     known = known.persist(StorageLevel.MEMORY_AND_DISK)
@@ -175,11 +161,11 @@ def backfill_json_refresh(
     member_first = mfold.groupBy("id").agg(F.min_by("tmin", "idx").alias("first_batch_time"))
     n = len(pending)
     mfolds = mfold.select("id", "idx", F.struct("subdivision_id", "address", "t").alias("_v"))
-    present = members.select("id", F.lit(_BEFORE_ANY_RUN).alias("from_idx")).unionByName(
+    present = members.select("id", F.lit(BEFORE_ANY_RUN).alias("from_idx")).unionByName(
         mfold.groupBy("id").agg(F.min("idx").alias("from_idx"))
     ).groupBy("id").agg(F.min("from_idx").alias("from_idx"))
     msnaps = present.select("id", F.explode(F.sequence(F.greatest(F.col("from_idx"), F.lit(0)), F.lit(n - 1))).alias("idx"))
-    msnap = _latest_at_or_before(mfolds, msnaps, "id")
+    msnap = latest_at_or_before(mfolds, msnaps, "id")
     stored_m = members.select(
         "id", F.col("subdivision_id").alias("s_sid"), F.col("address").alias("s_addr"),
         F.col("first_seen_at").alias("s_first"), F.col("last_seen_at").alias("s_last"),
@@ -198,7 +184,7 @@ def backfill_json_refresh(
     # Groups per run: names from listing folds, marks from the recurrence.
     gfolds = lfold.select("id", "idx", F.col("v").alias("_v"))
     gsnaps = known.select("id", F.explode(F.sequence(F.greatest(F.col("first_idx"), F.lit(0)), F.lit(n - 1))).alias("idx"))
-    gsnap = _latest_at_or_before(gfolds, gsnaps, "id")
+    gsnap = latest_at_or_before(gfolds, gsnaps, "id")
     group_first = lfold.groupBy("id").agg(F.min_by("tmin", "idx").alias("first_listed_time"))
     stored_g = groups.select(
         "id", F.col("name").alias("s_name"), F.col("first_seen_at").alias("s_first"), F.col("last_seen_at").alias("s_last")

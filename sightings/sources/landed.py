@@ -24,10 +24,12 @@ class Tables:
         return read_table(self.spark, self.path(name), schema, missing_ok=missing_ok)
 
     def responses(self) -> DataFrame:
-        return self.read("responses", schemas.RESPONSES)
+        """Landed responses; a small file is spread over all cores for the JSON parsing."""
+        return spread_small_input(self.read("responses", schemas.RESPONSES))
 
     def captures(self) -> DataFrame:
-        return self.read("captures", schemas.CAPTURES)
+        """Captured pages; a small file is spread over all cores for the HTML parsing."""
+        return spread_small_input(self.read("captures", schemas.CAPTURES))
 
     def subdivision(self) -> DataFrame:
         return self.read("subdivision", schemas.SUBDIVISION, missing_ok=True)
@@ -67,7 +69,7 @@ def spread_small_input(df: DataFrame, key: str = "seq") -> DataFrame:
     """Give CPU-heavy per-row work (JSON or HTML parsing) at least one task per core.
 
     Large inputs already span many file splits and are returned unchanged, so no shuffle is
-    added at scale. An input read as fewer splits than the session has cores (one small file
+    added at scale. Call it on a scan: the split count of a scan is known without running it. An input read as fewer splits than the session has cores (one small file
     is one split) is hash-partitioned on `key` across that many tasks; hashing keeps the
     layout deterministic under task retries and keeps copies of a key together.
     """

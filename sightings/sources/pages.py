@@ -12,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sightings.session import ship_package
 from sightings.sources import html_text
-from sightings.sources.landed import spread_small_input
 
 _OPTION_SCHEMA = "seq long, run_id long, pos int, text string, value string, observed_at timestamp"
 _CELL_SCHEMA = "seq long, run_id long, group_id string, pos int, text string, observed_at timestamp"
@@ -71,10 +71,6 @@ def _cells(browser: bool):
     return run
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    return spread_small_input(pages, "seq")
-
-
 def html_option_rows(captures: DataFrame) -> DataFrame:
     """One row per mat-option of each listing capture, in page order.
 
@@ -84,10 +80,12 @@ def html_option_rows(captures: DataFrame) -> DataFrame:
     pages = captures.where((F.col("kind") == "listing") & F.col("html").isNotNull()).select(
         "seq", "run_id", "html", "observed_at"
     )
-    return _spread(pages).mapInArrow(_options, _OPTION_SCHEMA)
+    ship_package(captures.sparkSession)
+    return pages.mapInArrow(_options, _OPTION_SCHEMA)
 
 
 def _schedule_pages(captures: DataFrame) -> DataFrame:
+    ship_package(captures.sparkSession)
     return captures.where((F.col("kind") == "schedule") & F.col("html").isNotNull()).select(
         "seq", "run_id", "group_id", "html", "observed_at"
     )
@@ -99,11 +97,11 @@ def html_table_rows(captures: DataFrame) -> DataFrame:
     Columns: seq, run_id, group_id, pos (0-based among kept rows), text (rendered,
     untrimmed), observed_at. Pages without a table mentioning 'Address' give no rows.
     """
-    return _spread(_schedule_pages(captures)).mapInArrow(_cells(False), _CELL_SCHEMA)
+    return _schedule_pages(captures).mapInArrow(_cells(False), _CELL_SCHEMA)
 
 
 def browser_rendered_cells(captures: DataFrame) -> DataFrame:
     """Address cells as a browser shows them: like `html_table_rows`, but collapsible
     whitespace at the start and end of each line is removed and hidden elements (the
     `hidden` attribute, inline display:none or visibility:hidden) give no text."""
-    return _spread(_schedule_pages(captures)).mapInArrow(_cells(True), _CELL_SCHEMA)
+    return _schedule_pages(captures).mapInArrow(_cells(True), _CELL_SCHEMA)

@@ -117,3 +117,18 @@ def test_page_replay_resumes(spark):
     assert keys.count() == keys.distinct().count()
     assert RunLog(spark, out).completed() == [1, 2, 3, 4]
     assert schemas.ADDRESSES.fieldNames() == resumed.addresses.columns
+
+
+def test_page_backfill_equals_run_by_run_replay(spark):
+    from sightings.plans import page_backfill
+
+    t = Tables(spark, data_dir("sf0.001"))
+    seq_dir, bulk_dir = tempfile.mkdtemp(prefix="pseq-"), tempfile.mkdtemp(prefix="pbulk-")
+    args = (spark, t.captures(), t.subdivisions_stored(), t.addresses_stored())
+    html_refresh.replay_page_refresh(*args, runs=[1, 2, 3, 4], out_dir=seq_dir)
+    page_backfill.backfill_page_refresh(*args, runs=[1, 2, 3, 4], out_dir=bulk_dir)
+    a, b = RunLog(spark, seq_dir), RunLog(spark, bulk_dir)
+    for run in [1, 2, 3, 4]:
+        for name in html_refresh.TABLES:
+            schema = html_refresh._SCHEMAS[name]
+            assert _same(a.read(run, name, schema), b.read(run, name, schema)), (run, name)
