@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sightings.functions.text import norm_text
 from sightings.functions.time import utc_week_start
+from sightings.operators.ordering import with_previous
 
 
 def member_sightings(members: DataFrame, accepted_rows: DataFrame) -> DataFrame:
@@ -35,12 +36,13 @@ def member_sightings(members: DataFrame, accepted_rows: DataFrame) -> DataFrame:
 
 
 def _with_previous(sightings: DataFrame, column: str) -> DataFrame:
-    w = Window.partitionBy("member_id").orderBy("src", "time", "seq", "pos")
-    return sightings.select(
-        "*",
-        F.lag(column).over(w).alias("_prev"),
-        F.lag("src").over(w).alias("_prev_src"),
-    ).where(F.col("_prev_src").isNotNull())
+    """Sightings that have a predecessor, with the predecessor's `column` as `_prev`.
+
+    A hot group's members are sighted in every poll of it, so the rows of one member are
+    split over tasks by range instead of gathered in one window partition.
+    """
+    p = with_previous(sightings, "member_id", ["src", "time", "seq", "pos"], [column])
+    return p.where("_has_prev").withColumnRenamed(f"_prev_{column}", "_prev")
 
 
 def member_group_moves(sightings: DataFrame) -> DataFrame:
@@ -79,14 +81,15 @@ def schedule_changes(accepted_rows: DataFrame) -> DataFrame:
     """Members added to or removed from a group's schedule between successive accepted
     responses: group_id, seq, observed_at (of the later response), member_id, change.
 
-    Responses are ordered per group by (observed_at, seq) on one small row per response; the
-    member sets are then compared with a full outer join on (later seq, member_id), which
-    spreads a hot group's members across all partitions.
+    Responses are ordered per group by (observed_at, seq) on one small row per response,
+    range-partitioned so that a hot group's responses span several tasks; the member sets are
+    then compared with a full outer join on (later seq, member_id).
     """
     docs = accepted_rows.select(F.col("request_key").alias("group_id"), "seq", "observed_at").distinct()
-    w = Window.partitionBy("group_id").orderBy("observed_at", "seq")
-    pairs = docs.select("group_id", "seq", "observed_at", F.lag("seq").over(w).alias("prev_seq")).where(
-        F.col("prev_seq").isNotNull()
+    pairs = (
+        with_previous(docs, "group_id", ["observed_at", "seq"], ["seq"])
+        .where("_has_prev")
+        .select("group_id", "seq", "observed_at", F.col("_prev_seq").alias("prev_seq"))
     )
     members = accepted_rows.where(F.col("member_id").isNotNull()).select("seq", "member_id").distinct()
     cur = pairs.join(members, "seq").select("group_id", "seq", "observed_at", "member_id", F.lit(True).alias("_cur"))
@@ -183,3 +186,37 @@ SELECT m.id, m.subdivision_id, m.last_seen_at, g.last_scraped_at
 FROM m JOIN g ON m.subdivision_id = g.id
 WHERE g.last_scraped_at IS NOT NULL AND g.last_scraped_at > m.last_seen_at
 """
+SCHEDULE_CHANGES_SQL = """
+WITH rows AS (
+  SELECT DISTINCT r.seq, r.request_key, CAST(e.key AS INTEGER) AS pos, json_extract_string(e.value, '$.memberId') AS member_id,
+         json_extract_string(r.body, '$.subdivisionId') AS subdivision_id,
+         json_extract_string(e.value, '$.address') AS address, r.observed_at
+  FROM (SELECT DISTINCT * FROM responses) r, json_each(r.body, '$.scheduleDetails') e
+  WHERE r.kind = 'schedule' AND r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+    AND json_type(r.body, '$.scheduleDetails') = 'ARRAY'
+),
+known AS (
+  SELECT id FROM subdivision
+  UNION
+  SELECT json_extract_string(e.value, '$.id') FROM (SELECT DISTINCT * FROM responses) r, json_each(r.body) e
+  WHERE r.kind = 'listing' AND r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'ARRAY'
+),
+accepted AS (
+  SELECT * FROM rows WHERE seq NOT IN (
+    SELECT seq FROM rows WHERE member_id IS NULL OR address IS NULL
+       OR (subdivision_id IS NOT NULL AND subdivision_id NOT IN (SELECT id FROM known WHERE id IS NOT NULL)))
+),
+docs AS (
+  SELECT request_key AS group_id, seq, observed_at,
+         lag(seq) OVER (PARTITION BY request_key ORDER BY observed_at, seq) AS prev_seq
+  FROM (SELECT DISTINCT request_key, seq, observed_at FROM accepted)
+),
+members AS (SELECT DISTINCT seq, member_id FROM accepted WHERE member_id IS NOT NULL)
+SELECT d.group_id, d.seq, d.observed_at, m.member_id, 'added' AS change
+FROM docs d JOIN members m ON m.seq = d.seq
+WHERE d.prev_seq IS NOT NULL AND m.member_id NOT IN (SELECT member_id FROM members p WHERE p.seq = d.prev_seq)
+UNION ALL
+SELECT d.group_id, d.seq, d.observed_at, m.member_id, 'removed'
+FROM docs d JOIN members m ON m.seq = d.prev_seq
+WHERE m.member_id NOT IN (SELECT member_id FROM members c WHERE c.seq = d.seq)
+"""

@@ -59,6 +59,7 @@ CASES = [
     ("typed_table_io", jobs.typed_table_io, tables.TYPED_TABLE_IO_SQL, False),
     ("response_outcomes", jobs.response_outcomes, json_refresh.RESPONSE_OUTCOMES_SQL, False),
     ("json_refresh_cycle", jobs.json_refresh_cycle, json_refresh.JSON_REFRESH_CYCLE_SQL, False),
+    ("schedule_changes", jobs.schedule_changes, history.SCHEDULE_CHANGES_SQL, False),
 ]
 
 
