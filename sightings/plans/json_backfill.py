@@ -31,7 +31,7 @@ from sightings import schemas
 from sightings.operators.merge import fold
 from sightings.operators.refresh import REJECTED, WEEK, utc
 from sightings.plans.json_refresh import TABLES, RunTables, _SCHEMAS
-from sightings.plans.snapshots import BEFORE_ANY_RUN, latest_at_or_before
+from sightings.plans.snapshots import BEFORE_ANY_RUN, latest_at_or_before, slots
 from sightings.sources.payloads import EMPTY, ERROR, OK, explode_members, json_listing_rows, parse_schedules, response_triage
 from sightings.sources.tables import RunLog
 
@@ -118,7 +118,7 @@ def backfill_json_refresh(
     success = judged.where(F.col("final").isin(OK, EMPTY)).groupBy(F.col("request_key").alias("id"), "idx").agg(
         F.max("observed_at").alias("done_at")
     )
-    exist = known.join(run_frame, F.col("idx") >= F.col("first_idx")).select("id", "run_id", "idx", "cutoff")
+    exist = slots(known, "id", len(pending)).join(run_frame, "idx").select("id", "run_id", "idx", "cutoff")
     exist = exist.join(applied.select("idx", F.lit(True).alias("applied")), "idx", "left")
     steps = exist.join(success, ["id", "idx"], "left")
     start = groups.select("id", F.col("last_scraped_at").alias("mark0"))
