@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sightings.functions.text import norm_text
 from sightings.functions.time import utc_week_start
 from sightings.operators.ordering import with_previous
+from sightings.session import new_output_dir
 
 
 def member_sightings(members: DataFrame, accepted_rows: DataFrame) -> DataFrame:
@@ -83,8 +84,13 @@ def schedule_changes(accepted_rows: DataFrame) -> DataFrame:
 
     Responses are ordered per group by (observed_at, seq) on one small row per response,
     range-partitioned so that a hot group's responses span several tasks; the member sets are
-    then compared with a full outer join on (later seq, member_id).
+    then compared with a full outer join on (later seq, member_id). The narrow accepted rows
+    feed both steps, so they are written once to the shared work folder.
     """
+    spark = accepted_rows.sparkSession
+    path = new_output_dir(spark, "accepted_members")
+    accepted_rows.select("request_key", "seq", "observed_at", "member_id").write.parquet(path)
+    accepted_rows = spark.read.parquet(path)
     docs = accepted_rows.select(F.col("request_key").alias("group_id"), "seq", "observed_at").distinct()
     pairs = (
         with_previous(docs, "group_id", ["observed_at", "seq"], ["seq"])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sightings.session import ship_package
+from sightings.session import new_output_dir, ship_package
 
 
 def _local_previous(key: str, values: Sequence[str]):
@@ -51,8 +51,13 @@ def with_previous(
     spark = df.sparkSession
     ship_package(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # The input is read three times (range sampling, partition tails, the pass itself), so it
+    # is written once as a table in the shared work folder rather than recomputed.
+    path = new_output_dir(spark, "ordered_input")
+    df.write.parquet(path)
+    base = spark.read.schema(df.schema).parquet(path)
     ranged = (
-        df.repartitionByRange(n, key, *order)
+        base.repartitionByRange(n, key, *order)
         .sortWithinPartitions(key, *order)
         .withColumn("_pid", F.spark_partition_id())
     )
@@ -66,7 +71,7 @@ def with_previous(
     local = ranged.mapInArrow(_local_previous(key, list(values)), out)
 
     ordering = F.struct(*[F.col(c) for c in [key, *order]])
-    tails = local.groupBy("_pid").agg(F.max_by(F.struct(*[F.col(c) for c in [key, *values]]), ordering).alias("t"))
+    tails = ranged.groupBy("_pid").agg(F.max_by(F.struct(*[F.col(c) for c in [key, *values]]), ordering).alias("t"))
     w = Window.orderBy("_pid")
     carry = tails.select("_pid", F.lag("t").over(w).alias("p")).where(F.col("p").isNotNull())
     carry = carry.select(
