@@ -33,7 +33,7 @@ from sightings.operators.refresh import REJECTED, WEEK, utc
 from sightings.plans.json_refresh import TABLES, RunTables, _SCHEMAS
 from sightings.plans.snapshots import BEFORE_ANY_RUN, latest_at_or_before, slots
 from sightings.sources.payloads import EMPTY, ERROR, OK, explode_members, json_listing_rows, parse_schedules, response_triage
-from sightings.sources.tables import RunLog
+from sightings.sources.tables import APPLIED, LISTING_FAILED, RunLog
 
 def _runs_frame(spark: SparkSession, runs: Sequence[int], now_of: Callable[[int], dt.datetime]) -> DataFrame:
     """One row per pending run: run_id, its index in run order, and its staleness cutoff."""
@@ -78,7 +78,7 @@ def backfill_json_refresh(
         .select("run_id")
         .distinct()
     )
-    applied = run_frame.join(ok_runs, "run_id", "left_semi")
+    applied = F.broadcast(run_frame.join(ok_runs, "run_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK))
 
     # 1. Groups: listing folds per (id, run) and the first run that knows each id.
     listing = json_listing_rows(batch, distinct=False, carry=["run_id"]).where(F.col("id").isNotNull())
@@ -210,5 +210,7 @@ def backfill_json_refresh(
     finally:
         for df in (lfold, known, judged, marks):
             df.unpersist()
-    log.commit_many(pending, list(TABLES))
+    applied_runs = {r.run_id for r in applied.select("run_id").collect()}
+    log.commit_many({r: APPLIED if r in applied_runs else LISTING_FAILED for r in pending}, list(TABLES))
+    applied.unpersist()
     return RunTables(*[log.read(runs[-1], n_, _SCHEMAS[n_]) for n_ in TABLES])

@@ -33,7 +33,7 @@ from sightings.sources.payloads import (
     parse_schedules,
     response_triage,
 )
-from sightings.sources.tables import RunLog, write_table
+from sightings.sources.tables import APPLIED, LISTING_FAILED, RunLog, write_table
 
 TABLES = ("groups", "members", "outcomes")
 _SCHEMAS = {"groups": schemas.SUBDIVISION, "members": schemas.ADDRESS, "outcomes": schemas.OUTCOMES}
@@ -131,9 +131,11 @@ def run_json_refresh(
         return log.read(run_id, name, _SCHEMAS[name])
 
     if known_incomplete or run_id not in log.completed():
+        status = APPLIED
         try:
             plan = refresh_plan(run_responses, groups, members, now)
         except ListingFailed:
+            status = LISTING_FAILED
             write("outcomes", spark.createDataFrame([], schemas.OUTCOMES))
             write("groups", groups)
             write("members", members)
@@ -145,7 +147,7 @@ def run_json_refresh(
                 write("members", new_members)
             finally:
                 plan.release()
-        log.commit(run_id, list(TABLES))
+        log.commit(run_id, list(TABLES), status)
     return RunTables(*[log.read(run_id, name, _SCHEMAS[name]) for name in TABLES])
 
 

@@ -28,7 +28,7 @@ from sightings.operators.pages import clean_cells, clean_options, localize_utc,
 from sightings.plans.html_refresh import SUMMARY, TABLES, PageRunTables, _SCHEMAS
 from sightings.plans.snapshots import BEFORE_ANY_RUN, latest_at_or_before, slots
 from sightings.sources.pages import html_option_rows, html_table_rows
-from sightings.sources.tables import RunLog
+from sightings.sources.tables import APPLIED, RunLog
 
 
 def backfill_page_refresh(
@@ -148,5 +148,5 @@ def backfill_page_refresh(
     finally:
         for df in (options, used, cells):
             df.unpersist()
-    log.commit_many(pending, list(TABLES))
+    log.commit_many({r: APPLIED for r in pending}, list(TABLES))
     return PageRunTables(*[log.read(runs[-1], name, _SCHEMAS[name]) for name in TABLES])

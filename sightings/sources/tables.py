@@ -15,9 +15,12 @@ _LOG_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType(), False),
         T.StructField("tables", T.ArrayType(T.StringType()), False),
+        T.StructField("status", T.StringType(), False),
         T.StructField("committed_at", T.TimestampType(), False),
     ]
 )
+# Run statuses in the log: applied, or kept unchanged because the run's listing failed.
+APPLIED, LISTING_FAILED = "applied", "listing_failed"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
@@ -76,15 +79,24 @@ class RunLog:
         done = self.completed()
         return done[-1] if done else None
 
-    def commit(self, run_id: int, tables: list[str]) -> None:
-        self.commit_many([run_id], tables)
+    def commit(self, run_id: int, tables: list[str], status: str = APPLIED) -> None:
+        self.commit_many({run_id: status}, tables)
 
-    def commit_many(self, run_ids: list[int], tables: list[str]) -> None:
-        """Record several runs as complete in one append."""
-        rows = self.spark.createDataFrame([(r, tables) for r in run_ids], "run_id long, tables array<string>")
+    def commit_many(self, statuses: dict[int, str], tables: list[str]) -> None:
+        """Record several runs as complete, each with its status, in one append."""
+        rows = self.spark.createDataFrame(
+            [(r, tables, st) for r, st in statuses.items()], "run_id long, tables array<string>, status string"
+        )
         rows = rows.withColumn("committed_at", F.current_timestamp())
         rows.coalesce(1).write.mode("append").parquet(self.log_path)
 
+    def statuses(self) -> dict[int, str]:
+        """Status of each completed run."""
+        if not table_exists(self.spark, self.log_path):
+            return {}
+        rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).select("run_id", "status").collect()
+        return {r.run_id: r.status for r in rows}
+
     def read(self, run_id: int, table: str, schema: T.StructType) -> DataFrame:
         return read_table(self.spark, self.table_path(run_id, table), schema)
 
