@@ -68,10 +68,14 @@ def with_previous(
         + [T.StructField(f"_prev_{c}", by_name[c].dataType, True) for c in values]
         + [T.StructField("_has_prev", T.BooleanType(), False)]
     )
-    local = ranged.mapInArrow(_local_previous(key, list(values)), out)
+    # Partition ids and local predecessors are written together, so the boundary rows below
+    # come from exactly the partitions the local pass saw (range bounds are sampled per plan).
+    local_path = new_output_dir(spark, "ordered_local")
+    ranged.mapInArrow(_local_previous(key, list(values)), out).write.parquet(local_path)
+    local = spark.read.schema(out).parquet(local_path)
 
     ordering = F.struct(*[F.col(c) for c in [key, *order]])
-    tails = ranged.groupBy("_pid").agg(F.max_by(F.struct(*[F.col(c) for c in [key, *values]]), ordering).alias("t"))
+    tails = local.groupBy("_pid").agg(F.max_by(F.struct(*[F.col(c) for c in [key, *values]]), ordering).alias("t"))
     w = Window.orderBy("_pid")
     carry = tails.select("_pid", F.lag("t").over(w).alias("p")).where(F.col("p").isNotNull())
     carry = carry.select(

@@ -10,14 +10,18 @@ from pyspark.sql import functions as F
 from sightings.operators.ordering import with_previous
 
 
-def test_with_previous_matches_window_lag(spark):
+import pytest
+
+
+@pytest.mark.parametrize("partitions", [5, 13, 29])
+def test_with_previous_matches_window_lag(spark, partitions):
     rng = random.Random(3)
     rows = []
     for i in range(3000):
         key = "hot" if i % 3 else f"k{rng.randrange(40)}"
         rows.append((key, rng.randrange(500), i, rng.choice(["a", "b", None])))
     df = spark.createDataFrame(rows, "k string, t int, seq int, v string")
-    got = with_previous(df, "k", ["t", "seq"], ["v", "seq"], partitions=13)
+    got = with_previous(df, "k", ["t", "seq"], ["v", "seq"], partitions=partitions)
     w = Window.partitionBy("k").orderBy("t", "seq")
     want = df.select(
         "*",
