@@ -101,3 +101,21 @@ def test_merge_is_idempotent_for_a_replayed_batch(spark):
     rows = payloads.schedule_member_rows(_responses(spark, [(1, "schedule", "1", 200, doc, D2)]))
     once = merge.upsert_members(empty, rows)
     assert _sorted(merge.upsert_members(once, rows)) == _sorted(once)
+
+
+def test_run_without_successful_listing_changes_nothing(spark):
+    import tempfile
+
+    from sightings.plans import json_refresh
+    from sightings.sources.tables import LISTING_FAILED, RunLog
+
+    groups = spark.createDataFrame([("1", "a", D1, D1, None)], schemas.SUBDIVISION)
+    members = spark.createDataFrame([("9", "1", "x", D1, D1)], schemas.ADDRESS)
+    doc = '{"subdivisionId": 1, "scheduleDetails": [{"memberId": 9, "address": "new"}]}'
+    run = _responses(spark, [(1, "listing", "false", 503, "Service Unavailable", D2), (2, "schedule", "1", 200, doc, D2)])
+    out = tempfile.mkdtemp(prefix="failed-listing-")
+    tables = json_refresh.run_json_refresh(spark, run, groups, members, run_id=1, now=D3, out_dir=out)
+    assert _sorted(tables.groups) == _sorted(groups)
+    assert _sorted(tables.members) == _sorted(members)
+    assert tables.outcomes.count() == 0
+    assert RunLog(spark, out).statuses() == {1: LISTING_FAILED}

@@ -79,3 +79,27 @@ def test_outcome_counts_count_each_seq_once(spark):
     triage = response_triage(t.responses()).join(t.responses().select("seq", "run_id").distinct(), "seq")
     want = triage.groupBy("run_id", "kind", "outcome").agg(F.count(F.lit(1)).alias("n"))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_restart_with_new_files_counts_nothing_twice(spark):
+    t = Tables(spark, data_dir("sf0.001"))
+    responses = t.responses()
+    early, late = responses.where("run_id <= 8"), responses.where("run_id > 4")
+    src = tempfile.mkdtemp(prefix="stream-restart-")
+    out = tempfile.mkdtemp(prefix="so-restart-")
+    early.coalesce(1).write.mode("append").parquet(src)
+    stream_outcome_counts(spark, src, out)
+    late.coalesce(1).write.mode("append").parquet(src)
+    again = stream_outcome_counts(spark, src, out)
+    triage = response_triage(responses).join(responses.select("seq", "run_id").distinct(), "seq")
+    want = triage.groupBy("run_id", "kind", "outcome").agg(F.count(F.lit(1)).alias("n"))
+    assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in want.collect())
+
+    members_out = tempfile.mkdtemp(prefix="sm-restart-")
+    member_src = tempfile.mkdtemp(prefix="stream-members-")
+    early.coalesce(1).write.mode("append").parquet(member_src)
+    stream_member_merge(spark, member_src, t.address(), members_out)
+    late.coalesce(1).write.mode("append").parquet(member_src)
+    resumed = stream_member_merge(spark, member_src, t.address(), members_out)
+    whole = stream_member_merge(spark, member_src, t.address(), tempfile.mkdtemp(prefix="sm-whole-"))
+    assert resumed.exceptAll(whole).count() == 0 and whole.exceptAll(resumed).count() == 0
