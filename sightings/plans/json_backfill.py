@@ -109,13 +109,13 @@ def backfill_json_refresh(
         .when(F.col("doc_has_null"), F.lit("member with null id or address"))
         .when(unknown_group, F.lit("unknown group"))
     )
-    judged = parsed.select(
+    decided = parsed.select(
         "seq", "run_id", "idx", "request_key", "observed_at", "subdivision_id", "details",
         outcome.alias("final"), reason.alias("reason"),
     ).persist(StorageLevel.MEMORY_AND_DISK)
 
     # 3. Refresh marks: a per-group fold over its runs.
-    success = judged.where(F.col("final").isin(OK, EMPTY)).groupBy(F.col("request_key").alias("id"), "idx").agg(
+    success = decided.where(F.col("final").isin(OK, EMPTY)).groupBy(F.col("request_key").alias("id"), "idx").agg(
         F.max("observed_at").alias("done_at")
     )
     exist = slots(known, "id", len(pending)).join(run_frame, "idx").select("id", "run_id", "idx", "cutoff")
@@ -141,7 +141,7 @@ def backfill_json_refresh(
     ).persist(StorageLevel.MEMORY_AND_DISK)
 
     due = marks.where("due").select(F.col("id").alias("request_key"), "idx")
-    considered = judged.join(due, ["request_key", "idx"], "left_semi")
+    considered = decided.join(due, ["request_key", "idx"], "left_semi")
     outcomes = considered.select(
         "run_id",
         "seq",
@@ -208,7 +208,7 @@ def backfill_json_refresh(
                 f"{log.out_dir}/{name}"
             )
     finally:
-        for df in (lfold, known, judged, marks):
+        for df in (lfold, known, decided, marks):
             df.unpersist()
     applied_runs = {r.run_id for r in applied.select("run_id").collect()}
     log.commit_many({r: APPLIED if r in applied_runs else LISTING_FAILED for r in pending}, list(TABLES))
