@@ -119,3 +119,18 @@ def test_run_without_successful_listing_changes_nothing(spark):
     assert _sorted(tables.members) == _sorted(members)
     assert tables.outcomes.count() == 0
     assert RunLog(spark, out).statuses() == {1: LISTING_FAILED}
+
+
+def test_missing_state_table_opens_empty_with_declared_schema(spark):
+    import tempfile
+
+    from sightings import jobs
+    from sightings.sources.landed import Tables
+
+    empty_root = tempfile.mkdtemp(prefix="no-tables-")
+    groups = Tables(spark, empty_root).subdivision()
+    assert groups.count() == 0
+    assert groups.schema.fieldNames() == schemas.SUBDIVISION.fieldNames()
+    out = jobs.typed_table_io(spark, empty_root)
+    assert out.count() == 0
+    assert [f.dataType for f in out.schema.fields] == [f.dataType for f in schemas.SUBDIVISION.fields]
