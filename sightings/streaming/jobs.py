@@ -125,3 +125,47 @@ def stream_outcome_counts(
 def _triage_with_run(responses: DataFrame) -> DataFrame:
     src = responses.select("seq", "run_id", "kind", "request_key", "status", "body", "observed_at")
     return with_doc(src).select("seq", "run_id", "kind", outcome_expr().alias("outcome"))
+
+
+# Reference SQL (DuckDB): the streamed results equal these batch answers over all files.
+STREAMING_OUTCOME_COUNTS_SQL = """
+SELECT run_id, kind,
+  CASE
+    WHEN kind = 'schedule' THEN CASE
+      WHEN status = 404 THEN 'empty'
+      WHEN status <> 200 OR NOT json_valid(body) OR json_type(body) <> 'OBJECT' THEN 'error'
+      WHEN coalesce(json_type(body, '$.scheduleDetails'), 'NULL') = 'NULL' THEN 'empty'
+      WHEN json_type(body, '$.scheduleDetails') <> 'ARRAY' THEN 'error'
+      WHEN json_array_length(body, '$.scheduleDetails') = 0 THEN 'empty'
+      ELSE 'ok' END
+    WHEN kind = 'listing' THEN CASE
+      WHEN status <> 200 OR NOT json_valid(body) OR json_type(body) <> 'ARRAY' THEN 'error'
+      WHEN json_array_length(body) = 0 THEN 'empty'
+      ELSE 'ok' END
+    WHEN kind = 'lookup' THEN CASE
+      WHEN status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' THEN 'ok' ELSE 'error' END
+    ELSE 'error' END AS outcome,
+  count(*) AS n
+FROM (SELECT DISTINCT * FROM responses) GROUP BY ALL
+"""
+STREAMING_MEMBER_MERGE_SQL = """
+WITH rows AS (
+  SELECT DISTINCT r.seq, CAST(e.key AS INTEGER) AS pos, json_extract_string(e.value, '$.memberId') AS id,
+         json_extract_string(r.body, '$.subdivisionId') AS subdivision_id,
+         json_extract_string(e.value, '$.address') AS address, r.observed_at
+  FROM (SELECT DISTINCT * FROM responses) r, json_each(r.body, '$.scheduleDetails') e
+  WHERE r.kind = 'schedule' AND r.status = 200 AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+    AND json_type(r.body, '$.scheduleDetails') = 'ARRAY'
+),
+batch AS (SELECT * FROM rows WHERE seq NOT IN (SELECT seq FROM rows WHERE id IS NULL OR address IS NULL)),
+sightings AS (
+  SELECT id, subdivision_id, address, first_seen_at AS f, last_seen_at AS t, 0 AS src, -1 AS seq, -1 AS pos FROM address
+  UNION ALL
+  SELECT id, subdivision_id, address, observed_at, observed_at, 1, seq, pos FROM batch
+)
+SELECT id, v.g AS subdivision_id, v.a AS address, first_seen_at, last_seen_at FROM (
+  SELECT id, arg_max({'g': subdivision_id, 'a': address}, (t, src, seq, pos)) AS v,
+         min(f) AS first_seen_at, max(t) AS last_seen_at
+  FROM sightings GROUP BY id
+)
+"""

@@ -9,6 +9,7 @@ from sightings import jobs
 from sightings.operators import history, lookups, merge, monitoring, pages, parcels, quality, refresh
 from sightings.plans import json_refresh
 from sightings.sources import tables
+from sightings.streaming import jobs as streaming_jobs
 from sightings.sources import payloads
 
 CASES = [
@@ -60,6 +61,8 @@ CASES = [
     ("response_outcomes", jobs.response_outcomes, json_refresh.RESPONSE_OUTCOMES_SQL, False),
     ("json_refresh_cycle", jobs.json_refresh_cycle, json_refresh.JSON_REFRESH_CYCLE_SQL, False),
     ("schedule_changes", jobs.schedule_changes, history.SCHEDULE_CHANGES_SQL, False),
+    ("streaming_outcome_counts", jobs.streaming_outcome_counts, streaming_jobs.STREAMING_OUTCOME_COUNTS_SQL, False),
+    ("streaming_member_merge", jobs.streaming_member_merge, streaming_jobs.STREAMING_MEMBER_MERGE_SQL, False),
 ]
 
 
