@@ -41,4 +41,5 @@ class KeySet:
     def positions(self, keys: np.ndarray) -> np.ndarray:
         """Positions in `keys` whose key is in the set."""
         near = np.flatnonzero(self.bits[(keys >> np.uint64(44)).astype(np.int64)])
-        return near[np.isin(keys[near], self.keys)]
+        place = np.minimum(np.searchsorted(self.keys, keys[near]), len(self.keys) - 1)
+        return near[self.keys[place] == keys[near]]
