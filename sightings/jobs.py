@@ -207,7 +207,11 @@ def atomic_group_filter(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     responses = t.responses()
     known = refresh.known_group_ids(t.subdivision(), payloads.json_listing_rows(responses, distinct=False))
-    return refresh.atomic_group_filter(payloads.schedule_member_rows(responses), known)
+    return payloads.explode_members(refresh.atomic_group_filter(_ok_schedules(responses), known)).drop("doc_has_null")
+
+
+def _ok_schedules(responses: DataFrame) -> DataFrame:
+    return payloads.parse_schedules(responses).where(F.col("outcome") == payloads.OK)
 
 
 def _run_one_inputs(t: Tables, run_id: int) -> DataFrame:
@@ -232,11 +236,7 @@ def json_refresh_cycle(spark: SparkSession, root: str, out_dir: str | None = Non
 def json_refresh_replay(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t = _t(spark, root)
     out = out_dir or new_output_dir(spark, "json_replay")
-    landed_path = f"{out}/_landed"
-    if table_exists(spark, landed_path):
-        landed = spark.read.schema(schemas.RESPONSES).parquet(landed_path)
-    else:
-        landed = json_refresh.land_responses(t.responses(), landed_path)
+    landed = json_refresh.landed_once(t.responses(), out)
     tables = json_backfill.backfill_json_refresh(
         spark, landed, t.subdivision(), t.address(), runs=list(JSON_RUNS), now_of=json_run_time, out_dir=out
     )
@@ -333,7 +333,7 @@ def schedule_changes(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     responses = t.responses()
     known = refresh.known_group_ids(t.subdivision(), payloads.json_listing_rows(responses, distinct=False))
-    accepted = refresh.atomic_group_filter(payloads.schedule_member_rows(responses), known)
+    accepted = payloads.explode_members(refresh.atomic_group_filter(_ok_schedules(responses), known))
     return history.schedule_changes(accepted)
 
 

@@ -99,7 +99,8 @@ def parcel_member_match(parcels: DataFrame, members: DataFrame, lookups: DataFra
     )
     keyed_p = composed.select("*", standard_address(F.col("parcel_address")).alias("_std"))
     keyed_m = mem.select("*", standard_address(F.col("member_address")).alias("_std"))
-    by_std = keyed_p.join(keyed_m, "_std").select(
+    # Texts of punctuation alone have an empty form, which says nothing.
+    by_std = keyed_p.where("_std <> ''").join(keyed_m, "_std").select(
         "apn",
         "parcel_address",
         "member_id",

@@ -48,63 +48,48 @@ def known_group_ids(groups: DataFrame, listing_rows: DataFrame | None = None) ->
     return ids.distinct()
 
 
-def atomic_group_filter(member_rows: DataFrame, known_ids: DataFrame) -> DataFrame:
-    """Rows of the schedule responses that pass as a whole.
+def atomic_group_filter(parsed: DataFrame, known_ids: DataFrame) -> DataFrame:
+    """Parsed schedule responses that pass as a whole (see `parse_schedules`).
 
-    A response is rejected when any of its rows has a NULL member id or address (the per-
-    document `doc_has_null` flag) or when the group its document names is not a known group.
-    Every row of the other responses is returned, repeats included.
+    A response is rejected when any of its members has a NULL id or address or when the group its
+    document names is not a known group. This is decided before any member row is made.
     """
-    rows = member_rows.where(~F.col("doc_has_null"))
+    whole = parsed.where(~F.col("doc_has_null") & F.col("details").isNotNull())
     ids = known_ids.select(F.col("id").alias("_known"))
-    named = rows.where(F.col("subdivision_id").isNotNull()).join(
+    named = whole.where(F.col("subdivision_id").isNotNull()).join(
         ids, F.col("subdivision_id") == F.col("_known"), "left_semi"
     )
-    unnamed = rows.where(F.col("subdivision_id").isNull())
-    return named.unionByName(unnamed).drop("doc_has_null")
+    return named.unionByName(whole.where(F.col("subdivision_id").isNull()))
 
 
-def response_outcomes(
-    schedule_responses: DataFrame,
-    member_rows: DataFrame,
-    known_ids: DataFrame,
-) -> DataFrame:
+def response_outcomes(parsed: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Outcome of each considered schedule response: seq, group_id, outcome, reason, n_rows.
 
-    `schedule_responses` has one row per seq with request_key and its triage `outcome`.
-    Error and empty keep their triage outcome; an ok response is 'rejected' when a row has a
-    NULL member id or address or names an unknown group. n_rows counts the rows of ok
-    responses (repeats included) and is 0 otherwise.
+    `parsed` has one row per seq with request_key, its triage `outcome`, subdivision_id,
+    doc_has_null and n_members. Error and empty keep their triage outcome; an ok response is
+    'rejected' when a member has a NULL id or address or the document names an unknown group.
+    n_rows counts the members of ok responses (repeats included) and is 0 otherwise.
     """
-    ids = known_ids.select(F.col("id").alias("_known"), F.lit(True).alias("_is_known"))
-    per_doc = (
-        member_rows.join(ids, F.col("subdivision_id") == F.col("_known"), "left")
-        .groupBy("seq")
-        .agg(
-            F.count(F.lit(1)).alias("_rows"),
-            F.max("doc_has_null").alias("_has_null"),
-            F.max(F.col("subdivision_id").isNotNull() & F.col("_is_known").isNull()).alias("_unknown"),
-        )
-    )
-    j = schedule_responses.join(per_doc, "seq", "left")
+    ids = known_ids.distinct().select(F.col("id").alias("_known"))
+    j = parsed.join(ids, F.col("subdivision_id") == F.col("_known"), "left")
+    unknown = F.col("subdivision_id").isNotNull() & F.col("_known").isNull()
     outcome = (
         F.when(F.col("outcome") != OK, F.col("outcome"))
-        .when(F.coalesce(F.col("_has_null"), F.lit(False)), F.lit(REJECTED))
-        .when(F.coalesce(F.col("_unknown"), F.lit(False)), F.lit(REJECTED))
+        .when(F.col("doc_has_null") | unknown, F.lit(REJECTED))
         .otherwise(F.lit(OK))
     )
     reason = (
         F.when(F.col("outcome") == ERROR, F.lit("fetch or decode failed"))
         .when(F.col("outcome") == EMPTY, F.lit("no members"))
-        .when(F.coalesce(F.col("_has_null"), F.lit(False)), F.lit("member with null id or address"))
-        .when(F.coalesce(F.col("_unknown"), F.lit(False)), F.lit("unknown group"))
+        .when(F.col("doc_has_null"), F.lit("member with null id or address"))
+        .when(unknown, F.lit("unknown group"))
     )
     return j.select(
         "seq",
         F.col("request_key").alias("group_id"),
         outcome.alias("outcome"),
         reason.alias("reason"),
-        F.when(outcome == OK, F.coalesce(F.col("_rows"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias("n_rows"),
+        F.when(outcome == OK, F.greatest("n_members", F.lit(0))).otherwise(F.lit(0)).cast("long").alias("n_rows"),
     )
 
 

@@ -58,12 +58,10 @@ def backfill_json_refresh(
     """
     runs = sorted(runs)
     log = RunLog(spark, out_dir)
-    done = set(log.completed())
-    kept = [r for r in runs if r in done]
-    pending = [r for r in runs if r not in done]
-    if kept and pending and kept[-1] < pending[0]:
-        groups = log.read(kept[-1], "groups", schemas.SUBDIVISION)
-        members = log.read(kept[-1], "members", schemas.ADDRESS)
+    last, pending = log.resume(runs)
+    if last is not None and pending:
+        groups = log.read(last, "groups", schemas.SUBDIVISION)
+        members = log.read(last, "members", schemas.ADDRESS)
     if not pending:
         return RunTables(*[log.read(runs[-1], n, _SCHEMAS[n]) for n in TABLES])
 

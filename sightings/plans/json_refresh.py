@@ -15,6 +15,7 @@ a completed run reads its tables back and changes nothing.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
@@ -33,7 +34,7 @@ from sightings.sources.payloads import (
     parse_schedules,
     response_triage,
 )
-from sightings.sources.tables import APPLIED, LISTING_FAILED, RunLog, write_table
+from sightings.sources.tables import LISTING_FAILED, RunLog, table_exists, write_table
 
 TABLES = ("groups", "members", "outcomes")
 _SCHEMAS = {"groups": schemas.SUBDIVISION, "members": schemas.ADDRESS, "outcomes": schemas.OUTCOMES}
@@ -79,8 +80,9 @@ class RunPlan:
         schedules = run_responses.where(F.col("kind") == "schedule").join(due, "request_key", "left_semi")
         self.parsed = parse_schedules(schedules).persist(StorageLevel.MEMORY_AND_DISK)
         self.considered = self.parsed.select("seq", "request_key", "observed_at", "outcome").dropDuplicates(["seq"])
+        judged = self.parsed.withColumn("n_members", F.size("details")).drop("details").dropDuplicates(["seq"])
         self.rows = explode_members(self.parsed.where(F.col("outcome") == OK), distinct=True)
-        self.outcomes = response_outcomes(self.considered, self.rows, self.groups.select("id"))
+        self.outcomes = response_outcomes(judged, self.groups.select("id"))
 
     def finish(self, outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
         """(groups, members) of the run, given its outcomes table."""
@@ -118,8 +120,8 @@ def run_json_refresh(
 
     A completed run is read back unchanged. An incomplete one (tables written but no log row)
     is recomputed from the same inputs and its folders are replaced. `after_write` is called
-    with each table name once that table is written. A run whose listing failed keeps the
-    previous tables and has no outcomes.
+    with each table name once that table is written. A run without a successful listing raises
+    ListingFailed and changes nothing; it can be applied once a good listing has landed.
     """
     log = RunLog(spark, out_dir)
 
@@ -131,23 +133,15 @@ def run_json_refresh(
         return log.read(run_id, name, _SCHEMAS[name])
 
     if known_incomplete or run_id not in log.completed():
-        status = APPLIED
+        plan = refresh_plan(run_responses, groups, members, now)
         try:
-            plan = refresh_plan(run_responses, groups, members, now)
-        except ListingFailed:
-            status = LISTING_FAILED
-            write("outcomes", spark.createDataFrame([], schemas.OUTCOMES))
-            write("groups", groups)
-            write("members", members)
-        else:
-            try:
-                outcomes = write("outcomes", plan.outcomes)
-                new_groups, new_members = plan.finish(outcomes)
-                write("groups", new_groups)
-                write("members", new_members)
-            finally:
-                plan.release()
-        log.commit(run_id, list(TABLES), status)
+            outcomes = write("outcomes", plan.outcomes)
+            new_groups, new_members = plan.finish(outcomes)
+            write("groups", new_groups)
+            write("members", new_members)
+        finally:
+            plan.release()
+        log.commit(run_id, list(TABLES))
     return RunTables(*[log.read(run_id, name, _SCHEMAS[name]) for name in TABLES])
 
 
@@ -163,43 +157,62 @@ def replay_json_refresh(
 ) -> RunTables:
     """Apply runs in order, each on the tables the previous run wrote.
 
-    Resumes after the last completed run in `out_dir`. `responses` should be laid out by
+    Resumes at the first open run in `out_dir`; one whose listing failed keeps the tables before it
+    and stays open. `responses` should be laid out by
     run_id (see `land_responses`) so each run's scan is pruned to its own partition.
     """
     log = RunLog(spark, out_dir)
-    done = set(log.completed())
-    current = RunTables(groups, members, spark.createDataFrame([], schemas.OUTCOMES))
-    for run_id in runs:
-        if run_id in done:
-            current = RunTables(*[log.read(run_id, n, _SCHEMAS[n]) for n in TABLES])
-            continue
-        current = run_json_refresh(
-            spark,
-            responses.where(F.col("run_id") == run_id),
-            current.groups,
-            current.members,
-            run_id=run_id,
-            now=now_of(run_id),
-            out_dir=out_dir,
-            known_incomplete=True,
-        )
+    last, pending = log.resume(list(runs))
+    none = spark.createDataFrame([], schemas.OUTCOMES)
+    current = RunTables(groups, members, none)
+    if last is not None:
+        current = RunTables(*[log.read(last, n, _SCHEMAS[n]) for n in TABLES])
+    for run_id in pending:
+        try:
+            current = run_json_refresh(
+                spark,
+                responses.where(F.col("run_id") == run_id),
+                current.groups,
+                current.members,
+                run_id=run_id,
+                now=now_of(run_id),
+                out_dir=out_dir,
+                known_incomplete=True,
+            )
+        except ListingFailed:
+            current = RunTables(current.groups, current.members, none)
     return current
 
 
-def land_responses(responses: DataFrame, path: str, files_per_partition: int = 8) -> DataFrame:
+def land_responses(responses: DataFrame, path: str) -> DataFrame:
     """Write each seq once, laid out by run_id and kind, and return the landed table.
 
-    Copies of a seq share run_id, kind and seq, so hashing (run_id, kind, salt of seq) puts
-    them in one task: the copy removal then needs no second shuffle, and each (run, kind)
-    folder gets at most `files_per_partition` files however large one run is.
+    Copies of a seq meet by its hash, which spreads evenly over all tasks. The rows are then
+    gathered by folder, and a folder too large for one task is split by its size.
     """
-    salt = F.pmod(F.xxhash64("seq"), F.lit(files_per_partition)).alias("_salt")
-    spread = responses.select("*", salt).repartition("run_id", "kind", "_salt")
-    landed = spread.dropDuplicates(["run_id", "kind", "_salt", "seq"]).drop("_salt")
+    landed = responses.dropDuplicates(["seq"]).hint("rebalance", "run_id", "kind")
     landed.write.mode("errorifexists").partitionBy("run_id", "kind").parquet(path)
     return responses.sparkSession.read.schema(schemas.RESPONSES).parquet(path)
 
 
+def landed_once(responses: DataFrame, out_dir: str) -> DataFrame:
+    """The landed table of `out_dir`: an earlier attempt's if that was finished, else a new one.
+
+    Each attempt lands in a folder of its own, which is recorded once it is whole. Runs left open
+    by a failed listing need responses that came later, so these are landed again.
+    """
+    spark = responses.sparkSession
+    record = f"{out_dir}/_landings"
+    if table_exists(spark, record) and LISTING_FAILED not in RunLog(spark, out_dir).statuses().values():
+        path = spark.read.parquet(record).orderBy(F.desc("landed_at")).first().path
+        return spark.read.schema(schemas.RESPONSES).parquet(path)
+    path = f"{out_dir}/_landed/{uuid.uuid4().hex}"
+    landed = land_responses(responses, path)
+    row = spark.createDataFrame([(path,)], "path string").withColumn("landed_at", F.current_timestamp())
+    row.coalesce(1).write.mode("append").parquet(record)
+    return landed
+
+
 # Reference SQL (DuckDB) for run 1 at 2026-01-05 02:00 UTC (due: mark NULL or before 2025-12-29 02:00).
 _RUN1 = "(SELECT DISTINCT * FROM responses WHERE run_id = 1)"
 _CYCLE_CTES = f"""

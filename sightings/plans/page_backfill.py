@@ -44,12 +44,10 @@ def backfill_page_refresh(
     runs already in the log of `out_dir`. Returns the tables of the last run."""
     runs = sorted(runs)
     log = RunLog(spark, out_dir)
-    done = set(log.completed())
-    kept = [r for r in runs if r in done]
-    pending = [r for r in runs if r not in done]
-    if kept and pending and kept[-1] < pending[0]:
-        groups = log.read(kept[-1], "subdivisions", schemas.SUBDIVISIONS)
-        members = log.read(kept[-1], "addresses", schemas.ADDRESSES)
+    last, pending = log.resume(runs)
+    if last is not None and pending:
+        groups = log.read(last, "subdivisions", schemas.SUBDIVISIONS)
+        members = log.read(last, "addresses", schemas.ADDRESSES)
     if not pending:
         return PageRunTables(*[log.read(runs[-1], n, _SCHEMAS[n]) for n in TABLES])
     groups, members = localize_utc(groups), localize_utc(members)

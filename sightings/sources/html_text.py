@@ -13,6 +13,11 @@ from html.parser import HTMLParser
 _ASCII_WS = re.compile(r"[ \t\n\r\f]+")
 _VOID = frozenset({"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"})
 _SKIP = frozenset({"script", "style", "template"})
+_TABLE_PARTS = frozenset({"table", "thead", "tbody", "tfoot", "tr", "td", "th", "caption"})
+_BLOCKS = frozenset(
+    {"address", "article", "aside", "blockquote", "dd", "div", "dl", "dt", "footer", "form", "h1", "h2", "h3", "h4"}
+    | {"h5", "h6", "header", "li", "main", "nav", "ol", "p", "pre", "section", "ul"}
+)
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -120,6 +125,8 @@ class PageParser(HTMLParser):
             row_at = self._nearest("tr")
             if cell_at > row_at >= 0:
                 self._close_to(cell_at)
+        if self.browser and tag in _BLOCKS:
+            self._break_line()
         e = _Open(tag)
         self.stack.append(e)
         a = dict(attrs)
@@ -129,6 +136,10 @@ class PageParser(HTMLParser):
         if self.browser and ("hidden" in a or _HIDDEN_STYLE.search(a.get("style") or "")):
             e.hidden = True
             self.skip += 1
+            row_at = self._nearest("tr")
+            row = self.stack[row_at].row if tag == "td" and row_at > self._nearest("table") else None
+            if row is not None and row.first is None:
+                row.has_td, row.first = True, _Text()  # it stays the first cell, with no text
             return
         if tag == "mat-option":
             value = a["value"] if "value" in a else None
@@ -154,10 +165,19 @@ class PageParser(HTMLParser):
     def handle_endtag(self, tag):
         if tag in _VOID:
             return
+        if self.browser and tag in _BLOCKS:
+            self._break_line()
+        # A stray end tag in a cell can't close what lies around the cell or its table.
         at = self._nearest(tag)
-        if at >= 0:
+        if at >= 0 and (tag in _TABLE_PARTS or at > self._nearest("td", "th", "table")):
             self._close_to(at)
 
+    def _break_line(self) -> None:
+        """Begin a new line at the edge of a block element, unless one has just begun."""
+        for t in self.active if not self.skip else ():
+            if "".join(t.lines[-1]).strip(" \t\n\r\f"):
+                t.br()
+
     def handle_data(self, data):
         if self.skip:
             return

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from sightings import schemas
-from sightings.sources.tables import read_table, stored_schema
+from sightings.sources.tables import read_table, stored_schema, table_exists
 
 
 class Tables:
@@ -16,6 +15,8 @@ class Tables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # A JSON object may repeat a key; as in most decoders, the last value counts.
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
@@ -24,12 +25,10 @@ class Tables:
         return read_table(self.spark, self.path(name), schema, missing_ok=missing_ok)
 
     def responses(self) -> DataFrame:
-        """Landed responses; a small file is spread over all cores for the JSON parsing."""
-        return spread_small_input(self.read("responses", schemas.RESPONSES))
+        return self.read("responses", schemas.RESPONSES)
 
     def captures(self) -> DataFrame:
-        """Captured pages; a small file is spread over all cores for the HTML parsing."""
-        return spread_small_input(self.read("captures", schemas.CAPTURES))
+        return self.read("captures", schemas.CAPTURES)
 
     def subdivision(self) -> DataFrame:
         return self.read("subdivision", schemas.SUBDIVISION, missing_ok=True)
@@ -51,10 +50,9 @@ class Tables:
     def _page_table(self, name: str, zoned: T.StructType) -> DataFrame:
         """Declared schema, with each time column naive where the footer says it was stored naive."""
         path = self.path(name)
-        try:
-            footer = stored_schema(self.spark, path)
-        except AnalysisException:
+        if not table_exists(self.spark, path):
             return self.spark.createDataFrame([], zoned)
+        footer = stored_schema(self.spark, path)
         naive = {f.name for f in footer.fields if isinstance(f.dataType, T.TimestampNTZType)}
         declared = T.StructType(
             [
@@ -63,17 +61,3 @@ class Tables:
             ]
         )
         return read_table(self.spark, path, declared)
-
-
-def spread_small_input(df: DataFrame, key: str = "seq") -> DataFrame:
-    """Give CPU-heavy per-row work (JSON or HTML parsing) at least one task per core.
-
-    Large inputs already span many file splits and are returned unchanged, so no shuffle is
-    added at scale. Call it on a scan: the split count of a scan is known without running it. An input read as fewer splits than the session has cores (one small file
-    is one split) is hash-partitioned on `key` across that many tasks; hashing keeps the
-    layout deterministic under task retries and keeps copies of a key together.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key)
-    return df

@@ -32,12 +32,19 @@ def _first_char(body: Column) -> Column:
 def with_doc(df: DataFrame) -> DataFrame:
     """Add `doc` (the parsed body, NULL when not JSON) and `shape` ('[' array, '{' object).
 
-    The parse sits in its own projection, so later expressions read the column instead of
-    parsing the body again.
+    The parser stops after the first value, so text behind it would go unnoticed. A body is
+    one whole document only if it also parses as the one element of an array and as the value
+    of an object. The parse sits in its own projection, so later expressions read the column
+    instead of parsing the body again.
     """
-    return df.withColumns(
-        {"doc": F.try_parse_json(F.col("body")), "shape": _first_char(F.col("body"))}
-    ).withColumn("shape", F.when(F.col("doc").isNotNull(), F.col("shape")).otherwise(F.lit("")))
+    body = F.col("body")
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}")))
+    single = F.try_variant_get("_array", "$[1]", "variant").isNull() & F.col("_object").isNotNull()
+    parsed = df.withColumns({"_array": in_array, "_object": in_object})
+    return parsed.withColumns(
+        {"doc": F.when(single, F.try_variant_get("_array", "$[0]", "variant")), "shape": _first_char(body)}
+    ).drop("_array", "_object").withColumn("shape", F.when(F.col("doc").isNotNull(), F.col("shape")).otherwise(F.lit("")))
 
 
 def _is_array() -> Column:
@@ -233,11 +240,6 @@ def quarantine_bad_bodies(responses: DataFrame, *, distinct: bool = True) -> Dat
     return _distinct(rows, ["seq"], distinct)
 
 
-def distinct_responses(responses: DataFrame) -> DataFrame:
-    """Each seq once; copies of a seq are identical, so any one serves."""
-    return responses.dropDuplicates(["seq"])
-
-
 # Reference SQL (DuckDB) for the flattening and triage of landed responses.
 _DISTINCT_RESPONSES = "(SELECT DISTINCT * FROM responses)"
 

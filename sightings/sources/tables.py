@@ -6,6 +6,8 @@ using, then appends one row to the run log. Readers trust only runs present in t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,16 +21,19 @@ _LOG_SCHEMA = T.StructType(
         T.StructField("committed_at", T.TimestampType(), False),
     ]
 )
-# Run statuses in the log: applied, or kept unchanged because the run's listing failed.
+# Run statuses in the log: applied, or left open because the run's listing failed.
 APPLIED, LISTING_FAILED = "applied", "listing_failed"
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when `path` holds a readable Parquet table."""
+    """False when nothing is at `path`. A folder without a readable table is an error: it may be
+    what an interrupted write left of a table, and must not pass for an empty one."""
     try:
         spark.read.parquet(path).schema
-    except AnalysisException:
-        return False
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
     return True
 
 
@@ -69,15 +74,28 @@ class RunLog:
     def table_path(self, run_id: int, table: str) -> str:
         return f"{self.out_dir}/{table}/run_id={run_id}"
 
+    def _rows(self) -> DataFrame:
+        """The log; an append that was interrupted leaves no rows."""
+        try:
+            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
+        except AnalysisException as e:
+            if e.getCondition() == "PATH_NOT_FOUND":
+                return self.spark.createDataFrame([], _LOG_SCHEMA)
+            raise
+
     def completed(self) -> list[int]:
-        if not table_exists(self.spark, self.log_path):
-            return []
-        rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).select("run_id").distinct().collect()
+        """Runs that were applied. One whose listing failed stays open until a good one lands."""
+        rows = self._rows().where(F.col("status") == APPLIED).select("run_id").distinct().collect()
         return sorted(r.run_id for r in rows)
 
-    def last_completed(self) -> int | None:
-        done = self.completed()
-        return done[-1] if done else None
+    def resume(self, runs: Sequence[int]) -> tuple[int | None, list[int]]:
+        """The last run before the first open one, and all runs from that one on.
+
+        Runs after an open one rest on tables that it will change, so they are applied again.
+        """
+        done, runs = set(self.completed()), sorted(runs)
+        first = next((i for i, run in enumerate(runs) if run not in done), len(runs))
+        return (runs[first - 1] if first else None), runs[first:]
 
     def commit(self, run_id: int, tables: list[str], status: str = APPLIED) -> None:
         self.commit_many({run_id: status}, tables)
@@ -92,13 +110,12 @@ class RunLog:
 
     def statuses(self) -> dict[int, str]:
         """Status of each completed run."""
-        if not table_exists(self.spark, self.log_path):
-            return {}
-        rows = self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path).select("run_id", "status").collect()
-        return {r.run_id: r.status for r in rows}
+        last = self._rows().groupBy("run_id").agg(F.max_by("status", "committed_at").alias("status"))
+        return {r.run_id: r.status for r in last.collect()}
 
     def read(self, run_id: int, table: str, schema: T.StructType) -> DataFrame:
-        return read_table(self.spark, self.table_path(run_id, table), schema)
+        """A run's rows of a table; a run without rows has no folder, and none are returned."""
+        return read_table(self.spark, self.table_path(run_id, table), schema, missing_ok=True)
 
 
 # Reference SQL (DuckDB): a typed round trip returns the stored group rows unchanged.

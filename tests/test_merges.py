@@ -6,6 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from sightings import schemas
 from sightings.operators import merge
 from sightings.sources import payloads
@@ -107,18 +109,35 @@ def test_run_without_successful_listing_changes_nothing(spark):
     import tempfile
 
     from sightings.plans import json_refresh
-    from sightings.sources.tables import LISTING_FAILED, RunLog
+    from sightings.sources.tables import RunLog
 
     groups = spark.createDataFrame([("1", "a", D1, D1, None)], schemas.SUBDIVISION)
     members = spark.createDataFrame([("9", "1", "x", D1, D1)], schemas.ADDRESS)
     doc = '{"subdivisionId": 1, "scheduleDetails": [{"memberId": 9, "address": "new"}]}'
     run = _responses(spark, [(1, "listing", "false", 503, "Service Unavailable", D2), (2, "schedule", "1", 200, doc, D2)])
     out = tempfile.mkdtemp(prefix="failed-listing-")
-    tables = json_refresh.run_json_refresh(spark, run, groups, members, run_id=1, now=D3, out_dir=out)
-    assert _sorted(tables.groups) == _sorted(groups)
-    assert _sorted(tables.members) == _sorted(members)
-    assert tables.outcomes.count() == 0
-    assert RunLog(spark, out).statuses() == {1: LISTING_FAILED}
+    with pytest.raises(json_refresh.ListingFailed):
+        json_refresh.run_json_refresh(spark, run, groups, members, run_id=1, now=D3, out_dir=out)
+    assert RunLog(spark, out).completed() == []
+    kept = json_refresh.replay_json_refresh(spark, run, groups, members, runs=[1], now_of=lambda r: D3, out_dir=out)
+    assert _sorted(kept.members) == _sorted(members)
+    good = run.unionByName(_responses(spark, [(3, "listing", "false", 200, '[{"id": 1, "name": "a"}]', D2)]))
+    applied = json_refresh.replay_json_refresh(spark, good, groups, members, runs=[1], now_of=lambda r: D3, out_dir=out)
+    assert [r.address for r in applied.members.collect()] == ["new"]
+    assert RunLog(spark, out).completed() == [1]
+
+
+@pytest.mark.parametrize(
+    ("body", "shape"),
+    [('{"a":1} xyz', ""), ('{"a":1}{"b":2}', ""), ("[1] []", ""), ("{}] [", ""), ('{"a":1},{"a":2}', ""), ('{}, "e": 1', "")]
+    + [('{"a":1,"a":2}', "{"), (" [1, null] ", "["), ("", "")],
+)
+def test_only_one_whole_document_is_a_body(spark, body, shape):
+    # Made-up bodies: text after the document, several documents, a repeated key.
+    from sightings.sources.landed import Tables
+
+    Tables(spark, "unused")
+    assert payloads.with_doc(spark.createDataFrame([(body,)], "body string")).first().shape == shape
 
 
 def test_missing_state_table_opens_empty_with_declared_schema(spark):

@@ -51,3 +51,17 @@ def test_spark_extraction_carries_capture_columns(spark):
     assert rows[0].observed_at == t
     opts = page_src.html_option_rows(caps).collect()
     assert [(o.seq, o.pos, o.text, o.value) for o in opts] == [(3, 0, "G", "7")]
+
+
+def test_stray_end_tag_in_a_cell_keeps_the_rows():
+    # A deliberately broken page: the first cell closes a div that was opened around the table.
+    page = "<div><table><tr><th>Address</th></tr><tr><td>1 A St</div></td></tr><tr><td>2 B St</td></tr></table></div>"
+    assert html_text.address_cells(page) == ["1 A St", "2 B St"]
+
+
+def test_browser_breaks_lines_at_blocks_and_keeps_hidden_first_cells():
+    page = (
+        "<table><tr><th>Address</th></tr><tr><td><div>2 B St</div><div>Gate 3</div></td><td>x</td></tr>"
+        "<tr><td hidden>3 C St</td><td>07:00</td></tr></table>"
+    )
+    assert html_text.address_cells(page, browser=True) == ["2 B St\nGate 3", ""]
