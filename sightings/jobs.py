@@ -118,8 +118,7 @@ def natural_key(spark: SparkSession, root: str) -> DataFrame:
 
 
 def option_id_fallbacks(spark: SparkSession, root: str) -> DataFrame:
-    raw = page_src.html_option_rows(_t(spark, root).captures())
-    return pages.option_id_fallbacks(pages.clean_options(raw), raw)
+    return pages.option_id_fallbacks(page_src.html_option_rows(_t(spark, root).captures()))
 
 
 def capture_failures(spark: SparkSession, root: str) -> DataFrame:
@@ -273,22 +272,15 @@ def html_refresh_replay(spark: SparkSession, root: str, out_dir: str | None = No
 
 
 def run_summary(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
-    t = _t(spark, root)
-    run = t.captures().where(F.col("run_id") == run_id)
-    options = pages.clean_options(page_src.html_option_rows(run))
-    listed = options.select("id").distinct()
-    good = pages.latest_good_captures(run).join(listed, F.col("group_id") == F.col("id"), "left_semi")
-    cells = pages.clean_cells(page_src.html_table_rows(run.join(good.select("seq"), "seq", "left_semi")))
-    return pages.run_summary(listed, good, cells)
+    run = _t(spark, root).captures().where(F.col("run_id") == run_id)
+    listed = pages.clean_options(page_src.html_option_rows(run)).select("id").distinct()
+    cells = pages.clean_cells(page_src.html_table_rows(run))
+    return pages.run_summary(listed, pages.addresses_per_group(run, cells))
 
 
 def failing_groups(spark: SparkSession, root: str) -> DataFrame:
     responses = _t(spark, root).responses().where(F.col("kind") == payloads.SCHEDULE)
-    src = responses.select("seq", "run_id", "kind", "request_key", "status", "body", "observed_at")
-    triaged = payloads.with_doc(src).select(
-        "seq", "run_id", "request_key", "status", "observed_at", payloads.outcome_expr().alias("outcome")
-    )
-    return refresh.failing_groups(triaged.dropDuplicates(["seq"]))
+    return refresh.failing_groups(payloads.response_triage(responses, carry=["run_id", "status"]))
 
 
 def latest_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -296,8 +288,7 @@ def latest_listing(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _listing_with_run(responses: DataFrame) -> DataFrame:
-    runs = responses.where(F.col("kind") == payloads.LISTING).select("seq", "run_id").dropDuplicates(["seq"])
-    return payloads.json_listing_rows(responses).join(runs, "seq")
+    return payloads.json_listing_rows(responses, distinct=False, carry=["run_id"])
 
 
 def groups_left_listing(spark: SparkSession, root: str) -> DataFrame:
@@ -350,10 +341,7 @@ def lookup_account_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def lookup_misses(spark: SparkSession, root: str) -> DataFrame:
     responses = _t(spark, root).responses().where(F.col("kind") == payloads.LOOKUP)
-    attempts = payloads.response_triage(responses, distinct=False).join(
-        responses.select("seq", "status").dropDuplicates(["seq"]), "seq"
-    )
-    return lookups.lookup_misses(attempts.dropDuplicates(["seq"]))
+    return lookups.lookup_misses(payloads.response_triage(responses, carry=["status"]))
 
 
 # Member-table quality.

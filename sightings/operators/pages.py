@@ -15,16 +15,19 @@ from sightings.functions.time import naive_as_utc
 DITCH_SENTINELS = ("Ditch",)
 
 
+def _named_options(option_rows: DataFrame) -> DataFrame:
+    """Options with a name, and the id that stands for each."""
+    named = option_rows.withColumn("name", strip_ws("text")).where(F.col("name") != "")
+    return named.withColumn("id", F.coalesce("value", "name"))
+
+
 def clean_options(option_rows: DataFrame) -> DataFrame:
     """Extracted options to groups: seq, run_id, pos, id, name, observed_at.
 
     The name is stripped of Unicode whitespace and blank names are dropped. The id is the
     value attribute when present, even if '', else the name. Repeats are all kept.
     """
-    named = option_rows.select("*", strip_ws("text").alias("name")).where(F.col("name") != "")
-    return named.select(
-        "seq", "run_id", "pos", F.coalesce(F.col("value"), F.col("name")).alias("id"), "name", "observed_at"
-    )
+    return _named_options(option_rows).select("seq", "run_id", "pos", "id", "name", "observed_at")
 
 
 def clean_cells(cell_rows: DataFrame, sentinels: Sequence[str] = DITCH_SENTINELS) -> DataFrame:
@@ -60,16 +63,15 @@ def localize_utc(df: DataFrame, columns: Sequence[str] = ("first_seen_at", "last
     return df.withColumns({c: naive_as_utc(c) for c in naive})
 
 
-def option_id_fallbacks(clean_rows: DataFrame, option_rows: DataFrame) -> DataFrame:
+def option_id_fallbacks(option_rows: DataFrame) -> DataFrame:
     """Options whose id fell back to the name ('name') or whose value was '' ('empty').
 
     Columns: id, fallback, n_options, first_run, last_run.
     """
-    values = option_rows.select("seq", "pos", "value")
-    j = clean_rows.join(values, ["seq", "pos"])
     fallback = F.when(F.col("value").isNull(), F.lit("name")).when(F.col("value") == "", F.lit("empty"))
     return (
-        j.select("id", "run_id", fallback.alias("fallback"))
+        _named_options(option_rows)
+        .select("id", "run_id", fallback.alias("fallback"))
         .where(F.col("fallback").isNotNull())
         .groupBy("id", "fallback")
         .agg(
@@ -101,28 +103,30 @@ def latest_good_captures(captures: DataFrame) -> DataFrame:
     )
 
 
-def run_summary(listed_ids: DataFrame, good_captures: DataFrame, cell_rows: DataFrame) -> DataFrame:
+def addresses_per_group(captures: DataFrame, cell_rows: DataFrame) -> DataFrame:
+    """Addresses on the latest good schedule capture of each group that has one: id, n_addresses.
+
+    `captures` is one run; `cell_rows` holds the cleaned cells of these captures at least. Pages
+    themselves are never shuffled: captures and cells meet as counts.
+    """
+    key = ["group_id", "seq", "observed_at"]
+    good = captures.where((F.col("kind") == "schedule") & F.col("html").isNotNull())
+    counted = good.select(*key, F.lit(0).alias("n")).unionByName(cell_rows.select(*key, F.lit(1).alias("n")))
+    per_capture = counted.groupBy(*key).agg(F.sum("n").alias("n"))
+    latest = F.max_by("n", F.struct("observed_at", "seq")).alias("n_addresses")
+    return per_capture.groupBy(F.col("group_id").alias("id")).agg(latest)
+
+
+def run_summary(listed_ids: DataFrame, group_addresses: DataFrame) -> DataFrame:
     """Totals of one page refresh: successful, failed, total_addresses (0 when none).
 
-    `listed_ids` holds the distinct listed ids (column `id`) of the run; `good_captures` the
-    latest good capture (group_id, seq) per group of the run; `cell_rows` cleaned cells.
-    Groups and cells are stacked into one narrow frame and summed in a single aggregation.
+    `listed_ids` holds the distinct listed ids (column `id`) of the run; `group_addresses` comes
+    from `addresses_per_group`. A listed group without a good capture has failed.
     """
-    used = good_captures.select(F.col("group_id").alias("id"), "seq")
-    status = listed_ids.join(used, "id", "left")
-    succeeded = status.where(F.col("seq").isNotNull()).select("seq")
-    groups = status.select(
-        F.when(F.col("seq").isNotNull(), 1).otherwise(0).alias("ok"),
-        F.when(F.col("seq").isNull(), 1).otherwise(0).alias("bad"),
-        F.lit(0).alias("cells"),
-    )
-    cells = cell_rows.join(succeeded, "seq", "left_semi").select(
-        F.lit(0).alias("ok"), F.lit(0).alias("bad"), F.lit(1).alias("cells")
-    )
-    return groups.unionByName(cells).agg(
-        F.coalesce(F.sum("ok"), F.lit(0)).cast("long").alias("successful"),
-        F.coalesce(F.sum("bad"), F.lit(0)).cast("long").alias("failed"),
-        F.coalesce(F.sum("cells"), F.lit(0)).cast("long").alias("total_addresses"),
+    return listed_ids.join(group_addresses, "id", "left").agg(
+        F.count("n_addresses").alias("successful"),
+        F.count_if(F.col("n_addresses").isNull()).alias("failed"),
+        F.coalesce(F.sum("n_addresses"), F.lit(0)).cast("long").alias("total_addresses"),
     )
 
 

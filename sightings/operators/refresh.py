@@ -124,13 +124,19 @@ def latest_listing(listing_rows: DataFrame) -> DataFrame:
 
 
 def groups_left_listing(groups: DataFrame, listing_rows: DataFrame) -> DataFrame:
-    """Known ids that the last run's listing no longer names: id, last_listed_at."""
-    known = known_group_ids(groups, listing_rows)
-    current = latest_listing(listing_rows).select("id")
-    listed_at = listing_rows.where(F.col("id").isNotNull()).groupBy("id").agg(
-        F.max("observed_at").alias("last_listed_at")
+    """Known ids that the last run's listing no longer names: id, last_listed_at.
+
+    An id is gone when the last run that listed it isn't the last run of all. Stored ids that no
+    listing names have neither run nor time.
+    """
+    listed = listing_rows.where(F.col("id").isNotNull()).select("id", "run_id", "observed_at")
+    known = (
+        listed.unionByName(groups.select("id"), allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.max("run_id").alias("run_id"), F.max("observed_at").alias("last_listed_at"))
     )
-    return known.join(current, "id", "left_anti").join(listed_at, "id", "left")
+    last = listing_rows.agg(F.max("run_id").alias("run_id"))
+    return known.join(F.broadcast(last), "run_id", "left_anti").select("id", "last_listed_at")
 
 
 def vanished_members(members: DataFrame, groups: DataFrame) -> DataFrame:

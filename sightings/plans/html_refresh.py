@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from sightings import schemas
 from sightings.operators.merge import touch_members, upsert_page_groups
 from sightings.operators.pages import (
+    addresses_per_group,
     clean_cells,
     clean_options,
     latest_good_captures,
@@ -58,10 +59,10 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def page_refresh_plan(run_captures: DataFrame, groups: DataFrame, members: DataFrame) -> tuple[PageRunTables, DataFrame]:
-    """Plan one page refresh; returns its tables and the persisted cells to release later."""
+def page_refresh_plan(run_captures: DataFrame, groups: DataFrame, members: DataFrame) -> tuple[PageRunTables, list[DataFrame]]:
+    """Plan one page refresh; returns its tables and the persisted page contents to release later."""
     groups, members = localize_utc(groups), localize_utc(members)
-    options = clean_options(html_option_rows(run_captures))
+    options = clean_options(html_option_rows(run_captures)).persist(StorageLevel.MEMORY_AND_DISK)
     listed = options.select("id").distinct()
     good = latest_good_captures(run_captures).join(listed, F.col("group_id") == F.col("id"), "left_semi")
     pages = run_captures.join(good.select("seq"), "seq", "left_semi")
@@ -70,8 +71,8 @@ def page_refresh_plan(run_captures: DataFrame, groups: DataFrame, members: DataF
     succeeded = good.select(F.col("group_id").alias("id")).distinct()
     new_groups = upsert_page_groups(groups, options.join(succeeded, "id", "left_semi"))
     new_members = touch_members(members, natural_key(cells).where(F.col("address_id").isNotNull()))
-    summary = run_summary(listed, good, cells)
-    return PageRunTables(new_groups, new_members, summary), cells
+    summary = run_summary(listed, addresses_per_group(run_captures, cells))
+    return PageRunTables(new_groups, new_members, summary), [options, cells]
 
 
 def run_page_refresh(
@@ -86,12 +87,13 @@ def run_page_refresh(
     """Apply one page refresh and persist its tables, resuming an interrupted attempt."""
     log = RunLog(spark, out_dir)
     if run_id not in log.completed():
-        tables, cells = page_refresh_plan(run_captures, groups, members)
+        tables, persisted = page_refresh_plan(run_captures, groups, members)
         try:
             for name, df in tables.as_dict().items():
                 write_table(_conform(df, _SCHEMAS[name]), log.table_path(run_id, name), replace=True)
         finally:
-            cells.unpersist()
+            for rows in persisted:
+                rows.unpersist()
         log.commit(run_id, list(TABLES))
     return PageRunTables(*[log.read(run_id, n, _SCHEMAS[n]) for n in TABLES])
 

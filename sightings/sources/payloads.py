@@ -213,10 +213,12 @@ def outcome_expr() -> Column:
     )
 
 
-def response_triage(responses: DataFrame, *, distinct: bool = True) -> DataFrame:
-    """One row per response: seq, kind, request_key, observed_at, outcome."""
-    src = responses.select("seq", "kind", "request_key", "status", "body", "observed_at")
-    rows = with_doc(src).select("seq", "kind", "request_key", "observed_at", outcome_expr().alias("outcome"))
+def response_triage(responses: DataFrame, *, distinct: bool = True, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per response: seq, kind, request_key, observed_at, outcome, and the response
+    columns named in `carry`."""
+    rows = with_doc(responses).select(
+        "seq", "kind", "request_key", "observed_at", outcome_expr().alias("outcome"), *carry
+    )
     return _distinct(rows, ["seq"], distinct)
 
 

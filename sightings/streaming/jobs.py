@@ -15,7 +15,7 @@ from sightings import schemas
 from sightings.operators.merge import accepted_member_rows
 from sightings.operators.pages import clean_cells, localize_utc, natural_key
 from sightings.sources.pages import html_table_rows
-from sightings.sources.payloads import outcome_expr, schedule_member_rows, with_doc
+from sightings.sources.payloads import response_triage, schedule_member_rows
 from sightings.streaming.merges import merge_event_time, seed, with_rank
 from sightings.streaming.sources import file_stream
 from sightings.streaming.state_table import VersionedTable
@@ -100,11 +100,11 @@ def stream_outcome_counts(
     """Running counts of response outcomes per (run_id, kind, outcome) over a response stream.
 
     A seq is counted once even when its copy arrives in a later micro-batch: the stream drops
-    duplicates on seq with its state store before aggregating. Each micro-batch writes the
+    duplicates on seq with its state store before aggregating, once bodies are judged and gone. Each micro-batch writes the
     complete counts as a new version; the newest committed version is returned.
     """
     stream = file_stream(spark, responses_path, schemas.RESPONSES, max_files_per_trigger)
-    triaged = _triage_with_run(stream.dropDuplicates(["seq"]))
+    triaged = response_triage(stream, carry=["run_id"])
     counts = triaged.groupBy("run_id", "kind", "outcome").agg(F.count(F.lit(1)).alias("n"))
     table = VersionedTable(spark, out_dir, "counts", COUNTS, spark.createDataFrame([], COUNTS))
 
@@ -122,11 +122,6 @@ def stream_outcome_counts(
     return table.current()
 
 
-def _triage_with_run(responses: DataFrame) -> DataFrame:
-    src = responses.select("seq", "run_id", "kind", "request_key", "status", "body", "observed_at")
-    return with_doc(src).select("seq", "run_id", "kind", outcome_expr().alias("outcome"))
-
-
 # Reference SQL (DuckDB): the streamed results equal these batch answers over all files.
 STREAMING_OUTCOME_COUNTS_SQL = """
 SELECT run_id, kind,
