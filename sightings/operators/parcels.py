@@ -85,52 +85,61 @@ def standard_address(c: Column) -> Column:
 
 
 def parcel_member_match(parcels: DataFrame, members: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Match parcels to member accounts across spelling differences.
-
-    Columns: apn, parcel_address, member_id, member_address, method. `method` is 'exact'
-    (same text), 'normalized' (same text ignoring case and spacing), 'standardized' (also
-    ignoring punctuation and street-word abbreviations) or 'lookup' (an address search for the
-    parcel's text returned the member's account). Each (apn, member_id) pair appears once,
-    with its strictest method. All matches are equi-joins on a derived key.
+    """Match parcel addresses to member accounts across spelling differences.
+
+    Columns: parcel_address, n_parcels, apn, member_id, member_address, method, found_address.
+    `method` is 'exact' (same text), 'normalized' (same text ignoring case and spacing),
+    'standardized' (also ignoring punctuation and street-word abbreviations) or 'lookup' (an
+    address search for the parcel's text returned the member's account; `found_address` is the
+    address that its latest result gave). Each (parcel_address, member_id) pair appears once,
+    with its strictest method.
+
+    Parcels that share an address text count as one: `n_parcels` of them, of which `apn` is the
+    smallest. So an address with many parcels and many accounts costs a row for each account, not
+    for each pair. `compose_address` leads from the text to all its parcels.
     """
-    composed = compose_address(parcels).select("apn", F.col("address").alias("parcel_address"))
+    composed = (
+        compose_address(parcels)
+        .groupBy(F.col("address").alias("parcel_address"))
+        .agg(F.count("*").alias("n_parcels"), F.min("apn").alias("apn"))
+    )
     mem = members.where(F.col("address").isNotNull()).select(
         F.col("id").alias("member_id"), F.col("address").alias("member_address")
     )
     keyed_p = composed.select("*", standard_address(F.col("parcel_address")).alias("_std"))
     keyed_m = mem.select("*", standard_address(F.col("member_address")).alias("_std"))
     # Texts of punctuation alone have an empty form, which says nothing.
-    by_std = keyed_p.where("_std <> ''").join(keyed_m, "_std").select(
-        "apn",
-        "parcel_address",
-        "member_id",
-        "member_address",
+    by_std = keyed_p.where("_std <> ''").join(keyed_m, "_std").withColumn(
+        "_rank",
         F.when(F.col("parcel_address") == F.col("member_address"), F.lit(1))
         .when(norm_text("parcel_address") == norm_text("member_address"), F.lit(2))
-        .otherwise(F.lit(3))
-        .alias("_rank"),
+        .otherwise(F.lit(3)),
     )
-    accounts = lookups.where(F.col("account").isNotNull()).select(
-        F.col("searched").alias("parcel_address"),
-        F.regexp_replace(F.col("account"), r"^0+(?=\d)", "").alias("member_id"),
-    ).distinct()
-    by_lookup = (
-        composed.join(accounts, "parcel_address")
-        .join(mem, "member_id")
-        .select("apn", "parcel_address", "member_id", "member_address", F.lit(4).alias("_rank"))
+    accounts = (
+        lookups.where(F.col("account").isNotNull())
+        .groupBy(
+            F.col("searched").alias("parcel_address"),
+            F.regexp_replace("account", r"^0+(?=\d)", "").alias("member_id"),
+        )
+        .agg(F.max_by("complete_address", F.struct("observed_at", "seq")).alias("found_address"))
     )
+    by_lookup = composed.join(accounts, "parcel_address").join(mem, "member_id").withColumn("_rank", F.lit(4))
     methods = F.array(F.lit("exact"), F.lit("normalized"), F.lit("standardized"), F.lit("lookup"))
-    best = (
-        by_std.unionByName(by_lookup)
-        .groupBy("apn", "member_id")
-        .agg(F.min(F.struct("_rank", "parcel_address", "member_address")).alias("b"))
-    )
-    return best.select(
-        "apn",
-        F.col("b.parcel_address").alias("parcel_address"),
-        "member_id",
-        F.col("b.member_address").alias("member_address"),
-        F.element_at(methods, F.col("b._rank")).alias("method"),
+    best = F.min(F.struct("_rank", "n_parcels", "apn", "member_address", "found_address")).alias("b")
+    return (
+        by_std.drop("_std")
+        .unionByName(by_lookup, allowMissingColumns=True)
+        .groupBy("parcel_address", "member_id")
+        .agg(best)
+        .select(
+            "parcel_address",
+            "b.n_parcels",
+            "b.apn",
+            "member_id",
+            "b.member_address",
+            F.element_at(methods, F.col("b._rank")).alias("method"),
+            "b.found_address",
+        )
     )
 
 

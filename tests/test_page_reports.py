@@ -77,3 +77,22 @@ def test_preview_shows_ten_composed_addresses(spark):
     shown = parcels.address_preview(_parcels(spark, rows)).collect()
     assert len({r.apn for r in shown}) == 10
     assert all(r.address == f"{r.apn[1:]} N Oak St" and int(r.apn[1:]) % 2 for r in shown)
+
+
+def test_parcels_match_accounts_by_spelling_or_search(spark):
+    rows = [("p1", "1", "N", "Oak", "Street"), ("p2", "1", "N", "Oak", "Street"), ("p3", ".", ",", ".", ","), ("p4", "7", "E", "Elm", "Rd")]
+    members = spark.createDataFrame(
+        [("10", "1 N Oak Street"), ("11", "1 n  oak street"), ("12", "1 North Oak St."), ("13", "- -"), ("14", "PO Box 3"), ("15", None)],
+        "id string, address string",
+    )
+    searches = spark.createDataFrame(
+        [(1, "7 E Elm Rd", "0014", "7 ELM", _at(1)), (2, "7 E Elm Rd", "0014", "7 E ELM RD", _at(2)), (3, "7 E Elm Rd", None, None, _at(3))],
+        "seq long, searched string, account string, complete_address string, observed_at timestamp",
+    )
+    found = parcels.parcel_member_match(_parcels(spark, rows), members, searches)
+    assert sorted((r.member_id, r.apn, r.n_parcels, r.method, r.found_address) for r in found.collect()) == [
+        ("10", "p1", 2, "exact", None),
+        ("11", "p1", 2, "normalized", None),
+        ("12", "p1", 2, "standardized", None),
+        ("14", "p4", 1, "lookup", "7 E ELM RD"),
+    ]
