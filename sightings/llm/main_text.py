@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 
@@ -45,6 +46,22 @@ ASIDE_NAMES = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+#: End tags may be left out: per start tag, the elements it ends and those it doesn't look beyond.
+_ENDS_P = ("p",), frozenset("button caption table td th".split())
+_IN_LIST = BREAKS - {"address", "div", "p"}
+_IN_TABLE = frozenset(["table"])
+_IMPLIED = {
+    name: (_ENDS_P,)
+    for name in BREAKS - set("body button caption head html legend option tbody td tfoot th thead tr".split())
+}
+_IMPLIED |= {
+    "li": ((("li",), _IN_LIST), _ENDS_P),
+    **dict.fromkeys(("dd", "dt"), ((("dd", "dt"), _IN_LIST), _ENDS_P)),
+    **dict.fromkeys(("td", "th"), ((("td", "th"), _IN_TABLE),)),
+    "tr": ((("tr",), _IN_TABLE),),
+    **dict.fromkeys(("tbody", "tfoot", "thead"), ((("tr",), _IN_TABLE), (("tbody", "tfoot", "thead"), _IN_TABLE))),
+}
+
 
 @dataclass
 class Block:
@@ -74,6 +91,7 @@ def blocks(page: str) -> list[Block]:
     found: list[Block] = []
     #: Open elements that matter: (name, whether it is aside, whether it is in an article).
     open_elements: list[tuple[str, bool, bool]] = []
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     links: list[str] = []
     aside = article = in_link = False
@@ -88,6 +106,18 @@ def blocks(page: str) -> list[Block]:
         parts.clear()
         links.clear()
 
+    def close(names: tuple[str, ...], limits: frozenset[str] = frozenset()) -> None:
+        """End the innermost open element of these names and all inside it, unless a limit comes first."""
+        if not any(opened[name] for name in names):
+            return
+        for i in range(len(open_elements) - 1, -1, -1):
+            if open_elements[i][0] in names:
+                opened.subtract(x[0] for x in open_elements[i:])
+                del open_elements[i:]
+                return
+            if open_elements[i][0] in limits:
+                return
+
     for tag in _TAG.finditer(page):
         if not unshown and tag.start() > at:
             parts.append(page[at : tag.start()])
@@ -110,17 +140,18 @@ def blocks(page: str) -> list[Block]:
             parts.append(" ")
         if name in BREAKS:
             finish()
-        if name in _VOID or name in UNSHOWN or name == "p" and not _ATTRIBUTE.search(attributes):
-            continue
-        if closes:
-            names = [x[0] for x in open_elements]
-            if name in names:
-                del open_elements[len(names) - 1 - names[::-1].index(name) :]
-        elif name in BREAKS or "class" in attributes or "id" in attributes:
-            open_elements.append(
-                (name, aside or _is_aside(name, attributes, article), article or name in ("article", "main"))
-            )
         before = aside, article
+        if closes:
+            close(*_ENDS_P) if name == "p" else close((name,))
+        else:
+            for names, limits in _IMPLIED.get(name, ()):
+                close(names, limits)
+            aside, article = open_elements[-1][1:] if open_elements else (False, False)
+            if name not in _VOID and name not in UNSHOWN and (name in BREAKS or "class" in attributes or "id" in attributes):
+                open_elements.append(
+                    (name, aside or _is_aside(name, attributes, article), article or name in ("article", "main"))
+                )
+                opened[name] += 1
         aside, article = open_elements[-1][1:] if open_elements else (False, False)
         if (aside, article) != before and parts:
             now, (aside, article) = (aside, article), before

@@ -24,3 +24,14 @@ def test_article_without_the_rest(spark):
     assert found[1].split("\n") == ["A & B", "First bold text with a link in it. Same block.", "Short.", "café <tag> ends it"]
     assert found[4].split("\n") == [("long sentence of words " * 20).strip(), ("more words " * 20).strip()]
     assert [found[i] for i in (2, 3, 6)] == ["", "", ""]
+
+
+def unmarked(page):
+    return [b.text for b in main_text.blocks(page) if not b.aside]
+
+
+def test_marked_paragraph_ends_where_browsers_end_it():
+    assert unmarked('<article><p>A</p><p class="ad">B</p><p>C</p></article>') == ["A", "C"]
+    assert unmarked('<article><p id="related">B<p>C<p class=share>D<h2>E</h2></article>') == ["C", "E"]
+    assert unmarked('<article><p class="ad">B<button>x</p>y</button>z</p>C</article>') == ["C"]
+    assert unmarked('<ul><li class="ad">B<ul><li>b</ul><li>C</ul><table><tr><td class="ad">B<td>D<tr><td>E</table>') == ["C", "D", "E"]
