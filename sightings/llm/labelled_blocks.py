@@ -44,4 +44,33 @@ PAGES = (
     (
         (2, 1.0, 1, 0, 0), (5, 1.0, 0, 0, 0), (6, 1.0, 0, 0, 0), (7, 1.0, 0, 0, 0), (4, 1.0, 0, 0, 0), (6, 0.0, 1, 0, 0),
     ),
+    # Article with a short title before a linked byline, a heading before a list of links, and a short
+    # last paragraph before the footer's links.
+    (
+        (2, 1.0, 1, 0, 0), (4, 0.0, 0, 1, 1), (2, 1.0, 0, 1, 1), (60, 0.0, 0, 1, 1), (2, 0.0, 0, 1, 1), (3, 1.0, 0, 1, 1),
+        (4, 1.0, 0, 1, 1), (45, 0.0, 0, 1, 1), (5, 0.0, 0, 1, 1), (2, 1.0, 1, 0, 0), (3, 1.0, 1, 0, 0),
+    ),
+    # Menus, share links and boxes of text right after long paragraphs.
+    (
+        (50, 0.0, 0, 1, 1), (3, 1.0, 1, 1, 0), (70, 0.0, 0, 1, 1), (2, 1.0, 1, 1, 0), (4, 1.0, 1, 1, 0), (38, 0.0, 0, 1, 1),
+        (5, 1.0, 1, 0, 0), (1, 1.0, 1, 0, 0), (40, 0.0, 1, 0, 0), (3, 0.0, 1, 0, 0),
+    ),
+    # Long paragraphs with short ones and headings between them; the article's short end is the page's,
+    # or unmarked links follow it.
+    (
+        (110, 0.0, 0, 1, 1), (1, 0.0, 0, 1, 1), (1, 1.0, 0, 1, 1), (130, 0.0, 0, 1, 1), (3, 0.0, 0, 1, 1), (1, 0.0, 0, 1, 1),
+        (95, 0.0, 0, 1, 1), (2, 0.0, 0, 1, 1),
+    ),
+    (
+        (3, 0.0, 0, 1, 1), (100, 0.0, 0, 1, 1), (4, 0.0, 0, 1, 1), (1, 0.0, 0, 1, 1), (2, 1.0, 0, 0, 0), (4, 1.0, 0, 0, 0),
+    ),
+    # The same without marks or an article element.
+    ((3, 1.0, 0, 0, 0), (75, 0.0, 0, 0, 1), (48, 0.0, 0, 0, 1), (2, 1.0, 0, 0, 0), (3, 1.0, 0, 0, 0)),
+    # Headings and short paragraphs without marks, also last before the links; a long line of links.
+    (
+        (35, 1.0, 0, 0, 0), (3, 0.0, 0, 0, 1), (55, 0.0, 0, 0, 1), (2, 0.0, 0, 0, 1), (42, 0.0, 0, 0, 1), (9, 0.0, 0, 0, 1),
+        (12, 0.0, 0, 0, 1), (1, 0.0, 0, 0, 1), (66, 0.0, 0, 0, 1), (8, 0.0, 0, 0, 1), (2, 1.0, 0, 0, 0), (40, 1.0, 0, 0, 0),
+    ),
+    ((2, 1.0, 0, 0, 0), (10, 0.0, 0, 0, 1), (3, 1.0, 0, 0, 0), (30, 1.0, 0, 0, 0)),
+    ((4, 0.0, 0, 0, 1), (6, 0.0, 0, 0, 1), (9, 0.0, 0, 0, 1), (5, 0.0, 0, 0, 1)),
 )

@@ -1,5 +1,7 @@
 """Main text of pages that the test builds."""
 
+import itertools
+
 from pyspark.sql import functions as F
 
 from sightings.llm import main_text
@@ -35,3 +37,20 @@ def test_marked_paragraph_ends_where_browsers_end_it():
     assert unmarked('<article><p id="related">B<p>C<p class=share>D<h2>E</h2></article>') == ["C", "E"]
     assert unmarked('<article><p class="ad">B<button>x</p>y</button>z</p>C</article>') == ["C"]
     assert unmarked('<ul><li class="ad">B<ul><li>b</ul><li>C</ul><table><tr><td class="ad">B<td>D<tr><td>E</table>') == ["C", "D", "E"]
+
+
+def test_marks_outweigh_length_and_neighbours():
+    long = "long sentence of words " * 12
+    page = (
+        f"<article><h1>Short title</h1><p><a href=a>Some One</a></p><p>{long}</p><h2>See also</h2><ul><li><a href=b>That</a></ul>"
+        f"<p>{long}</p><div class=share><a href=c>Share this</a></div><p>{long}</p><p>The end.</p></article>"
+        f"<footer><a href=d>Imprint</a></footer>"
+    )
+    long = long.strip()
+    expected = ["Short title", "Some One", long, "See also", "That", long, long, "The end."]
+    assert main_text.main_text(page).split("\n") == expected
+    neighbours = [(0, 0.0), (2, 0.0), (2, 1.0), (40, 0.0), (150, 0.5)]
+    for own, before, after in itertools.product([(1, 1.0), (4, 0.0), (5, 1.0), (40, 0.0), (150, 0.5)], neighbours, neighbours):
+        for aside, article in ((True, False), (True, True), (False, True)):
+            row = [*own, aside, article, *before, *after]
+            assert main_text.classify(main_text.trained(), row) == (not aside), row
