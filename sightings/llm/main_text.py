@@ -37,13 +37,15 @@ BREAKS = frozenset(
     "td tfoot th thead tr ul".split()
 )
 #: Elements that hold something other than the article.
-ASIDE = frozenset("nav aside footer form menu dialog button fieldset head".split())
-#: Words in a class, id or role that say the same.
+ASIDE = frozenset("nav aside footer menu dialog button fieldset head".split())
+#: Words in a class, id or role that say the same, unless the element wraps the page's text.
 ASIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments contentinfo cookie cookies consent "
     "disqus footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted promotion "
     "related replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: An element with this share of a page's words wraps its text.
+WRAPS = 0.95
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 #: End tags may be left out: per start tag, the elements it ends and those it doesn't look beyond.
@@ -73,28 +75,63 @@ class Block:
 
 
 def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element is aside whatever it holds."""
     if name in ASIDE or name == "header" and not in_article:
         return True
     if not attributes or name in ("html", "body", "main", "article"):
         return False
-    for key, value in _ATTRIBUTE.findall(attributes):
-        key, value = key.lower(), value.lower()
-        if key == "hidden" or key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return True
-        if key in ("class", "id", "role") and not ASIDE_NAMES.isdisjoint(_NAME.findall(value)):
-            return True
-    return False
+    return any(
+        key.lower() == "hidden"
+        or key.lower() == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value.lower())
+        for key, value in _ATTRIBUTE.findall(attributes)
+    )
+
+
+def _is_marked(name: str, attributes: str) -> bool:
+    """Whether an element is a form or has a name that says aside, as wrappers of a whole page may, too."""
+    if name == "form":
+        return True
+    if not attributes or name in ("html", "body", "main", "article"):
+        return False
+    return any(
+        key.lower() in ("class", "id", "role") and not ASIDE_NAMES.isdisjoint(_NAME.findall(value.lower()))
+        for key, value in _ATTRIBUTE.findall(attributes)
+    )
+
+
+def _wrappers(found: list[Block], places: list[tuple[int, int]], outer: list[int], articles: list[int]) -> set[int]:
+    """The marked elements that wrap the page's text: those around its longest article, and those with nearly all words.
+
+    `places` has each block's innermost marked element and article, `outer` the marked element around
+    each marked one, `articles` the one around each article; 0 stands for none.
+    """
+    wrappers, held, lengths = {0}, [0] * len(outer), [0] * len(articles)
+    for block, (mark, article) in zip(found, places):
+        if not block.aside:
+            held[mark] += block.words
+            if article and mark == articles[article]:
+                lengths[article] += block.words
+    mark = articles[lengths.index(max(lengths))]
+    while mark:
+        wrappers.add(mark)
+        mark = outer[mark]
+    for mark in range(len(outer) - 1, 0, -1):
+        held[outer[mark]] += held[mark]
+    return wrappers | {mark for mark, words in enumerate(held) if words and words >= WRAPS * held[0]}
 
 
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with white space as single spaces; empty ones are left out."""
     found: list[Block] = []
-    #: Open elements that matter: (name, whether it is aside, whether it is in an article).
-    open_elements: list[tuple[str, bool, bool]] = []
+    #: Open elements that matter: (name, whether it is aside, innermost marked element, innermost article).
+    open_elements: list[tuple[str, bool, int, int]] = []
     opened: Counter[str] = Counter()
     parts: list[str] = []
     links: list[str] = []
-    aside = article = in_link = False
+    places: list[tuple[int, int]] = []
+    outer, articles = [0], [0]
+    nowhere = aside, mark, article = False, 0, 0
+    in_link = False
     unshown, at = "", 0
 
     def finish() -> None:
@@ -102,7 +139,8 @@ def blocks(page: str) -> list[Block]:
         if text:
             words = text.count(" ") + 1
             linked = len(html.unescape(" ".join(links)).split())
-            found.append(Block(text, words, min(1.0, linked / words), aside, article))
+            found.append(Block(text, words, min(1.0, linked / words), aside, article > 0))
+            places.append((mark, article))
         parts.clear()
         links.clear()
 
@@ -140,26 +178,34 @@ def blocks(page: str) -> list[Block]:
             parts.append(" ")
         if name in BREAKS:
             finish()
-        before = aside, article
+        before = aside, mark, article
         if closes:
             close(*_ENDS_P) if name == "p" else close((name,))
         else:
             for names, limits in _IMPLIED.get(name, ()):
                 close(names, limits)
-            aside, article = open_elements[-1][1:] if open_elements else (False, False)
             if name not in _VOID and name not in UNSHOWN and (name in BREAKS or "class" in attributes or "id" in attributes):
-                open_elements.append(
-                    (name, aside or _is_aside(name, attributes, article), article or name in ("article", "main"))
-                )
+                aside, mark, article = open_elements[-1][1:] if open_elements else nowhere
+                aside = aside or _is_aside(name, attributes, article > 0)
+                if _is_marked(name, attributes):
+                    outer.append(mark)
+                    mark = len(outer) - 1
+                if name in ("article", "main"):
+                    articles.append(mark)
+                    article = len(articles) - 1
+                open_elements.append((name, aside, mark, article))
                 opened[name] += 1
-        aside, article = open_elements[-1][1:] if open_elements else (False, False)
-        if (aside, article) != before and parts:
-            now, (aside, article) = (aside, article), before
+        now = open_elements[-1][1:] if open_elements else nowhere
+        if now != before and parts:
+            aside, mark, article = before
             finish()
-            aside, article = now
+        aside, mark, article = now
     if not unshown:
         parts.append(page[at:])
     finish()
+    wrappers = _wrappers(found, places, outer, articles)
+    for block, (mark, _) in zip(found, places):
+        block.aside = block.aside or mark not in wrappers
     return found
 
 

@@ -54,3 +54,22 @@ def test_marks_outweigh_length_and_neighbours():
         for aside, article in ((True, False), (True, True), (False, True)):
             row = [*own, aside, article, *before, *after]
             assert main_text.classify(main_text.trained(), row) == (not aside), row
+
+
+def test_wrappers_of_the_whole_text_are_not_aside():
+    comments = '<div id="comments"><article class="comment"><p>I agree.</p></article></div>'
+    article = f"<article><h1>A</h1><p>{'word ' * 30}</p><form><label>Mail</label></form></article>"
+    expected = ["A", ("word " * 30).strip()]
+    for begin, end in (
+        ('<form id="aspnetForm">', "</form>"),
+        ('<div class="content has-sidebar">', "</div>"),
+        ('<main><div class="content has-sidebar">', "</div></main>"),
+        ('<form><div class="with-nav">', "</div></form>"),
+        ("", ""),
+    ):
+        for inside in (f"{article}{comments}", article.replace("article", "main")):
+            page = f'<body><p>Skip</p>{begin}<nav>Menu</nav>{inside}<div class="sidebar">Other</div>{end}{comments}</body>'
+            assert [x for x in unmarked(page) if x != "Skip"] == expected, page
+    plain = f"<form><nav>Menu</nav><div class='has-sidebar'><h1>A</h1><p>{'word ' * 30}</p></div><div class=share>Share</div></form>"
+    assert unmarked(plain) == expected
+    assert unmarked(f"<aside>{article}</aside>") == []
