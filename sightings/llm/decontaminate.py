@@ -1,6 +1,7 @@
 """Benchmark passages inside documents.
 
-Every stretch of a document as long as some benchmark item is a window. Its word shingles give a
+Every stretch of a document as long as some benchmark item is a window; a document shorter than an
+item is itself the one window for it. Its word shingles give a
 SimHash, and an index over blocks of bits finds all items of that length within the radius: if
 two fingerprints differ in at most `radius` bits, some block differs in at most radius / blocks.
 What the index finds is verified by the weighted similarity of the shingles themselves.
@@ -122,8 +123,10 @@ class Benchmark:
                 ids[other] = -1 - other  # words outside the benchmark, each different from all
                 keys = gram_keys(ids, k)
                 for length, items, index in self.lengths:
-                    if min(SHINGLE_WORDS, length) == k and len(words) >= length:
-                        self._search(keys, hits, length - k + 1, items, index, length, best)
+                    # A document with too few shingles can't be similar enough.
+                    if min(SHINGLE_WORDS, length) == k and len(keys) / (length - k + 1) >= self.similarity:
+                        window = min(length, len(words))
+                        self._search(keys, hits, window - k + 1, items, index, window, best)
         return [
             {"item_id": item, "similarity": s, "first_word": at, "last_word": at + length - 1}
             for item, (s, at, length) in sorted(best.items())

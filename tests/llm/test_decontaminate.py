@@ -40,6 +40,16 @@ def test_finds_exact_and_near_copies_and_nothing_else(spark):
     assert decontaminate.contaminated(documents, benchmark.limit(0)).count() == 0
 
 
+def test_shortened_item_that_stands_alone():
+    words = ITEMS[3][1].split()
+    benchmark = decontaminate.Benchmark(tuple(ITEMS))
+    (found,) = benchmark.passages(" ".join(words[:-5]))
+    assert (found["item_id"], found["first_word"], found["last_word"]) == (3, 0, len(words) - 6)
+    assert found["similarity"] == (len(words) - 9) / (len(words) - 4)
+    assert benchmark.passages(" ".join(words[: len(words) * 3 // 4])) == []
+    assert benchmark.passages(" ".join(ITEMS[5][1].split()[:2])) == []
+
+
 def test_index_finds_every_print_within_the_radius():
     values = np.random.default_rng(2).integers(0, 2**63, 400).astype(np.uint64)
     near = values[:50] ^ np.uint64(0b10110101 << 20)
