@@ -29,12 +29,18 @@ CLASSES = (
     (r"^(?:[0-9a-z]+|[0-9A-Z]+)$", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", 3.6),
     (r"", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/_-", 3.8),
 )
+#: Words written together, each in lower case, capitalised or in capitals; My and In have a vowel.
+_WORDS = r"(?:[A-Z]?[a-z]{2,}+|[A-Z][aeiouy]|[AEIOU][a-z]|[A-Z]{2,}+)++"
+#: A part of a name or path: words or a letter, then a number; a time; or the like of 10px and i18n.
+_PART = (
+    rf"(?![^/_-]{{16}})(?:(?:[A-Za-z]?|{_WORDS})[0-9]{{0,8}}|[0-9]{{8}}T[0-9]{{6}}Z?|[0-9]{{1,4}}[a-z]{{1,2}}|[a-z][0-9]{{1,2}}[a-z])"
+)
 #: Random-looking strings that are no secrets: placeholders, identifiers, names and paths.
 ALLOWED = (
-    r"(?i)example|sample|dummy|placeholder|changeme|your[_-]|xxxx|012345|123456|abcdef"
-    r"|^[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$"
-    r"|^[a-z]+[0-9]{1,8}$"
-    r"|^(?:[a-z0-9.]{0,15}[/_-])+[a-z0-9.]{0,15}$"
+    r"(?i:example|sample|dummy|placeholder|changeme|your[_-]|xxxx|012345|123456|abcdef)"
+    r"|^(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12})$"
+    rf"|^{_WORDS}[0-9]{{1,8}}$"
+    rf"|^(?:{_PART}[/_-])++{_PART}$"
 )
 
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
