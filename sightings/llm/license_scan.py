@@ -75,14 +75,28 @@ class LicenseIndex:
         self.numbers: dict[bytes, int] = {}
         self.words: list[list[int]] = []
         self.index: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for t, (_, _, text) in enumerate(templates):
-            ids = [self.numbers.setdefault(w, len(self.numbers) + 1) for w in fold(text.encode()).split()]
+        self.required: list[list[str]] = []
+        for t, (_, _, text, phrases) in enumerate(templates):
+            ids = self._ids(text)
             self.words.append(ids)
+            self.required.append([self._joined(self._ids(phrase)) for phrase in phrases])
             keys = gram_keys(np.array(ids), GRAM_WORDS)
             for at in winnow(keys):
                 self.index[int(keys[at])].append((t, at))
         self.known = KeySet(np.array(list(self.index), np.uint64))
 
+    def _ids(self, text: str) -> list[int]:
+        return [self.numbers.setdefault(w, len(self.numbers) + 1) for w in fold(text.encode()).split()]
+
+    @staticmethod
+    def _joined(ids: list[int]) -> str:
+        return f" {' '.join(map(str, ids))} "
+
+    def _has_required(self, t: int, words: list[int]) -> bool:
+        """Whether a match has all phrases that tell its template from similar licenses."""
+        text = self._joined(words)
+        return all(phrase in text for phrase in self.required[t])
+
     def licenses(self, raw: bytes | None) -> list[dict]:
         """All licenses in a text, by position; of overlapping ones, the longest match."""
         folded = fold(raw or b"")
@@ -100,7 +114,7 @@ class LicenseIndex:
                     continue
                 tried.add((t, at - begin))
                 matched, first, last = align(self.words[t], left[t], at - begin)
-                if matched >= self.coverage * len(self.words[t]):
+                if matched >= self.coverage * len(self.words[t]) and self._has_required(t, left[t][first : last + 1]):
                     found.append((matched, matched / len(self.words[t]), first, last, t))
                     left[t][first : last + 1] = [0] * (last + 1 - first)
         spans = [m.span() for m in re.finditer(rb"\S+", folded)] if found else []
@@ -113,7 +127,7 @@ class LicenseIndex:
     def _row(self, match: tuple, spans: list[tuple[int, int]], raw: bytes) -> dict:
         _, coverage, first, last, t = match
         points = lambda end: len(raw[:end].decode("utf-8", "replace"))
-        name, form, _ = self.templates[t]
+        name, form, *_ = self.templates[t]
         return {
             "license": name,
             "form": form,

@@ -32,3 +32,16 @@ def test_finds_texts_and_notices(spark):
 def test_alignment_skips_changed_words():
     assert license_scan.align([1, 2, 3, 4, 5], [9, 1, 2, 8, 4, 5, 9], 1) == (4, 1, 5)
     assert license_scan.align([1, 2, 3], [7, 8], 0) == (0, -1, -1)
+
+
+def test_versions_and_variants_are_told_apart():
+    index = license_scan.LicenseIndex()
+    for license, form, text, _ in TEMPLATES:
+        found = index.licenses(f"Some file. {text} And code.".encode())
+        assert [(x["license"], x["form"], x["coverage"]) for x in found] == [(license, form, 1.0)], text
+    for text in (
+        "This work is licensed under the GNU General Public License, version 1.",
+        "Released under the BSD License.",
+        "Licensed under CC BY-NC-XY 4.0.",
+    ):
+        assert index.licenses(text.encode()) == []
