@@ -15,10 +15,12 @@ from sightings.llm import (
     main_text,
     quality,
     secret_scan,
+    sharding,
     simhash,
     token_counts,
     topk_search,
 )
+from sightings.session import new_output_dir
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -92,3 +94,18 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that occur in documents, which would spoil an evaluation."""
     return decontaminate.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty shards of documents with nearly equal bytes, and each document's place in its shard."""
+    placed = sharding.shard_documents(_table(spark, folder, "documents"), 40, new_output_dir(spark, "slot-map"))
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        F.col("slot").alias("virtual_slot"),
+    )
