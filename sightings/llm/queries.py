@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from sightings.llm import (
     bpe,
     decontaminate,
+    lexical_search,
     license_scan,
     main_text,
     quality,
@@ -109,3 +110,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         F.col("slot").alias("virtual_slot"),
     )
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that share most rare words with each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
