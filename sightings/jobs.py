@@ -129,8 +129,8 @@ def localize_utc(spark: SparkSession, root: str, out_dir: str | None = None) ->
     t = _t(spark, root)
     log = RunLog(spark, out_dir or new_output_dir(spark, "localize_utc"))
     if 1 not in log.completed():
-        write_table(pages.localize_utc(t.subdivisions_stored()), log.table_path(1, "subdivisions"), replace=True)
-        write_table(pages.localize_utc(t.addresses_stored()), log.table_path(1, "addresses"), replace=True)
+        write_table(pages.localize_utc(t.subdivisions_stored()), log.table_path(1, "subdivisions"))
+        write_table(pages.localize_utc(t.addresses_stored()), log.table_path(1, "addresses"))
         log.commit(1, ["subdivisions", "addresses"])
     return log.read(1, "addresses", schemas.ADDRESSES)
 
@@ -186,7 +186,7 @@ def lookup_accounts_merge(spark: SparkSession, root: str, out_dir: str | None =
 def typed_table_io(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     log = RunLog(spark, out_dir or new_output_dir(spark, "typed_table_io"))
     if 1 not in log.completed():
-        write_table(_t(spark, root).subdivision(), log.table_path(1, "subdivision"), replace=True)
+        write_table(_t(spark, root).subdivision(), log.table_path(1, "subdivision"))
         log.commit(1, ["subdivision"])
     return log.read(1, "subdivision", schemas.SUBDIVISION)
 

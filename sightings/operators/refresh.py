@@ -52,14 +52,13 @@ def atomic_group_filter(parsed: DataFrame, known_ids: DataFrame) -> DataFrame:
     """Parsed schedule responses that pass as a whole (see `parse_schedules`).
 
     A response is rejected when any of its members has a NULL id or address or when the group its
-    document names is not a known group. This is decided before any member row is made.
+    document names is not a known group. This is decided before any member row is made. `known_ids` holds
+    each id once.
     """
     whole = parsed.where(~F.col("doc_has_null") & F.col("details").isNotNull())
     ids = known_ids.select(F.col("id").alias("_known"))
-    named = whole.where(F.col("subdivision_id").isNotNull()).join(
-        ids, F.col("subdivision_id") == F.col("_known"), "left_semi"
-    )
-    return named.unionByName(whole.where(F.col("subdivision_id").isNull()))
+    named = whole.join(ids, F.col("subdivision_id") == F.col("_known"), "left")
+    return named.where(F.col("subdivision_id").isNull() | F.col("_known").isNotNull()).drop("_known")
 
 
 def response_outcomes(parsed: DataFrame, known_ids: DataFrame) -> DataFrame:

@@ -90,7 +90,7 @@ def run_page_refresh(
         tables, persisted = page_refresh_plan(run_captures, groups, members)
         try:
             for name, df in tables.as_dict().items():
-                write_table(_conform(df, _SCHEMAS[name]), log.table_path(run_id, name), replace=True)
+                write_table(_conform(df, _SCHEMAS[name]), log.table_path(run_id, name))
         finally:
             for rows in persisted:
                 rows.unpersist()

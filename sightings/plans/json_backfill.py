@@ -202,9 +202,7 @@ def backfill_json_refresh(
         for name, df in (("outcomes", outcomes), ("groups", group_tables), ("members", member_tables)):
             schema = _SCHEMAS[name]
             typed = df.select("run_id", *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-            typed.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("run_id").parquet(
-                f"{log.out_dir}/{name}"
-            )
+            typed.write.partitionBy("run_id").parquet(log.attempt_path(name))
     finally:
         for df in (lfold, known, decided, marks):
             df.unpersist()

@@ -8,7 +8,7 @@ The per-request loop of a fetcher becomes one plan per run over the landed respo
     rows of 'ok' responses -> upsert_members;  'ok' and 'empty' responses -> mark_refreshed
 
 Each run writes `groups`, `members` and `outcomes` into its own folder and is then appended to
-the run log; a run missing from the log is incomplete and is rewritten, never read. Re-running
+the run log; a run missing from the log is incomplete and is written anew, never read. Re-running
 a completed run reads its tables back and changes nothing.
 """
 
@@ -34,7 +34,7 @@ from sightings.sources.payloads import (
     parse_schedules,
     response_triage,
 )
-from sightings.sources.tables import LISTING_FAILED, RunLog, table_exists, write_table
+from sightings.sources.tables import LISTING_FAILED, RunLog, read_table, table_exists, write_table
 
 TABLES = ("groups", "members", "outcomes")
 _SCHEMAS = {"groups": schemas.SUBDIVISION, "members": schemas.ADDRESS, "outcomes": schemas.OUTCOMES}
@@ -77,8 +77,8 @@ class RunPlan:
             StorageLevel.MEMORY_AND_DISK
         )
         due = stale_groups(self.groups, utc(now)).select(F.col("id").alias("request_key"))
-        schedules = run_responses.where(F.col("kind") == "schedule").join(due, "request_key", "left_semi")
-        self.parsed = parse_schedules(schedules).persist(StorageLevel.MEMORY_AND_DISK)
+        schedules = parse_schedules(run_responses).join(due, "request_key", "left_semi")
+        self.parsed = schedules.persist(StorageLevel.MEMORY_AND_DISK)
         self.considered = self.parsed.select("seq", "request_key", "observed_at", "outcome").dropDuplicates(["seq"])
         judged = self.parsed.withColumn("n_members", F.size("details")).drop("details").dropDuplicates(["seq"])
         self.rows = explode_members(self.parsed.where(F.col("outcome") == OK), distinct=True)
@@ -114,12 +114,11 @@ def run_json_refresh(
     now: dt.datetime,
     out_dir: str,
     after_write: Callable[[str], None] | None = None,
-    known_incomplete: bool = False,
 ) -> RunTables:
     """Apply one run and persist its tables under `out_dir`, resuming an interrupted attempt.
 
     A completed run is read back unchanged. An incomplete one (tables written but no log row)
-    is recomputed from the same inputs and its folders are replaced. `after_write` is called
+    is computed again from the same inputs. `after_write` is called
     with each table name once that table is written. A run without a successful listing raises
     ListingFailed and changes nothing; it can be applied once a good listing has landed.
     """
@@ -127,12 +126,12 @@ def run_json_refresh(
 
     def write(name: str, df: DataFrame) -> DataFrame:
         path = log.table_path(run_id, name)
-        write_table(_conform(df, _SCHEMAS[name]), path, replace=True)
+        write_table(_conform(df, _SCHEMAS[name]), path)
         if after_write is not None:
             after_write(name)
-        return log.read(run_id, name, _SCHEMAS[name])
+        return read_table(spark, path, _SCHEMAS[name])
 
-    if known_incomplete or run_id not in log.completed():
+    if run_id not in log.completed():
         plan = refresh_plan(run_responses, groups, members, now)
         try:
             outcomes = write("outcomes", plan.outcomes)
@@ -177,7 +176,6 @@ def replay_json_refresh(
                 run_id=run_id,
                 now=now_of(run_id),
                 out_dir=out_dir,
-                known_incomplete=True,
             )
         except ListingFailed:
             current = RunTables(current.groups, current.members, none)

@@ -2,7 +2,8 @@
 
 Rendered text is an element's descendant text with entities decoded (&nbsp; is U+00A0),
 runs of ASCII whitespace collapsed to one space, <br> as a newline, and script and style
-content skipped. Rows placed directly in a table count as body rows, as in a browser.
+content skipped. Rows placed directly in a table count as body rows, as in a browser, and so do
+the rows of tables nested in the body.
 """
 
 from __future__ import annotations
@@ -44,11 +45,10 @@ class _Text:
 
 
 class _Row:
-    __slots__ = ("first", "has_td")
+    __slots__ = ("first",)
 
     def __init__(self) -> None:
         self.first: _Text | None = None
-        self.has_td = False
 
 
 class _Table:
@@ -107,6 +107,27 @@ class PageParser(HTMLParser):
         self.active.append(t)
         return t
 
+    def _tables_with_body_here(self) -> list[_Table]:
+        """The open tables that have the current place in their body, a nested table's rows included.
+        What stands in a table's head, foot or caption is not in its body, at any depth."""
+        found: list[_Table] = []
+        in_body = False
+        for e in self.stack:
+            if e.tag == "table":
+                in_body = e.table is not None
+                if in_body:
+                    found.append(e.table)
+            elif in_body and e.tag in ("thead", "tfoot", "caption"):
+                found.pop()
+                in_body = False
+        return found
+
+    def _first_cell(self, text: _Text) -> None:
+        """Give `text` to every open row that has no cell yet."""
+        for e in self.stack:
+            if e.row is not None and e.row.first is None:
+                e.row.first = text
+
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             if not self.skip:
@@ -136,10 +157,8 @@ class PageParser(HTMLParser):
         if self.browser and ("hidden" in a or _HIDDEN_STYLE.search(a.get("style") or "")):
             e.hidden = True
             self.skip += 1
-            row_at = self._nearest("tr")
-            row = self.stack[row_at].row if tag == "td" and row_at > self._nearest("table") else None
-            if row is not None and row.first is None:
-                row.has_td, row.first = True, _Text()  # it stays the first cell, with no text
+            if tag == "td":
+                self._first_cell(_Text())  # it stays the first cell, with no text
             return
         if tag == "mat-option":
             value = a["value"] if "value" in a else None
@@ -149,18 +168,11 @@ class PageParser(HTMLParser):
             self.tables.append(e.table)
             e.table.text = self._open_text(e)
         elif tag == "tr":
-            table_at = self._nearest("table")
-            if table_at >= 0 and self._nearest("thead") <= table_at:
-                e.row = _Row()
-                self.stack[table_at].table.rows.append(e.row)
+            e.row = _Row()
+            for table in self._tables_with_body_here():
+                table.rows.append(e.row)
         elif tag == "td":
-            row_at = self._nearest("tr")
-            if row_at >= 0 and row_at > self._nearest("table"):
-                row = self.stack[row_at].row
-                if row is not None:
-                    row.has_td = True
-                    if row.first is None:
-                        row.first = self._open_text(e)
+            self._first_cell(self._open_text(e))
 
     def handle_endtag(self, tag):
         if tag in _VOID:
@@ -206,5 +218,5 @@ def address_cells(html: str, *, marker: str = "address", browser: bool = False)
     p = _parse(html, browser=browser)
     for table in p.tables:
         if marker in table.text.render().lower():
-            return [r.first.render(trim_lines=browser) for r in table.rows if r.has_td and r.first is not None]
+            return [r.first.render(trim_lines=browser) for r in table.rows if r.first is not None]
     return []

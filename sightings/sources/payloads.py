@@ -29,22 +29,30 @@ def _first_char(body: Column) -> Column:
     return F.regexp_extract(body, r"^[ \t\n\r]*(.)", 1)
 
 
+def evaluated_once(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, with `columns` fixed before anything reads them.
+
+    Spark moves a filter on a computed column below the computation by copying that into the filter, so
+    each filter on a parsed body would parse it again. It moves none below a generator.
+    """
+    rest = [c for c in df.columns if c not in columns]
+    return df.select(*rest, F.inline(F.array(F.struct(*columns))))
+
+
 def with_doc(df: DataFrame) -> DataFrame:
     """Add `doc` (the parsed body, NULL when not JSON) and `shape` ('[' array, '{' object).
 
-    The parser stops after the first value, so text behind it would go unnoticed. A body is
-    one whole document only if it also parses as the one element of an array and as the value
-    of an object. The parse sits in its own projection, so later expressions read the column
-    instead of parsing the body again.
+    The parser stops after the first value, so text behind it would go unnoticed. The body is therefore
+    parsed as the first of two elements, and counts only if the second follows it. That one is the body's
+    own hash, which no body contains.
     """
     body = F.col("body")
-    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"d":'), body, F.lit("}")))
-    single = F.try_variant_get("_array", "$[1]", "variant").isNull() & F.col("_object").isNotNull()
-    parsed = df.withColumns({"_array": in_array, "_object": in_object})
-    return parsed.withColumns(
-        {"doc": F.when(single, F.try_variant_get("_array", "$[0]", "variant")), "shape": _first_char(body)}
-    ).drop("_array", "_object").withColumn("shape", F.when(F.col("doc").isNotNull(), F.col("shape")).otherwise(F.lit("")))
+    mark = F.xxhash64(body)
+    pair = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.try_variant_get("_pair", "$[1]", "long") == mark
+    doc = df.withColumn("_pair", pair).withColumn("doc", F.when(whole, F.try_variant_get("_pair", "$[0]", "variant")))
+    shape = F.when(F.col("doc").isNotNull(), _first_char(body)).otherwise(F.lit(""))
+    return evaluated_once(doc.drop("_pair"), ["doc"]).withColumn("shape", shape)
 
 
 def _is_array() -> Column:
@@ -106,18 +114,22 @@ def parse_schedules(responses: DataFrame) -> DataFrame:
     src = responses.where(F.col("kind") == SCHEDULE).select(
         "seq", "run_id", "kind", "request_key", "status", "body", "observed_at"
     )
-    doc = F.col("doc")
-    parsed = with_doc(src).select(
+    doc = F.when(_is_object() & (F.col("status") == 200), F.col("doc"))
+    read = with_doc(src).select(
         "seq",
         "run_id",
         "request_key",
         "status",
         "observed_at",
-        outcome_expr().alias("outcome"),
-        F.when(_is_object() & (F.col("status") == 200), F.try_variant_get(doc, "$.subdivisionId", "string")).alias(
-            "subdivision_id"
-        ),
-        F.when(_is_object() & (F.col("status") == 200), _details(doc)).alias("details"),
+        _is_object().alias("is_object"),
+        F.try_variant_get(doc, "$.subdivisionId", "string").alias("subdivision_id"),
+        F.coalesce(_details_given(doc), F.lit(False)).alias("given"),
+        _details(doc).alias("details"),
+    )
+    read = evaluated_once(read, ["is_object", "subdivision_id", "given", "details"])
+    outcome = schedule_outcome(F.col("is_object"), F.col("given"), F.col("details"))
+    parsed = read.select(
+        "seq", "run_id", "request_key", "status", "observed_at", outcome.alias("outcome"), "subdivision_id", "details"
     )
     has_null = F.exists("details", lambda m: m.isNull() | m["memberId"].isNull() | m["address"].isNull())
     return parsed.withColumn("doc_has_null", F.coalesce(has_null, F.lit(False)))
@@ -181,24 +193,29 @@ def json_lookup_rows(responses: DataFrame, *, distinct: bool = True) -> DataFram
     return _distinct(rows, ["seq"], distinct)
 
 
-def outcome_expr() -> Column:
-    """Outcome of a landed response from kind, status and the `doc`/`shape` of `with_doc`.
-
-    Schedule: 404 is an empty schedule; another non-200 status, a body that is not a JSON
-    object, or a non-array member list is an error; a missing, null or empty list is empty.
-    Listing: a JSON array is ok (empty if it has no elements). Lookup: a JSON object is ok.
-    """
-    kind, status, doc = F.col("kind"), F.col("status"), F.col("doc")
-    details = _details(doc)
-    schedule = (
+def schedule_outcome(is_object: Column, given: Column, details: Column) -> Column:
+    """Outcome of a schedule response: 404 is an empty schedule; another non-200 status, a body that is not a
+    JSON object, or a non-array member list is an error; a missing, null or empty list is empty."""
+    status = F.col("status")
+    return (
         F.when(status == 404, F.lit(EMPTY))
         .when(status != 200, F.lit(ERROR))
-        .when(~_is_object(), F.lit(ERROR))
-        .when(~_details_given(doc), F.lit(EMPTY))
+        .when(~is_object, F.lit(ERROR))
+        .when(~given, F.lit(EMPTY))
         .when(details.isNull(), F.lit(ERROR))
         .when(F.size(details) == 0, F.lit(EMPTY))
         .otherwise(F.lit(OK))
     )
+
+
+def outcome_expr() -> Column:
+    """Outcome of a landed response from kind, status and the `doc`/`shape` of `with_doc`.
+
+    Schedule: see `schedule_outcome`. Listing: a JSON array is ok (empty if it has no elements).
+    Lookup: a JSON object is ok.
+    """
+    kind, status, doc = F.col("kind"), F.col("status"), F.col("doc")
+    schedule = schedule_outcome(_is_object(), _details_given(doc), _details(doc))
     listing = (
         F.when((status != 200) | ~_is_array(), F.lit(ERROR))
         .when(F.size(F.try_variant_get(doc, "$", "array<variant>")) == 0, F.lit(EMPTY))

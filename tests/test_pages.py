@@ -65,3 +65,21 @@ def test_browser_breaks_lines_at_blocks_and_keeps_hidden_first_cells():
         "<tr><td hidden>3 C St</td><td>07:00</td></tr></table>"
     )
     assert html_text.address_cells(page, browser=True) == ["2 B St\nGate 3", ""]
+
+
+def test_rows_of_tables_nested_in_the_body_count():
+    head = "<table><thead><tr><td>Address</td></tr></thead><tbody>"
+    in_cell = "<tr><td>1 A St<table><tr><td>2 B St</td></tr></table></td></tr>"
+    assert html_text.address_cells(f"{head}{in_cell}</tbody></table>") == ["1 A St2 B St", "2 B St"]
+    in_header_cell = "<tr><th>x<table><tr><td>3 C St</td><td>y</td></tr></table></th><td>z</td></tr>"
+    assert html_text.address_cells(f"{head}{in_header_cell}</tbody></table>") == ["3 C St", "3 C St"]
+    own_head = "<tr><td>4 D St<table><thead><tr><td>5 E St</td></tr></thead></table></td></tr>"
+    assert html_text.address_cells(f"{head}{own_head}</tbody></table>") == ["4 D St5 E St", "5 E St"]
+
+
+def test_rows_outside_the_body_do_not_count():
+    page = (
+        "<table><thead><tr><td>Address<table><tr><td>a</td></tr></table></td></tr></thead>"
+        "<tr><td>1 A St</td></tr><tfoot><tr><td>Total</td></tr></tfoot></table><table><tr><td>2 B St</td></tr></table>"
+    )
+    assert html_text.address_cells(page) == ["1 A St"]

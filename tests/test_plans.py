@@ -44,3 +44,19 @@ def test_plan_shape(spark, name):
         assert op not in plan, (name, op)
     if ARROW_PYTHON in plan:
         assert name in PARSES_PAGES_OR_ORDERS, name
+
+
+READS_BODIES = [
+    "json_listing_rows", "json_nested_rows", "json_lookup_rows", "response_triage", "upsert_members", "mark_refreshed",
+    "members_as_of", "vanished_members", "atomic_group_filter", "failing_groups", "parcel_member_match",
+]
+
+
+@pytest.mark.parametrize("name", READS_BODIES)
+def test_bodies_are_parsed_once_per_scan(spark, name):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        getattr(jobs, name)(spark, data_dir("sf0.001")).explain(True)
+    optimized = out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    scans = sum("Relation" in line and "body" in line for line in optimized.splitlines())
+    assert 0 < optimized.count("parseJson") <= scans

@@ -132,3 +132,61 @@ def test_page_backfill_equals_run_by_run_replay(spark):
         for name in html_refresh.TABLES:
             schema = html_refresh._SCHEMAS[name]
             assert _same(a.read(run, name, schema), b.read(run, name, schema)), (run, name)
+
+
+def _late_listing(spark):
+    """Made-up runs 1 to 3 of one group, and the listing of run 2 that lands only later.
+
+    Run 1 lists the group but can't fetch it. With the late listing, run 2 fetches it, so that it isn't due in run 3.
+    """
+    at = lambda run: jobs.json_run_time(run)
+    listing = '[{"id": 7, "name": "G"}]'
+    schedule = '{"subdivisionId": 7, "scheduleDetails": [{"memberId": %d, "address": "%d A St"}]}'
+    rows = [
+        (1, 1, "listing", "false", 200, listing, at(1)), (2, 1, "schedule", "7", 500, "", at(1)),
+        (3, 2, "listing", "false", 500, "", at(2)), (4, 2, "schedule", "7", 200, schedule % (1, 1), at(2)),
+        (5, 3, "listing", "false", 200, listing, at(3)), (6, 3, "schedule", "7", 200, schedule % (2, 2), at(2)),
+    ]
+    before = spark.createDataFrame(rows, schemas.RESPONSES)
+    return before, before.union(spark.createDataFrame([(9, 2, "listing", "false", 200, listing, at(3))], schemas.RESPONSES))
+
+
+@pytest.mark.parametrize("replay", [json_refresh.replay_json_refresh, json_backfill.backfill_json_refresh])
+def test_a_late_listing_leaves_nothing_of_the_first_attempt(spark, replay):
+    before, after = _late_listing(spark)
+    groups, members = spark.createDataFrame([], schemas.SUBDIVISION), spark.createDataFrame([], schemas.ADDRESS)
+    out, fresh = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="fresh-")
+    run = lambda responses, folder: replay(
+        spark, responses, groups, members, runs=[1, 2, 3], now_of=jobs.json_run_time, out_dir=folder
+    )
+    run(before, out)
+    assert 2 not in RunLog(spark, out).completed()
+    run(after, out)
+    run(after, fresh)
+    a, b = RunLog(spark, out), RunLog(spark, fresh)
+    assert a.completed() == b.completed() == [1, 2, 3]
+    for n in [1, 2, 3]:
+        for name, schema in json_refresh._SCHEMAS.items():
+            assert _same(a.read(n, name, schema), b.read(n, name, schema)), (n, name)
+
+
+def test_a_repair_that_stops_leaves_later_runs_open(spark, monkeypatch):
+    before, after = _late_listing(spark)
+    groups, members = spark.createDataFrame([], schemas.SUBDIVISION), spark.createDataFrame([], schemas.ADDRESS)
+    out, fresh = tempfile.mkdtemp(prefix="stop-"), tempfile.mkdtemp(prefix="fresh-")
+    run = lambda responses, folder: json_refresh.replay_json_refresh(
+        spark, responses, groups, members, runs=[1, 2, 3], now_of=jobs.json_run_time, out_dir=folder
+    )
+    run(before, out)
+    whole = json_refresh.run_json_refresh
+
+    def stops_after_run_two(*args, run_id, **rest):
+        if run_id == 3:
+            raise _Stop()
+        return whole(*args, run_id=run_id, **rest)
+
+    monkeypatch.setattr(json_refresh, "run_json_refresh", stops_after_run_two)
+    with pytest.raises(_Stop):
+        run(after, out)
+    monkeypatch.undo()
+    assert _same(run(after, out).members, run(after, fresh).members)
