@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightings import schemas
-from sightings.operators import history, lookups, monitoring, pages, parcels, quality, refresh
+from sightings.operators import deliveries, history, lookups, migration, monitoring, pages, parcels, quality, refresh, timetable
 from sightings.operators.merge import accepted_member_rows, mark_refreshed as _mark, upsert_groups as _upsert_groups
 from sightings.operators.merge import touch_members as _touch, upsert_members as _upsert_members
 from sightings.operators.merge import upsert_page_groups as _upsert_page_groups
-from sightings.plans import html_refresh, json_backfill, json_refresh, page_backfill
+from sightings.plans import html_refresh, json_backfill, json_refresh, member_log, page_backfill
 from sightings.session import new_output_dir
 from sightings.sources import pages as page_src
 from sightings.sources import payloads
@@ -135,6 +135,16 @@ def localize_utc(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return log.read(1, "addresses", schemas.ADDRESSES)
 
 
+def page_history_migration(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the migrated member table, and the page addresses that match no member beside it."""
+    t = _t(spark, root)
+    out = out_dir or new_output_dir(spark, "migration")
+    sources = (t.address(), pages.localize_utc(t.addresses_stored()), t.subdivision())
+    write_table(migration.memberless_addresses(*sources), f"{out}/memberless")
+    write_table(migration.migrated_members(*sources), f"{out}/members")
+    return read_table(spark, f"{out}/members", schemas.ADDRESS)
+
+
 # Merges.
 
 
@@ -242,6 +252,11 @@ def json_refresh_replay(spark: SparkSession, root: str, out_dir: str | None = No
     return tables.members
 
 
+def member_merge_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t = _t(spark, root)
+    return member_log.log_member_merges(spark, t.responses(), t.address(), out_dir or new_output_dir(spark, "member_log"))
+
+
 def refresh_restart(spark: SparkSession, root: str, out_dir: str | None = None, run_id: int = 1) -> DataFrame:
     """Run (or resume) one JSON refresh in `out_dir`; an interrupted attempt left there is
     detected by its missing log row and completed from the same inputs."""
@@ -283,6 +298,24 @@ def failing_groups(spark: SparkSession, root: str) -> DataFrame:
     return refresh.failing_groups(payloads.response_triage(responses, carry=["run_id", "status"]))
 
 
+def group_refresh_latency(spark: SparkSession, root: str) -> DataFrame:
+    responses = _t(spark, root).responses()
+    schedules = responses.where(F.col("kind") == payloads.SCHEDULE)
+    return refresh.group_refresh_latency(responses, payloads.response_triage(schedules, distinct=False, carry=["run_id"]))
+
+
+def current_timetable(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    responses = t.responses()
+    parsed = payloads.parse_schedules(responses, schemas.TIMED_MEMBER)
+    return timetable.current_timetable(parsed, t.subdivision(), payloads.json_listing_rows(responses, distinct=False))
+
+
+def delivery_lateness(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return deliveries.delivery_lateness(t.deliveries(), t.responses())
+
+
 def latest_listing(spark: SparkSession, root: str) -> DataFrame:
     return refresh.latest_listing(_listing_with_run(_t(spark, root).responses()))
 
@@ -320,6 +353,11 @@ def address_changes(spark: SparkSession, root: str) -> DataFrame:
     return history.address_changes(_sightings(_t(spark, root)))
 
 
+def member_address_history(spark: SparkSession, root: str) -> DataFrame:
+    rows = payloads.schedule_member_rows(_t(spark, root).responses())
+    return history.member_address_history(accepted_member_rows(rows))
+
+
 def schedule_changes(spark: SparkSession, root: str) -> DataFrame:
     t = _t(spark, root)
     responses = t.responses()
@@ -457,6 +495,16 @@ def parcel_member_match(spark: SparkSession, root: str) -> DataFrame:
     return parcels.parcel_member_match(t.parcel(), t.address(), payloads.json_lookup_rows(t.responses()))
 
 
+def parcel_irrigation_status(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the status of each parcel, and the totals per ZIP and status beside it."""
+    t = _t(spark, root)
+    out = out_dir or new_output_dir(spark, "irrigation")
+    write_table(parcels.irrigation_status(t.parcel(), payloads.parse_lookups(t.responses())), f"{out}/parcels")
+    statuses = spark.read.parquet(f"{out}/parcels")
+    write_table(parcels.irrigation_coverage(statuses), f"{out}/coverage")
+    return statuses
+
+
 # Streaming.
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sightings.functions.text import norm_text
 from sightings.functions.time import utc_week_start
-from sightings.operators.ordering import with_previous
+from sightings.operators.ordering import equal_series, with_previous
 from sightings.session import new_output_dir
 
 
@@ -78,6 +78,25 @@ def address_changes(sightings: DataFrame) -> DataFrame:
     )
 
 
+def member_address_history(accepted_rows: DataFrame) -> DataFrame:
+    """Every address and group that a member has had, with the first and last sighting of each.
+
+    One row per unbroken series of a member's sightings with the same address text and group: member_id,
+    version (from 1), address, subdivision_id, first_seen_at, last_seen_at, is_current. A return to an earlier
+    address is a new version. `accepted_rows` has each sighting once.
+    """
+    series = equal_series(accepted_rows, "member_id", ["observed_at", "seq", "pos"], ["address", "subdivision_id"])
+    return series.select(
+        "member_id",
+        "version",
+        "address",
+        "subdivision_id",
+        F.col("_from").alias("first_seen_at"),
+        F.col("_to").alias("last_seen_at"),
+        F.col("is_last").alias("is_current"),
+    )
+
+
 def schedule_changes(accepted_rows: DataFrame) -> DataFrame:
     """Members added to or removed from a group's schedule between successive accepted
     responses: group_id, seq, observed_at (of the later response), member_id, change.
@@ -226,3 +245,15 @@ SELECT d.group_id, d.seq, d.observed_at, m.member_id, 'removed'
 FROM docs d JOIN members m ON m.seq = d.prev_seq
 WHERE m.member_id NOT IN (SELECT member_id FROM members c WHERE c.seq = d.seq)
 """
+MEMBER_ADDRESS_HISTORY_SQL = f"""
+WITH marked AS (
+  SELECT *, CASE WHEN lag(seq) OVER w IS NOT NULL AND lag(address) OVER w = address
+                  AND lag(subdivision_id) OVER w IS NOT DISTINCT FROM subdivision_id THEN 0 ELSE 1 END AS starts
+  FROM ({_ACCEPTED_ROWS}) WINDOW w AS (PARTITION BY member_id ORDER BY observed_at, seq, pos)
+),
+placed AS (SELECT *, sum(starts) OVER (PARTITION BY member_id ORDER BY observed_at, seq, pos) AS version FROM marked)
+SELECT member_id, CAST(version AS BIGINT) AS version, any_value(address) AS address, any_value(subdivision_id) AS subdivision_id,
+       min(observed_at) AS first_seen_at, max(observed_at) AS last_seen_at,
+       version = max(version) OVER (PARTITION BY member_id) AS is_current
+FROM placed GROUP BY member_id, version
+"""

@@ -9,19 +9,24 @@ from pyspark.sql import functions as F
 
 from sightings.functions.text import norm_text, percent_encode_path
 from sightings.operators.refresh import stale_groups
+from sightings.sources.payloads import OK
 
 PARTS = ("StreetNumb", "StreetDir", "StreetName", "StreetType")
 
 
+def composed_address(parts=PARTS) -> Column:
+    """The parts joined by single spaces; NULL if one of them is."""
+    spaced = [c for p in parts for c in (F.lit(" "), F.col(p))]
+    return F.concat(*spaced[1:])
+
+
 def compose_address(parcels: DataFrame, parts=PARTS) -> DataFrame:
     """apn and the parts joined by single spaces, for parcels whose parts are all non-NULL.
 
     Parts are used exactly as stored: an empty part still gets its separator.
     """
-    cond = F.lit(True)
-    for p in parts:
-        cond = cond & F.col(p).isNotNull()
-    return parcels.where(cond).select("apn", F.concat_ws(" ", *[F.col(p) for p in parts]).alias("address"))
+    whole = parcels.select("apn", composed_address(parts).alias("address"))
+    return whole.where(F.col("address").isNotNull())
 
 
 def address_preview(parcels: DataFrame, n: int = 10) -> DataFrame:
@@ -143,6 +148,43 @@ def parcel_member_match(parcels: DataFrame, members: DataFrame, lookups: DataFra
     )
 
 
+def irrigation_status(parcels: DataFrame, searches: DataFrame) -> DataFrame:
+    """Whether each parcel is irrigated, by what the searches for its address returned.
+
+    `searches` comes from `parse_lookups`. Columns: apn, zip, address, status, account, subdivision_id,
+    last_searched_at. The status is the first that applies: 'incomplete' (the parcel has no whole address),
+    'unsearched', 'found', 'not_found' (a search ended with status 404) or 'failed'. Account and group come from
+    the latest search that found one.
+
+    Searches are reduced to one row per text before they meet parcels, so an address is judged once however
+    many parcels share it.
+    """
+    ok = F.col("outcome") == OK
+    found = F.max_by(F.when(ok, F.struct("account", "subdivision_id")), F.when(ok, F.struct("observed_at", "seq")))
+    judged = searches.groupBy("searched").agg(
+        found.alias("found"),
+        F.max(ok).alias("any_ok"),
+        F.max(F.col("status") == 404).alias("any_missing"),
+        F.max("observed_at").alias("last_searched_at"),
+    )
+    composed = parcels.select("apn", "zip", composed_address().alias("address"))
+    status = (
+        F.when(F.col("address").isNull(), F.lit("incomplete"))
+        .when(F.col("searched").isNull(), F.lit("unsearched"))
+        .when(F.col("any_ok"), F.lit("found"))
+        .when(F.col("any_missing"), F.lit("not_found"))
+        .otherwise(F.lit("failed"))
+    )
+    return composed.join(judged, F.col("address") == F.col("searched"), "left").select(
+        "apn", "zip", "address", status.alias("status"), "found.account", "found.subdivision_id", "last_searched_at"
+    )
+
+
+def irrigation_coverage(statuses: DataFrame) -> DataFrame:
+    """Parcels per ZIP and status: zip, status, n."""
+    return statuses.groupBy("zip", "status").agg(F.count("*").alias("n"))
+
+
 # Reference SQL (DuckDB) for the parcel address composition.
 COMPOSE_ADDRESS_SQL = """
 SELECT apn, StreetNumb || ' ' || StreetDir || ' ' || StreetName || ' ' || StreetType AS address
@@ -164,3 +206,21 @@ UNION ALL
 SELECT DISTINCT 'lookup', address, 'https://host.invalid/customer/address/search/' || replace(url_encode(address), '%2F', '/')
 FROM {_COMPOSED}
 """
+PARCEL_IRRIGATION_STATUS_SQL = """
+WITH s AS (
+  SELECT *, status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT' AS ok
+  FROM (SELECT DISTINCT * FROM responses WHERE kind = 'lookup')
+),
+j AS (
+  SELECT request_key, bool_or(ok) AS any_ok, bool_or(status = 404) AS missing, max(observed_at) AS last_searched_at,
+         arg_max({'a': json_extract_string(body, '$.waterAccountNumber'), 'g': json_extract_string(body, '$.subdivisionId')},
+                 (observed_at, seq)) FILTER (ok) AS v
+  FROM s GROUP BY request_key
+),
+p AS (SELECT apn, zip, StreetNumb || ' ' || StreetDir || ' ' || StreetName || ' ' || StreetType AS address FROM parcel)
+SELECT apn, zip, address,
+       CASE WHEN address IS NULL THEN 'incomplete' WHEN request_key IS NULL THEN 'unsearched' WHEN any_ok THEN 'found'
+            WHEN missing THEN 'not_found' ELSE 'failed' END AS status,
+       v.a AS account, v.g AS subdivision_id, last_searched_at
+FROM p LEFT JOIN j ON j.request_key = p.address
+"""

@@ -111,6 +111,16 @@ def failing_groups(schedule_triage: DataFrame) -> DataFrame:
     )
 
 
+def group_refresh_latency(responses: DataFrame, schedule_triage: DataFrame) -> DataFrame:
+    """Hours from a run's first response to each group's first successful schedule: run_id, group_id,
+    first_success_at, hours. The last two are NULL for a group that every attempt of the run failed."""
+    starts = responses.groupBy("run_id").agg(F.min("observed_at").alias("started_at"))
+    success = F.when(F.col("outcome").isin(OK, EMPTY), F.col("observed_at"))
+    first = schedule_triage.groupBy("run_id", F.col("request_key").alias("group_id")).agg(F.min(success).alias("first_success_at"))
+    hours = (F.unix_micros("first_success_at") - F.unix_micros("started_at")) / F.lit(3_600_000_000)
+    return first.join(starts, "run_id").select("run_id", "group_id", "first_success_at", hours.alias("hours"))
+
+
 def latest_listing(listing_rows: DataFrame) -> DataFrame:
     """Groups named by a successful listing of the last run: id and name of the latest element.
 
@@ -180,6 +190,15 @@ FROM (SELECT DISTINCT * FROM responses WHERE kind = 'schedule')
 GROUP BY run_id, request_key
 HAVING NOT bool_or(({_SCHEDULE_OUTCOME}) IN ('ok', 'empty'))
 """
+GROUP_REFRESH_LATENCY_SQL = f"""
+WITH starts AS (SELECT run_id, min(observed_at) AS t FROM responses GROUP BY run_id),
+firsts AS (
+  SELECT run_id, request_key AS group_id, min(observed_at) FILTER (({_SCHEDULE_OUTCOME}) IN ('ok', 'empty')) AS first_success_at
+  FROM responses WHERE kind = 'schedule' GROUP BY run_id, request_key
+)
+SELECT run_id, group_id, first_success_at, (epoch_us(first_success_at) - epoch_us(t)) / 3600000000 AS hours
+FROM firsts JOIN starts USING (run_id)
+"""
 _LISTING_ROWS_WITH_RUN = """
 SELECT DISTINCT r.seq, r.run_id, CAST(e.key AS INTEGER) AS pos, json_extract_string(e.value, '$.id') AS id,
        json_extract_string(e.value, '$.name') AS name, r.observed_at

@@ -27,6 +27,9 @@ RESPONSES = _struct(
     ("observed_at", TS, False),
 )
 
+# Arrivals of landed responses, re-deliveries included.
+DELIVERIES = _struct(("delivery_id", LONG, False), ("seq", LONG, False), ("landed_at", TS, True))
+
 # Rendered HTML pages of the page path.
 CAPTURES = _struct(
     ("seq", LONG, False),
@@ -105,6 +108,7 @@ ACCOUNTS = _struct(
 # JSON payload shapes; ids arrive as integers and are read as text.
 LISTING_ITEM = "struct<id string, name string>"
 SCHEDULE_MEMBER = "struct<memberId string, address string>"
+TIMED_MEMBER = "struct<memberId string, address string, startTime string>"
 LOOKUP_DOC = "struct<waterAccountNumber string, completeAddress string, subdivisionId string>"
 
 # Page-path tables as older versions wrote them: naive times holding UTC clock readings.

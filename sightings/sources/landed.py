@@ -27,6 +27,9 @@ class Tables:
     def responses(self) -> DataFrame:
         return self.read("responses", schemas.RESPONSES)
 
+    def deliveries(self) -> DataFrame:
+        return self.read("deliveries", schemas.DELIVERIES)
+
     def captures(self) -> DataFrame:
         return self.read("captures", schemas.CAPTURES)
 

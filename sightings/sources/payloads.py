@@ -63,8 +63,8 @@ def _is_object() -> Column:
     return F.col("shape") == "{"
 
 
-def _details(doc: Column) -> Column:
-    return F.try_variant_get(doc, "$.scheduleDetails", f"array<{schemas.SCHEDULE_MEMBER}>")
+def _details(doc: Column, member: str = schemas.SCHEDULE_MEMBER) -> Column:
+    return F.try_variant_get(doc, "$.scheduleDetails", f"array<{member}>")
 
 
 def _details_given(doc: Column) -> Column:
@@ -103,13 +103,14 @@ def json_listing_rows(responses: DataFrame, *, distinct: bool = True, carry: Seq
     return _distinct(rows, ["seq", "pos"], distinct)
 
 
-def parse_schedules(responses: DataFrame) -> DataFrame:
+def parse_schedules(responses: DataFrame, member: str = schemas.SCHEDULE_MEMBER) -> DataFrame:
     """One row per schedule response, parsed once.
 
     Columns: seq, run_id, request_key, status, observed_at, outcome (as in response_triage),
     subdivision_id (the document's, as text), details (the typed member array, NULL unless
     the body is an object with an array of members) and doc_has_null (an element has a NULL
-    member id or address). Flattening, triage and rejection all read these columns.
+    member id or address). Flattening, triage and rejection all read these columns. `member` is the type
+    that elements of the member array are read as.
     """
     src = responses.where(F.col("kind") == SCHEDULE).select(
         "seq", "run_id", "kind", "request_key", "status", "body", "observed_at"
@@ -124,7 +125,7 @@ def parse_schedules(responses: DataFrame) -> DataFrame:
         _is_object().alias("is_object"),
         F.try_variant_get(doc, "$.subdivisionId", "string").alias("subdivision_id"),
         F.coalesce(_details_given(doc), F.lit(False)).alias("given"),
-        _details(doc).alias("details"),
+        _details(doc, member).alias("details"),
     )
     read = evaluated_once(read, ["is_object", "subdivision_id", "given", "details"])
     outcome = schedule_outcome(F.col("is_object"), F.col("given"), F.col("details"))
@@ -135,11 +136,11 @@ def parse_schedules(responses: DataFrame) -> DataFrame:
     return parsed.withColumn("doc_has_null", F.coalesce(has_null, F.lit(False)))
 
 
-def explode_members(parsed: DataFrame, *, distinct: bool = True) -> DataFrame:
+def explode_members(parsed: DataFrame, *, distinct: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """Member rows of parsed schedules: seq, request_key, pos, member_id, subdivision_id,
-    address, observed_at, doc_has_null."""
+    address, observed_at, doc_has_null, and the columns of `parsed` named in `carry`."""
     rows = parsed.select(
-        "seq", "request_key", "observed_at", "subdivision_id", "doc_has_null", F.posexplode("details").alias("pos", "m")
+        "seq", "request_key", "observed_at", "subdivision_id", "doc_has_null", *carry, F.posexplode("details").alias("pos", "m")
     ).select(
         "seq",
         "request_key",
@@ -149,15 +150,16 @@ def explode_members(parsed: DataFrame, *, distinct: bool = True) -> DataFrame:
         F.col("m.address").alias("address"),
         "observed_at",
         "doc_has_null",
+        *carry,
     )
     return _distinct(rows, ["seq", "pos"], distinct)
 
 
-def schedule_member_rows(responses: DataFrame, *, distinct: bool = True) -> DataFrame:
+def schedule_member_rows(responses: DataFrame, *, distinct: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """json_nested_rows plus `doc_has_null`: the row's document holds an element with a NULL
     member id or address. The flag is computed on the array before flattening, so rejecting
     whole responses needs no shuffle."""
-    return explode_members(parse_schedules(responses.where(F.col("status") == 200)), distinct=distinct)
+    return explode_members(parse_schedules(responses.where(F.col("status") == 200)), distinct=distinct, carry=carry)
 
 
 def json_nested_rows(responses: DataFrame, *, distinct: bool = True) -> DataFrame:
@@ -170,25 +172,29 @@ def json_nested_rows(responses: DataFrame, *, distinct: bool = True) -> DataFram
     return schedule_member_rows(responses, distinct=distinct).drop("doc_has_null")
 
 
-def json_lookup_rows(responses: DataFrame, *, distinct: bool = True) -> DataFrame:
-    """One row per successful address search: seq, searched, account, complete_address,
-    subdivision_id, observed_at. Only status 200 with a JSON object body counts."""
-    src = responses.where((F.col("kind") == LOOKUP) & (F.col("status") == 200)).select(
-        "seq", "request_key", "body", "observed_at"
-    )
-    parsed = with_doc(src).select(
-        "seq",
-        "request_key",
-        "observed_at",
-        F.when(_is_object(), F.try_variant_get(F.col("doc"), "$", schemas.LOOKUP_DOC)).alias("d"),
-    )
-    rows = parsed.where(F.col("d").isNotNull()).select(
+def parse_lookups(responses: DataFrame) -> DataFrame:
+    """One row per address search, parsed once: seq, searched, status, observed_at, outcome (as in
+    response_triage), account, complete_address, subdivision_id. The last three are NULL unless it is ok."""
+    src = responses.where(F.col("kind") == LOOKUP).select("seq", "request_key", "kind", "status", "body", "observed_at")
+    found = F.when(_is_object() & (F.col("status") == 200), F.try_variant_get(F.col("doc"), "$", schemas.LOOKUP_DOC))
+    parsed = with_doc(src).select("seq", "request_key", "status", "observed_at", found.alias("d"))
+    return evaluated_once(parsed, ["d"]).select(
         "seq",
         F.col("request_key").alias("searched"),
+        "status",
+        "observed_at",
+        F.when(F.col("d").isNotNull(), F.lit(OK)).otherwise(F.lit(ERROR)).alias("outcome"),
         F.col("d.waterAccountNumber").alias("account"),
         F.col("d.completeAddress").alias("complete_address"),
         F.col("d.subdivisionId").alias("subdivision_id"),
-        "observed_at",
+    )
+
+
+def json_lookup_rows(responses: DataFrame, *, distinct: bool = True) -> DataFrame:
+    """One row per successful address search: seq, searched, account, complete_address,
+    subdivision_id, observed_at. Only status 200 with a JSON object body counts."""
+    rows = parse_lookups(responses.where(F.col("status") == 200)).where(F.col("outcome") == OK).select(
+        "seq", "searched", "account", "complete_address", "subdivision_id", "observed_at"
     )
     return _distinct(rows, ["seq"], distinct)
 

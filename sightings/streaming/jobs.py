@@ -14,12 +14,16 @@ from pyspark.sql import types as T
 from sightings import schemas
 from sightings.operators.merge import accepted_member_rows
 from sightings.operators.pages import clean_cells, localize_utc, natural_key
+from sightings.sources.buckets import BucketedTable
 from sightings.sources.pages import html_table_rows
 from sightings.sources.payloads import response_triage, schedule_member_rows
 from sightings.streaming.merges import merge_event_time, seed, with_rank
 from sightings.streaming.sources import file_stream
 from sightings.streaming.state_table import VersionedTable
 
+VALUES = ["subdivision_id", "address"]
+# The version of a table that holds what was there before the first micro-batch, which is number 0.
+BEFORE_STREAM = -1
 MEMBERS = with_rank(schemas.ADDRESS)
 PAGE_MEMBERS = with_rank(schemas.ADDRESSES)
 COUNTS = T.StructType(
@@ -52,15 +56,17 @@ def stream_member_merge(
     Batch rows are those of upsert_members (whole responses with a NULL member id or address
     are left out). Returns the member table after every available file is processed.
     """
-    table = VersionedTable(spark, out_dir, "members", MEMBERS, seed(members))
+    table = BucketedTable(spark, f"{out_dir}/members", MEMBERS, "id")
+    table.create(seed(members), version=BEFORE_STREAM)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = accepted_member_rows(schedule_member_rows(batch, distinct=False)).withColumnRenamed("member_id", "id")
-        table.apply(epoch, lambda state: merge_event_time(state, rows, "id", ["subdivision_id", "address"], prefer="latest"))
+        table.merge(epoch, rows, lambda state, rows: merge_event_time(state, rows, "id", VALUES, prefer="latest"))
+        table.drop_replaced()
 
     stream = file_stream(spark, responses_path, schemas.RESPONSES, max_files_per_trigger)
     _run(stream, handle, f"{out_dir}/_checkpoint")
-    return table.current().select([f.name for f in schemas.ADDRESS.fields])
+    return table.read().select(schemas.ADDRESS.fieldNames())
 
 
 def stream_capture_merge(
@@ -76,18 +82,18 @@ def stream_capture_merge(
     Only successful schedule captures count; rows are stamped with their capture's time.
     Group and spelling come from the earliest sighting, the stored row first at equal time.
     """
-    table = VersionedTable(spark, out_dir, "addresses", PAGE_MEMBERS, seed(localize_utc(addresses)))
+    table = BucketedTable(spark, f"{out_dir}/addresses", PAGE_MEMBERS, "address_id")
+    table.create(seed(localize_utc(addresses)), version=BEFORE_STREAM)
 
     def handle(batch: DataFrame, epoch: int) -> None:
         keys = natural_key(clean_cells(html_table_rows(batch)))
-        rows = keys.where(F.col("address_id").isNotNull()).withColumnRenamed("group_id", "subdivision_id")
-        table.apply(
-            epoch, lambda state: merge_event_time(state, rows, "address_id", ["subdivision_id", "address"], prefer="earliest")
-        )
+        rows = keys.withColumnRenamed("group_id", "subdivision_id")
+        table.merge(epoch, rows, lambda state, rows: merge_event_time(state, rows, "address_id", VALUES, prefer="earliest"))
+        table.drop_replaced()
 
     stream = file_stream(spark, captures_path, schemas.CAPTURES, max_files_per_trigger)
     _run(stream, handle, f"{out_dir}/_checkpoint")
-    return table.current().select([f.name for f in schemas.ADDRESSES.fields])
+    return table.read().select(schemas.ADDRESSES.fieldNames())
 
 
 def stream_outcome_counts(

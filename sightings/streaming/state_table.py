@@ -1,4 +1,4 @@
-"""Streaming state kept in the output table: one version per micro-batch.
+"""A small streamed result written whole: one version per micro-batch.
 
 Micro-batch N reads the newest committed version older than N (or the initial table), merges
 its rows and writes version N, then appends N to the run log. A micro-batch that Spark replays
@@ -26,14 +26,13 @@ class VersionedTable:
         self.initial = initial
 
     def current(self, before: int | None = None) -> DataFrame:
-        done = [v for v in self.log.completed() if before is None or v < before]
-        if not done:
-            return self.initial
-        return self.log.read(done[-1], self.name, self.schema)
+        newest = self.log.newest(before)
+        return self.initial if newest is None else self.log.read(newest, self.name, self.schema)
 
     def apply(self, version: int, update: Callable[[DataFrame], DataFrame]) -> None:
-        if version in self.log.completed():
+        newest = self.log.newest()
+        if newest is not None and newest >= version:
             return
-        new = update(self.current(before=version))
+        new = update(self.current())
         write_table(new.select([f.name for f in self.schema.fields]), self.log.table_path(version, self.name), replace=True)
         self.log.commit(version, [self.name])

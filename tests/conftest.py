@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("responses", "captures", "subdivision", "address", "subdivisions", "addresses", "parcel")
+TABLES = ("responses", "captures", "subdivision", "address", "subdivisions", "addresses", "parcel", "deliveries")
 
 
 def data_dir(scale: str) -> str:
