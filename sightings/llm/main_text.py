@@ -22,8 +22,12 @@ from sightings.llm.arrow import per_value
 from sightings.llm.labelled_blocks import PAGES
 from sightings.session import ship_package
 
+#: A comment, a tag with its attributes, or another declaration. As in browsers, a quote counts only at the
+#: start of a value, and whatever is never closed runs to the end of the page. So one pass is enough.
 _TAG = re.compile(
-    r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?/][^>]*>""", re.DOTALL
+    r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)"""
+    r"""((?:=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z))|=|[^>=]++)*+)(?:>|\Z)|<[!?/][^>]*+(?:>|\Z)""",
+    re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""(?:^|\s)(class|id|role|style|hidden)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?(?=[\s/]|$)""", re.I)
 _NAME = re.compile(r"[a-z]+")

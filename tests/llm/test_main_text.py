@@ -1,6 +1,7 @@
 """Main text of pages that the test builds."""
 
 import itertools
+import time
 
 from pyspark.sql import functions as F
 
@@ -73,3 +74,16 @@ def test_wrappers_of_the_whole_text_are_not_aside():
     plain = f"<form><nav>Menu</nav><div class='has-sidebar'><h1>A</h1><p>{'word ' * 30}</p></div><div class=share>Share</div></form>"
     assert unmarked(plain) == expected
     assert unmarked(f"<aside>{article}</aside>") == []
+
+
+def test_unclosed_tags_take_one_pass():
+    # Made up: pages that open a tag or a quote again and again and never close one.
+    for piece in ("<a ", '<a b="', "<a b='x\" ", "<!x ", "</", "<a =", "<a = "):
+        page = "<p>Before it all</p>" + piece * (1_000_000 // len(piece))
+        began = time.perf_counter()
+        assert main_text.blocks(page)[0].text == "Before it all"
+        assert time.perf_counter() - began < 5
+
+
+def test_a_stray_quote_hides_nothing():
+    assert [b.text for b in main_text.blocks("""<p title=5">One</p><p title='a>b'>Two</p><p it's>Three</p>""")] == ["One", "Two", "Three"]
