@@ -129,7 +129,7 @@ class Benchmark:
                         self._search(keys, hits, window - k + 1, items, index, window, best)
         return [
             {"item_id": item, "similarity": s, "first_word": at, "last_word": at + length - 1}
-            for item, (s, at, length) in sorted(best.items())
+            for item, (s, at, length) in sorted(best.items(), key=lambda found: (found[0] is not None, found[0] or 0))
         ]
 
     def _search(self, keys, hits, grams, items, index, length, best) -> None:
@@ -170,7 +170,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, similarity: float =
     """Rows (doc_id, item_id, similarity, first_word, last_word) for every item in a document.
 
     Items of fewer than five words are one shingle and match exactly; items without words and
-    NULL texts match nothing. Case and ASCII punctuation don't count. The benchmark is taken in
+    NULL texts match nothing. Items that share an id, NULL included, count as one, of which the best
+    match is reported. Case and ASCII punctuation don't count. The benchmark is taken in
     passes of ITEMS_PER_PASS items, so what is broadcast stays bounded.
     """
     spark = documents.sparkSession

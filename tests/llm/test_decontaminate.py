@@ -56,3 +56,11 @@ def test_index_finds_every_print_within_the_radius():
     query, item = decontaminate.HammingIndex(values).within(near)
     distance = np.bitwise_count(near[:, None] ^ values)
     assert sorted(zip(query.tolist(), item.tolist())) == [tuple(p) for p in np.argwhere(distance <= decontaminate.RADIUS).tolist()]
+
+
+def test_items_without_an_id_count_as_one(spark):
+    first, second, third = (" ".join(f"{c}{i}" for i in range(12)) for c in "abc")
+    benchmark = spark.createDataFrame([(None, first), (None, second), (5, third)], "item_id long, text string")
+    documents = spark.createDataFrame([(1, f"{first} x {second} y {third}"), (2, third)], "doc_id long, text string")
+    found = decontaminate.contaminated(documents, benchmark).select("doc_id", "item_id", "similarity").collect()
+    assert sorted(map(tuple, found), key=repr) == [(1, 5, 1.0), (1, None, 1.0), (2, 5, 1.0)]
