@@ -23,6 +23,7 @@ from sightings.sources import pages as page_src
 from sightings.sources import payloads
 from sightings.sources.landed import Tables
 from sightings.sources.tables import RunLog, read_table, table_exists, write_table
+from sightings.streaming.landing import stream_response_landing
 from sightings.streaming.jobs import stream_capture_merge, stream_member_merge, stream_outcome_counts
 
 UTC = dt.timezone.utc
@@ -523,3 +524,8 @@ def streaming_capture_merge(spark: SparkSession, root: str, out_dir: str | None
 def streaming_outcome_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or new_output_dir(spark, "stream_counts")
     return stream_outcome_counts(spark, _t(spark, root).path("responses"), out)
+
+
+def streaming_response_landing(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t = _t(spark, root)
+    return stream_response_landing(spark, t.path("deliveries"), t.responses(), out_dir or new_output_dir(spark, "stream_landing"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightings.operators.ordering import numbered
@@ -27,6 +27,24 @@ def delivery_lateness(deliveries: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
+HOUR_US = 3_600_000_000
+
+
+def waiting_hours(lateness: DataFrame, share: float = 0.99) -> int:
+    """The fewest whole hours that at least `share` of all known delays don't exceed; 0 without any."""
+    hours = F.greatest(F.ceil(F.col("delay_us") / F.lit(HOUR_US)), F.lit(0)).alias("hours")
+    counts = lateness.where(F.col("delay_us").isNotNull()).groupBy(hours).agg(F.count("*").alias("n"))
+    # One row per hour of delay that occurs.
+    so_far = F.sum("n").over(Window.orderBy("hours"))
+    enough = counts.withColumn("enough", so_far >= share * F.sum("n").over(Window.partitionBy())).where("enough")
+    return enough.agg(F.min("hours").alias("hours")).first().hours or 0
+
+
+def clock_lead_us(lateness: DataFrame) -> int:
+    """By how much the clock of fetches runs ahead of that of arrivals at most, in microseconds."""
+    return max(0, -(lateness.agg(F.min("delay_us").alias("least")).first().least or 0))
+
+
 # Reference SQL (DuckDB).
 DELIVERY_LATENESS_SQL = """
 SELECT d.delivery_id, d.seq, r.run_id, r.kind,

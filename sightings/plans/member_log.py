@@ -27,7 +27,7 @@ def _apply(members: DataFrame, batch: DataFrame) -> DataFrame:
     return merge_sightings(before, batch.withColumn("_in_batch", F.lit(True)), "id", [*VALUES, "_in_batch"])
 
 
-def log_member_merges(spark: SparkSession, responses: DataFrame, members: DataFrame, out_dir: str, n_buckets: int = 32) -> DataFrame:
+def log_member_merges(spark: SparkSession, responses: DataFrame, members: DataFrame, out_dir: str, n_buckets: int = 16) -> DataFrame:
     """Merge every run into the member table in turn and report what it changed.
 
     `out_dir`/members keeps a version for each run, numbered by its run_id. A version without all required

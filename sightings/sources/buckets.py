@@ -37,7 +37,7 @@ class BucketedTable:
     """`schema` says which columns may be NULL. The number of buckets is fixed when the table is created; a
     bucket should fit a few tasks."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, n_buckets: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, key: str, n_buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema

@@ -17,13 +17,11 @@ from sightings.operators.pages import clean_cells, localize_utc, natural_key
 from sightings.sources.buckets import BucketedTable
 from sightings.sources.pages import html_table_rows
 from sightings.sources.payloads import response_triage, schedule_member_rows
-from sightings.streaming.merges import merge_event_time, seed, with_rank
+from sightings.streaming.merges import BEFORE_STREAM, merge_event_time, seed, with_rank
 from sightings.streaming.sources import file_stream
 from sightings.streaming.state_table import VersionedTable
 
 VALUES = ["subdivision_id", "address"]
-# The version of a table that holds what was there before the first micro-batch, which is number 0.
-BEFORE_STREAM = -1
 MEMBERS = with_rank(schemas.ADDRESS)
 PAGE_MEMBERS = with_rank(schemas.ADDRESSES)
 COUNTS = T.StructType(

@@ -17,6 +17,8 @@ from pyspark.sql import types as T
 
 from sightings.operators.merge import fold
 
+# The version of a table that holds what was there before the first micro-batch, which is number 0.
+BEFORE_STREAM = -1
 RANK_FIELDS = [T.StructField("_seq", T.LongType(), True), T.StructField("_pos", T.IntegerType(), True)]
 
 
