@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightings import schemas
-from sightings.operators import deliveries, history, lookups, migration, monitoring, pages, parcels, quality, refresh, timetable
+from sightings.operators import deliveries, duplicates, history, lookups, migration, monitoring, pages, parcels, quality, refresh, timetable
 from sightings.operators.merge import accepted_member_rows, mark_refreshed as _mark, upsert_groups as _upsert_groups
 from sightings.operators.merge import touch_members as _touch, upsert_members as _upsert_members
 from sightings.operators.merge import upsert_page_groups as _upsert_page_groups
@@ -258,6 +258,18 @@ def member_merge_log(spark: SparkSession, root: str, out_dir: str | None = None)
     return member_log.log_member_merges(spark, t.responses(), t.address(), out_dir or new_output_dir(spark, "member_log"))
 
 
+def duplicate_address_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the changes of each run, and the duplicated addresses after each run beside them."""
+    t = _t(spark, root)
+    out = out_dir or new_output_dir(spark, "duplicates")
+    runs = [r.run_id for r in t.responses().select("run_id").distinct().orderBy("run_id").collect()]
+    write_table(duplicates.count_changes(t.address(), member_log.run_batches(t.responses())), f"{out}/changes")
+    changes = spark.read.parquet(f"{out}/changes")
+    if runs:
+        duplicates.duplicates_after_runs(t.address(), changes, runs).write.partitionBy("run_id").parquet(f"{out}/duplicates")
+    return duplicates.duplicate_changes(changes)
+
+
 def refresh_restart(spark: SparkSession, root: str, out_dir: str | None = None, run_id: int = 1) -> DataFrame:
     """Run (or resume) one JSON refresh in `out_dir`; an interrupted attempt left there is
     detected by its missing log row and completed from the same inputs."""
@@ -470,6 +482,13 @@ def frequent_addresses(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.frequent_addresses(members, members.count())
 
 
+def response_size_quantiles(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes a summary per run and kind and answers every span of runs from them."""
+    path = f"{out_dir or new_output_dir(spark, 'sizes')}/summaries"
+    write_table(monitoring.response_size_summaries(_t(spark, root).responses()), path)
+    return monitoring.size_quantiles(spark.read.parquet(path))
+
+
 # Parcels.
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,6 +68,28 @@ def frequent_addresses(members: DataFrame, total_rows: int, share: float = 0.001
     )
 
 
+def response_size_summaries(responses: DataFrame, k: int = 2000) -> DataFrame:
+    """A quantile sketch of body sizes in bytes per run and kind: run_id, kind, n, sketch.
+
+    A sketch has a few thousand numbers at most, whatever it sums up. With `k` = 2000, ranks are off by some 0.15 %.
+    """
+    sizes = responses.select("seq", "run_id", "kind", F.octet_length("body").cast("long").alias("size")).dropDuplicates(["seq"])
+    return sizes.groupBy("run_id", "kind").agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint("size", F.lit(k)).alias("sketch"))
+
+
+def size_quantiles(summaries: DataFrame, percents: Sequence[int] = (1, 50, 99)) -> DataFrame:
+    """Body sizes at `percents` for every span of runs, from the summaries alone: first_run, last_run, kind, pct, n,
+    size. A kind that a span lacks gives no rows."""
+    runs = F.array(*[F.lit(r.run_id).cast("long") for r in summaries.select("run_id").distinct().collect()])
+    from_run = summaries.withColumn("first_run", F.explode(F.filter(runs, lambda r: r <= F.col("run_id"))))
+    spans = from_run.withColumn("last_run", F.explode(F.filter(runs, lambda r: r >= F.col("run_id"))))
+    merged = spans.groupBy("first_run", "last_run", "kind").agg(F.sum("n").alias("n"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
+    at = [F.struct(F.lit(p).alias("pct"), F.kll_sketch_get_quantile_bigint("sketch", F.lit(p / 100)).alias("size")) for p in percents]
+    return merged.select("first_run", "last_run", "kind", "n", F.inline(F.array(*at))).select(
+        "first_run", "last_run", "kind", "pct", "n", "size"
+    )
+
+
 # Reference SQL (DuckDB) for the daily response volume.
 RESPONSE_VOLUME_BY_DAY_SQL = """
 SELECT CAST(timezone('UTC', observed_at) AS DATE) AS day, kind, status, count(*) AS n,

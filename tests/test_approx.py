@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,3 +57,23 @@ def test_frequent_addresses_thresholds(spark):
             assert a not in got
     for a, n in got.items():
         assert abs(n - exact[a]) <= 0.01 * exact[a]
+
+
+def test_size_quantiles_keep_within_their_rank_error(spark):
+    responses = Tables(spark, data_dir("sf0.01")).responses()
+    sizes = {}
+    for r in responses.select("seq", "run_id", "kind", "body").distinct().collect():
+        sizes.setdefault((r.run_id, r.kind), []).append(len(r.body.encode()))
+    runs = sorted({run for run, _ in sizes})
+    spans = {(a, b, kind) for a in runs for b in runs if a <= b for kind in ("listing", "schedule", "lookup")}
+    held = {s: sorted(x for run in runs if s[0] <= run <= s[1] for x in sizes.get((run, s[2]), [])) for s in spans}
+    found = jobs.response_size_quantiles(spark, data_dir("sf0.01")).collect()
+    assert sorted((r.first_run, r.last_run, r.kind, r.pct) for r in found) == sorted(
+        (*s, pct) for s, values in held.items() if values for pct in (1, 50, 99)
+    )
+    for r in found:
+        values = held[r.first_run, r.last_run, r.kind]
+        assert r.n == len(values)
+        low, high = bisect_left(values, r.size) + 1, bisect_right(values, r.size)
+        wanted, slack = r.n * r.pct / 100, 0.01 * r.n + 1
+        assert low <= high and low - slack <= wanted <= high + slack

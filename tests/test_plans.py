@@ -16,12 +16,14 @@ ARROW_PYTHON = "PythonMapInArrow"
 PARSES_PAGES_OR_ORDERS = {
     "html_option_rows", "html_table_rows", "browser_rendered_cells", "clean_options", "clean_cells",
     "natural_key", "option_id_fallbacks", "upsert_page_groups", "touch_members", "run_summary",
-    "member_group_moves", "address_changes", "schedule_changes",
+    "member_group_moves", "address_changes", "schedule_changes", "member_address_history",
 }
 NOT_LAZY = {
     "json_refresh_cycle", "json_refresh_replay", "refresh_restart", "html_refresh_cycle", "html_refresh_replay",
     "streaming_member_merge", "streaming_capture_merge", "streaming_outcome_counts", "typed_table_io",
-    "localize_utc", "lookup_accounts_merge", "quarantine_bad_bodies", "response_dedupe",
+    "localize_utc", "lookup_accounts_merge", "quarantine_bad_bodies", "response_dedupe", "member_merge_log",
+    "streaming_response_landing", "page_history_migration", "parcel_irrigation_status", "duplicate_address_changes",
+    "response_size_quantiles",
 }
 NAMES = sorted(
     n for n in dir(jobs)

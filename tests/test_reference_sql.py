@@ -6,11 +6,24 @@ import pytest
 
 from conftest import data_dir, duck, duck_rows, same_rows, spark_rows
 from sightings import jobs
-from sightings.operators import history, lookups, merge, monitoring, pages, parcels, quality, refresh
-from sightings.plans import json_refresh
-from sightings.sources import tables
+from sightings.operators import (
+    deliveries,
+    duplicates,
+    history,
+    lookups,
+    merge,
+    migration,
+    monitoring,
+    pages,
+    parcels,
+    quality,
+    refresh,
+    timetable,
+)
+from sightings.plans import json_refresh, member_log
+from sightings.sources import payloads, tables
 from sightings.streaming import jobs as streaming_jobs
-from sightings.sources import payloads
+from sightings.streaming import landing
 
 CASES = [
     ("duplicate_values", jobs.duplicate_values, quality.DUPLICATE_VALUES_SQL, False),
@@ -63,6 +76,15 @@ CASES = [
     ("schedule_changes", jobs.schedule_changes, history.SCHEDULE_CHANGES_SQL, False),
     ("streaming_outcome_counts", jobs.streaming_outcome_counts, streaming_jobs.STREAMING_OUTCOME_COUNTS_SQL, False),
     ("streaming_member_merge", jobs.streaming_member_merge, streaming_jobs.STREAMING_MEMBER_MERGE_SQL, False),
+    ("member_address_history", jobs.member_address_history, history.MEMBER_ADDRESS_HISTORY_SQL, False),
+    ("current_timetable", jobs.current_timetable, timetable.CURRENT_TIMETABLE_SQL, False),
+    ("page_history_migration", jobs.page_history_migration, migration.PAGE_HISTORY_MIGRATION_SQL, False),
+    ("delivery_lateness", jobs.delivery_lateness, deliveries.DELIVERY_LATENESS_SQL, False),
+    ("streaming_response_landing", jobs.streaming_response_landing, landing.STREAMING_RESPONSE_LANDING_SQL, False),
+    ("parcel_irrigation_status", jobs.parcel_irrigation_status, parcels.PARCEL_IRRIGATION_STATUS_SQL, False),
+    ("group_refresh_latency", jobs.group_refresh_latency, refresh.GROUP_REFRESH_LATENCY_SQL, False),
+    ("member_merge_log", jobs.member_merge_log, member_log.MEMBER_MERGE_LOG_SQL, False),
+    ("duplicate_address_changes", jobs.duplicate_address_changes, duplicates.DUPLICATE_ADDRESS_CHANGES_SQL, False),
 ]
 
 
