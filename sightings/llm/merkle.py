@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sightings.llm.staging import written
+from sightings.operators.ordering import numbered
 
 FANOUT = 16
 # What a node is hashed with at each level: the digests to its left and to its right.
@@ -35,30 +36,6 @@ def encoded(value: Column) -> Column:
     return F.coalesce(F.concat(F.octet_length(text).cast("string"), F.lit(":"), text), F.lit("-"))
 
 
-def numbered(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
-    """Add `pos`, the row's place in its group from 0, and `n`, the group's number of rows.
-
-    Rows are range-partitioned, so one large group spans many tasks. A row's place is its place in its
-    partition, less where its group begins there, plus what earlier partitions hold of the group.
-    """
-    spark = rows.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    by = [F.asc_nulls_first(c) for c in (group, *order)]
-    # Ids that Spark gives out rise by one within a partition, and start at a multiple of 2^33.
-    ordered = rows.repartitionByRange(parts, *by).sortWithinPartitions(*by).withColumn("_row", F.monotonically_increasing_id())
-    stored = written(ordered, name).withColumn("_part", F.shiftright("_row", 33))
-    counts = stored.groupBy(group, "_part").agg(F.count("*").alias("_rows"), F.min("_row").alias("_first"))
-    whole = Window.partitionBy(group)
-    earlier = whole.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(
-        group,
-        "_part",
-        (F.coalesce(F.sum("_rows").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"),
-        F.sum("_rows").over(whole).alias("n"),
-    )
-    return stored.join(starts, [group, "_part"]).withColumn("pos", F.col("_row") + F.col("_shift")).drop("_row", "_part", "_shift")
-
-
 def _with_siblings(nodes: DataFrame) -> DataFrame:
     """Add `run`, and `left` and `right`, the digests of a node's siblings.
 
@@ -114,6 +91,8 @@ def _with_paths(leaves: DataFrame, levels: list[DataFrame], above: DataFrame) ->
         path = F.when(F.col("n") > 1, F.concat(step, F.col("up.path"))).otherwise(F.col("up.path"))
         joined = _with_siblings(nodes).join(parents, ["group", "run"])
         paths = joined.withColumn("up", F.col("up").withField("path", path)).drop("left", "right", "run")
+        if i:
+            paths = written(paths, "manifest-paths")
     return paths
 
 
@@ -143,7 +122,8 @@ def audited(rows: DataFrame, columns: Sequence[str], group: str, key: str, recei
         F.col(key).alias("key"), F.col(group).alias("value"), encoded(F.col(group)).alias("group"), leaf.alias("node"),
         F.when(changed, arrived).alias("arrived"),
     )
-    leaves = numbered(hashed, "group", ["key", "node"], "manifest-leaves")
+    # Numbering reads its input twice; texts are read and hashed only once.
+    leaves = numbered(written(hashed, "manifest-hashes"), "group", ["key", "node"], "manifest-leaves")
     levels = _levels(leaves, "manifest")
 
     values = leaves.where("pos = 0").select("group", F.col("value").cast("string").cast("binary").alias("value"))
