@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sightings import schemas
-from sightings.operators import deliveries, duplicates, history, lookups, migration, monitoring, pages, parcels, quality, refresh, timetable
+from sightings.operators import deliveries, duplicates, history, lookups, migration, monitoring, pages, parcels, quality, refresh, sites, timetable
 from sightings.operators.merge import accepted_member_rows, mark_refreshed as _mark, upsert_groups as _upsert_groups
 from sightings.operators.merge import touch_members as _touch, upsert_members as _upsert_members
 from sightings.operators.merge import upsert_page_groups as _upsert_page_groups
@@ -228,10 +228,15 @@ def _run_one_inputs(t: Tables, run_id: int) -> DataFrame:
     return t.responses().where(F.col("run_id") == run_id)
 
 
-def response_outcomes(spark: SparkSession, root: str, run_id: int = 1) -> DataFrame:
+def response_outcomes(spark: SparkSession, root: str, out_dir: str | None = None, run_id: int = 1) -> DataFrame:
     t = _t(spark, root)
-    run = _run_one_inputs(t, run_id)
-    return json_refresh.refresh_plan(run, t.subdivision(), t.address(), json_run_time(run_id)).outcomes
+    path = f"{out_dir or new_output_dir(spark, 'outcomes')}/outcomes"
+    plan = json_refresh.refresh_plan(_run_one_inputs(t, run_id), t.subdivision(), t.address(), json_run_time(run_id))
+    try:
+        write_table(plan.outcomes, path)
+    finally:
+        plan.release()
+    return read_table(spark, path, schemas.OUTCOMES)
 
 
 def json_refresh_cycle(spark: SparkSession, root: str, out_dir: str | None = None, run_id: int = 1) -> DataFrame:
@@ -525,6 +530,11 @@ def parcel_irrigation_status(spark: SparkSession, root: str, out_dir: str | None
     return statuses
 
 
+def member_site_match(spark: SparkSession, root: str) -> DataFrame:
+    t = _t(spark, root)
+    return sites.member_site_match(t.address(), t.sites())
+
+
 # Streaming.
 
 

@@ -69,13 +69,8 @@ def backfill_json_refresh(
     run_frame = F.broadcast(_runs_frame(spark, pending, now_of))
 
     # Runs whose listing failed change nothing (bounded by the number of runs).
-    listing_triage = response_triage(batch.where(F.col("kind") == "listing"), distinct=False)
-    ok_runs = (
-        listing_triage.where(F.col("outcome").isin(OK, EMPTY))
-        .join(batch.select("seq", "run_id"), "seq")
-        .select("run_id")
-        .distinct()
-    )
+    listing_triage = response_triage(batch.where(F.col("kind") == "listing"), distinct=False, carry=["run_id"])
+    ok_runs = listing_triage.where(F.col("outcome").isin(OK, EMPTY)).select("run_id").distinct()
     applied = F.broadcast(run_frame.join(ok_runs, "run_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK))
 
     # 1. Groups: listing folds per (id, run) and the first run that knows each id.
@@ -150,8 +145,8 @@ def backfill_json_refresh(
     )
 
     # 4. Members: folds of accepted rows per (member, run), carried to each later run.
-    accepted = explode_members(considered.where(F.col("final") == OK).withColumn("doc_has_null", F.lit(False)), distinct=False)
-    accepted = accepted.join(considered.select("seq", "idx").distinct(), "seq").withColumnRenamed("member_id", "id")
+    whole = considered.where(F.col("final") == OK).withColumn("doc_has_null", F.lit(False))
+    accepted = explode_members(whole, distinct=False, carry=["idx"]).withColumnRenamed("member_id", "id")
     mfold = fold(accepted.withColumn("_key", F.struct("id", "idx")), "_key", ["subdivision_id", "address"]).select(
         F.col("_key.id").alias("id"), F.col("_key.idx").alias("idx"), "subdivision_id", "address",
         F.col("_pick_time").alias("t"), F.col("_first").alias("tmin"),

@@ -85,6 +85,9 @@ PARCEL = _struct(
     ("zip", STR, True),
 )
 
+# County address points on a flat grid in feet.
+SITES = _struct(("site_id", LONG, False), ("address", STR, True), ("east_ft", LONG, True), ("north_ft", LONG, True))
+
 # Outcome of one considered schedule response in a JSON refresh.
 OUTCOMES = _struct(
     ("seq", LONG, False),

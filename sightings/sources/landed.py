@@ -42,6 +42,9 @@ class Tables:
     def parcel(self) -> DataFrame:
         return self.read("parcel", schemas.PARCEL)
 
+    def sites(self) -> DataFrame:
+        return self.read("sites", schemas.SITES)
+
     def subdivisions_stored(self) -> DataFrame:
         """The page-path group table as stored: naive times if an older version wrote it."""
         return self._page_table("subdivisions", schemas.SUBDIVISIONS)

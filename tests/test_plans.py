@@ -23,7 +23,7 @@ NOT_LAZY = {
     "streaming_member_merge", "streaming_capture_merge", "streaming_outcome_counts", "typed_table_io",
     "localize_utc", "lookup_accounts_merge", "quarantine_bad_bodies", "response_dedupe", "member_merge_log",
     "streaming_response_landing", "page_history_migration", "parcel_irrigation_status", "duplicate_address_changes",
-    "response_size_quantiles",
+    "response_size_quantiles", "response_outcomes",
 }
 NAMES = sorted(
     n for n in dir(jobs)
