@@ -535,6 +535,14 @@ def member_site_match(spark: SparkSession, root: str) -> DataFrame:
     return sites.member_site_match(t.address(), t.sites())
 
 
+def irrigation_reach(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the sites with the groups that serve them first."""
+    t = _t(spark, root)
+    path = f"{out_dir or new_output_dir(spark, 'reach')}/served_sites"
+    write_table(sites.served_sites(t.address(), t.sites()), path)
+    return sites.irrigation_reach(spark.read.parquet(path))
+
+
 # Streaming.
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sightings.functions.text import norm_text
+from sightings.operators.nearest import nearest_points
 
 MAX_ERRORS = 2
 
@@ -75,3 +76,40 @@ def member_site_match(members: DataFrame, sites: DataFrame) -> DataFrame:
     return placed.join(best, "text", "left").select(
         "id", "best.site_id", "best.distance", F.coalesce("best.n", F.lit(0).cast("long")).alias("n_sites")
     )
+
+
+def served_sites(members: DataFrame, sites: DataFrame) -> DataFrame:
+    """Every site with the groups of the members placed on it: site_id, x, y, groups.
+
+    `groups` is sorted, empty if the members have no group, and NULL for a site without members.
+    """
+    placed = member_site_match(members, sites).where("site_id IS NOT NULL").select("id", "site_id")
+    groups = placed.join(members.select("id", "subdivision_id"), "id").groupBy("site_id").agg(F.sort_array(F.collect_set("subdivision_id")).alias("groups"))
+    return sites.select("site_id", F.col("east_ft").alias("x"), F.col("north_ft").alias("y")).join(groups, "site_id", "left")
+
+
+def irrigation_reach(served: DataFrame) -> DataFrame:
+    """The nearest irrigated site of each site without irrigation: site_id, near_site_id, distance_ft, groups.
+
+    Takes the rows of `served_sites`, best from a written table, as each grid of the search reads them. Of equally
+    near sites the smallest site_id is taken. Sites without a position are neither asked for nor found. If no irrigated
+    site has a position, near_site_id and distance_ft are NULL and groups is empty.
+    """
+    located = served.where("x IS NOT NULL AND y IS NOT NULL")
+    asked, irrigated = located.where("groups IS NULL"), located.where("groups IS NOT NULL")
+    heads = irrigated.groupBy("x", "y").agg(F.min("site_id").alias("near_site_id"))
+    nearest = nearest_points(asked.select("x", "y").distinct(), heads.select("x", "y"))
+    each = nearest.select(F.col("x").alias("from_x"), F.col("y").alias("from_y"), "squared", F.explode("near").alias("near"))
+    chosen = (
+        each.select("from_x", "from_y", "squared", "near.*")
+        .join(heads, ["x", "y"])
+        .groupBy(F.col("from_x").alias("x"), F.col("from_y").alias("y"))
+        .agg(F.min("near_site_id").alias("near_site_id"), F.sqrt(F.first("squared")).alias("distance_ft"))
+    )
+    groups = irrigated.select(F.col("site_id").alias("near_site_id"), "groups")
+    return (
+        asked.select("site_id", "x", "y")
+        .join(chosen, ["x", "y"], "left")
+        .join(groups, "near_site_id", "left")
+        .select("site_id", "near_site_id", "distance_ft", F.coalesce("groups", F.array().cast("array<string>")).alias("groups"))
+    )
