@@ -43,13 +43,41 @@ ALLOWED = (
     rf"|^(?:{_PART}[/_-])++{_PART}$"
 )
 
-_SPANS = "array<struct<start:int,kind:int,end:int>>"
+_SPAN = "struct<start:int,kind:int,end:int>"
+_SPANS = f"array<{_SPAN}>"
+#: Matches folded at a time. Appending copies the array, so one fold over all would take time in their square.
+BLOCK = 128
 
 
 def _none() -> Column:
     return F.array().cast(_SPANS)
 
 
+def _once(value: Column, use) -> Column:
+    """What `use` makes of a value that is computed once, however often `use` needs it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of BLOCK items."""
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK)), lambda i: i <= F.size(items))
+    return F.transform(starts, lambda i: F.slice(items, i, BLOCK))
+
+
+def _fold_blocks(items: Column, element: str, fold, finish) -> Column:
+    """`finish` of the position reached and of all that was collected on the way through an array.
+
+    `fold` takes a position and a block of items and returns the next position `at` and an array `out`, whose
+    elements have the type `element`.
+    """
+
+    def step(state: Column, block: Column) -> Column:
+        return _once(fold(state["at"], block), lambda r: F.struct(r["at"].alias("at"), F.array_append(state["out"], r["out"]).alias("out")))
+
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{element}>>").alias("out"))
+    return F.aggregate(_blocks(items), begin, step, lambda state: finish(state["at"], F.flatten(state["out"])))
+
+
 def _matches(text: Column, pattern: str, kind: int, keep=None, group: int = 0) -> Column:
     """Spans of a pattern's matches in code points, end exclusive.
 
@@ -72,13 +100,13 @@ def _matches(text: Column, pattern: str, kind: int, keep=None, group: int = 0) -
         start = state["at"] + match["n"]["gap"]
         end = start + match["n"]["length"]
         span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
-        more = F.array_append(state["spans"], span)
+        more = F.array_append(state["out"], span)
         if keep is not None:
-            more = F.when(keep(match["value"]), more).otherwise(state["spans"])
-        return F.struct(end.alias("at"), more.alias("spans"))
+            more = F.when(keep(match["value"]), more).otherwise(state["out"])
+        return F.struct(end.alias("at"), more.alias("out"))
 
-    begin = F.struct(F.lit(0).alias("at"), _none().alias("spans"))
-    spans = F.aggregate(pairs, begin, step, lambda state: state["spans"])
+    fold = lambda at, block: F.aggregate(block, F.struct(at.alias("at"), _none().alias("out")), step)
+    spans = _once(pairs, lambda found: _fold_blocks(found, _SPAN, fold, lambda at, out: out))
     return F.when(F.regexp_like(text, F.lit(pattern)), spans).otherwise(_none())
 
 
@@ -148,13 +176,18 @@ def secret_spans(text: Column) -> Column:
         _matches(text, ACCESS_KEY, 1),
         _matches(text, HEX_STRING, 2),
     )
-    return F.sort_array(F.concat(base, _apart(_matches(text, CANDIDATE, 3, looks_random), base)))
+    found = F.struct(F.sort_array(base).alias("base"), _matches(text, CANDIDATE, 3, looks_random).alias("random"))
+    return _once(found, lambda f: F.sort_array(F.concat(f["base"], _apart(f["random"], f["base"]))))
 
 
 def _apart(spans: Column, others: Column) -> Column:
-    return F.filter(
-        spans, lambda x: ~F.exists(others, lambda o: (o["start"] < x["end"]) & (x["start"] < o["end"]))
+    """The spans that overlap none of the others, which are sorted; blocks of others out of reach are passed over."""
+    meets = lambda x: lambda o: (o["start"] < x["end"]) & (x["start"] < o["end"])
+    reach = lambda block: F.struct(
+        block[0]["start"].alias("start"), F.array_max(F.transform(block, lambda o: o["end"])).alias("end"), block.alias("spans")
     )
+    free = lambda blocks: F.filter(spans, lambda x: ~F.exists(blocks, lambda b: meets(x)(b) & F.exists(b["spans"], meets(x))))
+    return _once(F.transform(_blocks(others), reach), free)
 
 
 def span_text(spans: Column) -> Column:
@@ -166,17 +199,24 @@ def span_text(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with every span replaced by `mask`; overlapping spans get one mask."""
+    """The text with every span replaced by `mask`; overlapping spans get one mask. `spans` are sorted."""
 
-    def step(state: Column, span: Column) -> Column:
-        fresh = F.concat(
-            state["out"], F.substring(text, state["at"] + 1, span["start"] - state["at"]), F.lit(mask)
-        )
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= state["at"], fresh).otherwise(state["out"]).alias("out"),
-        )
+    def fold(at: Column, block: Column) -> Column:
+        """The text between the spans of a block, cut from the stretch that the block covers."""
+
+        def gaps(stretch: Column) -> Column:
+            def step(state: Column, span: Column) -> Column:
+                gap = F.substring(stretch, state["at"] - at + 1, span["start"] - state["at"])
+                return F.struct(
+                    F.greatest(state["at"], span["end"]).alias("at"),
+                    F.when(span["start"] >= state["at"], F.array_append(state["out"], gap)).otherwise(state["out"]).alias("out"),
+                )
+
+            return F.aggregate(block, F.struct(at.alias("at"), F.array().cast("array<string>").alias("out")), step)
+
+        end = F.array_max(F.transform(block, lambda span: span["end"]))
+        return _once(F.substring(text, at + 1, end - at), gaps)
 
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.char_length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, begin, step, rest)).otherwise(text)
+    rest = lambda at: F.array(F.substring(text, at + 1, F.char_length(text)))
+    masked = _fold_blocks(spans, "string", fold, lambda at, out: F.array_join(F.concat(out, rest(at)), mask))
+    return F.when(F.size(spans) > 0, masked).otherwise(text)
