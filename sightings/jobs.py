@@ -515,8 +515,11 @@ def request_worklist(spark: SparkSession, root: str, now: dt.datetime = STATE_AT
     return parcels.request_worklist(t.subdivision(), t.parcel(), now, SCHEDULE_BASE, SEARCH_BASE)
 
 
-def parcel_member_match(spark: SparkSession, root: str) -> DataFrame:
+def parcel_member_match(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """With `out_dir`, the address text of each parcel is written there, which leads from all parcels to their matches."""
     t = _t(spark, root)
+    if out_dir:
+        write_table(parcels.compose_address(t.parcel()).withColumnRenamed("address", "parcel_address"), f"{out_dir}/parcels")
     return parcels.parcel_member_match(t.parcel(), t.address(), payloads.json_lookup_rows(t.responses()))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sightings.functions.text import norm_text, percent_encode_path
 from sightings.operators.refresh import stale_groups
+from sightings.operators.sites import similar_texts
 from sightings.sources.payloads import OK
 
 PARTS = ("StreetNumb", "StreetDir", "StreetName", "StreetType")
@@ -89,14 +90,33 @@ def standard_address(c: Column) -> Column:
     return F.array_join(abbreviated, " ")
 
 
+def _mistyped(parcels: DataFrame, members: DataFrame) -> DataFrame:
+    """Pairs of parcels and members whose standard addresses `_std` differ by one typing error.
+
+    Numbers, directions and street types must agree, since another one is another address.
+    """
+    abbreviations = F.array(*[F.lit(w) for w in STREET_WORDS.values()])
+    fixed = lambda w: w.rlike("[0-9]") | F.array_contains(abbreviations, w)
+    texts = lambda rows: (
+        rows.select(F.col("_std").alias("text"))
+        .distinct()
+        .withColumn("digits", F.array_join(F.filter(F.split("text", " "), fixed), " "))
+        .where("digits RLIKE '[0-9]'")
+    )
+    unmatched = parcels.join(members.select("_std"), "_std", "left_anti")
+    pairs = similar_texts(texts(unmatched), texts(members), max_errors=1).select(F.col("text").alias("_std"), "other")
+    return pairs.join(parcels, "_std").drop("_std").join(members.withColumnRenamed("_std", "other"), "other").drop("other")
+
+
 def parcel_member_match(parcels: DataFrame, members: DataFrame, lookups: DataFrame) -> DataFrame:
     """Match parcel addresses to member accounts across spelling differences.
 
     Columns: parcel_address, n_parcels, apn, member_id, member_address, method, found_address.
     `method` is 'exact' (same text), 'normalized' (same text ignoring case and spacing),
-    'standardized' (also ignoring punctuation and street-word abbreviations) or 'lookup' (an
+    'standardized' (also ignoring punctuation and street-word abbreviations), 'lookup' (an
     address search for the parcel's text returned the member's account; `found_address` is the
-    address that its latest result gave). Each (parcel_address, member_id) pair appears once,
+    address that its latest result gave) or 'mistyped' (no member has the parcel's standardized
+    text, and one typing error in a name explains the difference). Each (parcel_address, member_id) pair appears once,
     with its strictest method.
 
     Parcels that share an address text count as one: `n_parcels` of them, of which `apn` is the
@@ -129,11 +149,13 @@ def parcel_member_match(parcels: DataFrame, members: DataFrame, lookups: DataFra
         .agg(F.max_by("complete_address", F.struct("observed_at", "seq")).alias("found_address"))
     )
     by_lookup = composed.join(accounts, "parcel_address").join(mem, "member_id").withColumn("_rank", F.lit(4))
-    methods = F.array(F.lit("exact"), F.lit("normalized"), F.lit("standardized"), F.lit("lookup"))
+    methods = F.array(F.lit("exact"), F.lit("normalized"), F.lit("standardized"), F.lit("lookup"), F.lit("mistyped"))
+    by_error = _mistyped(keyed_p, keyed_m).withColumn("_rank", F.lit(5))
     best = F.min(F.struct("_rank", "n_parcels", "apn", "member_address", "found_address")).alias("b")
     return (
         by_std.drop("_std")
         .unionByName(by_lookup, allowMissingColumns=True)
+        .unionByName(by_error, allowMissingColumns=True)
         .groupBy("parcel_address", "member_id")
         .agg(best)
         .select(

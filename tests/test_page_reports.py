@@ -96,3 +96,31 @@ def test_parcels_match_accounts_by_spelling_or_search(spark):
         ("12", "p1", 2, "standardized", None),
         ("14", "p4", 1, "lookup", "7 E ELM RD"),
     ]
+
+
+def test_parcels_match_accounts_despite_one_typing_error(spark):
+    rows = [
+        ("p1", "12", "N", "Meadow", "St"),
+        ("p2", "12", "N", "Meadow", "St"),
+        ("p3", "7", "E", "Elm", "Rd"),
+        ("p4", "9", "W", "Long Hill", "Ave"),
+        ("p5", "", "N", "Nowhere", "St"),
+    ]
+    members = [
+        ("typo", "12 North Medow Street"),
+        ("swap", "12 N Maedow St"),  # two errors
+        ("number", "13 N Meadow St"),
+        ("direction", "12 S Meadow St"),
+        ("type", "12 N Meadow Ct"),
+        ("same", "7 E Elm Road"),
+        ("near", "7 E Elms Rd"),  # its parcel has a member with the same text
+        ("letter", "9 W. Long Hull Avenue"),
+        ("none", "N Nowhera St"),
+    ]
+    searches = spark.createDataFrame([], "seq long, searched string, account string, complete_address string, observed_at timestamp")
+    found = parcels.parcel_member_match(_parcels(spark, rows), spark.createDataFrame(members, "id string, address string"), searches)
+    assert sorted((r.member_id, r.apn, r.n_parcels, r.method) for r in found.collect()) == [
+        ("letter", "p4", 1, "mistyped"),
+        ("same", "p3", 1, "standardized"),
+        ("typo", "p1", 2, "mistyped"),
+    ]
