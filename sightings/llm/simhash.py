@@ -1,10 +1,12 @@
 """Near-duplicate texts by SimHash, compared exactly.
 
-Each text gets a 64-bit fingerprint of its word shingles. Distinct fingerprints are sorted by
-population count and packed into tiles. Two fingerprints whose counts differ by more than the
-radius can't be within it, so only tiles with near enough counts meet; there, numpy compares all
-pairs by exclusive-or and bit counts. A pair of tiles returns links that connect what it found
-connected, never all pairs, so a large group of near copies costs a link for each member.
+Each text gets a 64-bit fingerprint of its word shingles. Cut into one block of bits more than the
+radius, two fingerprints within the radius agree in some block, so only those that share a block's
+bits need to meet. They are packed into tiles, where numpy compares them by exclusive-or and bit
+counts. Fingerprints whose population counts differ by more than the radius can't be within it, so
+tiles are sorted by that count and stretches too far apart are skipped. A pair of tiles returns
+links that connect what it found connected, never all pairs, so a large group of near copies costs
+a link for each member.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 TILE_ROWS = 16384
+KEY_BITS = 13
 _CHUNK = 256
 
 
@@ -61,27 +64,38 @@ def fingerprint(spark: SparkSession, text: Column, shingle_words: int = SHINGLE_
 def _tile_links(radius: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i in range(batch.num_rows):
-                a, b = (batch.column(c)[i].values.to_numpy().view(np.uint64) for c in ("a", "b"))
-                same = batch.column("same")[i].as_py()
-                left, right = links_between(a, a if same else b, radius, same)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(left.view(np.int64)), pa.array(right.view(np.int64))], names=["u", "v"]
-                )
+            for a, b, same in zip(batch.column("a"), batch.column("b"), batch.column("same").to_pylist()):
+                a, b = (tile.values.to_numpy().view(np.uint64) for tile in (a, b))
+                left, right = links_between(a, b, radius, same)
+                if len(left):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(left.view(np.int64)), pa.array(right.view(np.int64))], names=["u", "v"]
+                    )
 
     return run
 
 
+def _by_ones(tile: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A tile sorted by population count, and the counts."""
+    ones = np.bitwise_count(tile).astype(np.int64)
+    order = np.argsort(ones)
+    return tile[order], ones[order]
+
+
 def links_between(a: np.ndarray, b: np.ndarray, radius: int, same: bool) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect all fingerprints of two tiles which chains within the radius connect."""
+    a, ones = _by_ones(a)
+    b, other_ones = (a, ones) if same else _by_ones(b)
     nodes = a if same else np.concatenate([a, b])
     offset = 0 if same else len(a)
     roots = np.arange(len(nodes))
     for at in range(0, len(a), _CHUNK):
         rows = a[at : at + _CHUNK]
-        others = b[at:] if same else b
-        row, other = np.nonzero(np.bitwise_count(rows[:, None] ^ others) <= radius)
-        other = other + (at if same else offset)
+        begin = np.searchsorted(other_ones, ones[at] - radius)
+        end = np.searchsorted(other_ones, ones[at + len(rows) - 1] + radius, "right")
+        begin = max(begin, at) if same else begin
+        row, other = np.nonzero(np.bitwise_count(rows[:, None] ^ b[begin:end]) <= radius)
+        other = other + begin + offset
         row = row + at
         new = roots[row] != roots[other]
         if new.any():
@@ -90,28 +104,41 @@ def links_between(a: np.ndarray, b: np.ndarray, radius: int, same: bool) -> tupl
     return nodes[linked], nodes[roots[linked]]
 
 
+def _block_keys(value: Column, radius: int) -> Column:
+    """One key for each of radius + 1 blocks of bits; what differs in at most `radius` bits shares one.
+
+    A key has at most KEY_BITS bits of its block, which bounds the number of keys.
+    """
+    edges = np.linspace(0, 64, radius + 2).astype(int).tolist()
+    keys = []
+    for i, (begin, end) in enumerate(zip(edges[:-1], edges[1:])):
+        bits = min(end - begin, KEY_BITS)
+        part = F.shiftrightunsigned(value, begin).bitwiseAND(F.lit((1 << bits) - 1))
+        keys.append((part + (i << KEY_BITS)).cast("int"))
+    return F.array(*keys)
+
+
 def near_pairs(fingerprints: DataFrame, radius: int = MAX_DISTANCE, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Links (u, v) that connect all distinct `fingerprint` values which the radius connects."""
+    """Links (u, v) that connect all distinct `fingerprint` values which the radius connects.
+
+    A key shared by more than `tile_rows` values is cut into several tiles, every two of which meet.
+    """
     ship_package(fingerprints.sparkSession)
-    counted = fingerprints.withColumn("ones", F.bit_count("fingerprint"))
-    parts = counted.groupBy("ones").agg(F.ceil(F.count("*") / tile_rows).alias("parts"))
+    keyed = fingerprints.select("fingerprint", F.explode(_block_keys(F.col("fingerprint"), radius)).alias("key"))
+    parts = keyed.groupBy("key").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("parts"))
     tiles = written(
-        counted.join(F.broadcast(parts), "ones")  # at most 65 rows
-        .groupBy("ones", F.pmod(F.xxhash64("fingerprint"), F.col("parts")).alias("part"))
-        .agg(F.collect_list("fingerprint").alias("tile")),
+        keyed.join(F.broadcast(parts), "key")  # at most radius + 1 times 2 ** KEY_BITS rows
+        .groupBy("key", "parts", F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int").alias("part"))
+        .agg(F.collect_list("fingerprint").alias("tile"))
+        .where("parts > 1 or size(tile) > 1"),
         "tiles",
     )
-    a = tiles.select(
-        F.explode(F.sequence("ones", F.col("ones") + radius)).alias("ones"),
-        F.struct("ones", "part").alias("tile_a"),
-        F.col("tile").alias("a"),
-    )
-    b = tiles.select("ones", F.struct("ones", "part").alias("tile_b"), F.col("tile").alias("b"))
-    pairs = a.join(b, "ones").where("tile_a <= tile_b")
+    a = tiles.select("key", "part", F.explode(F.sequence("part", F.col("parts") - 1)).alias("other"), F.col("tile").alias("a"))
+    b = tiles.select("key", F.col("part").alias("other"), F.col("tile").alias("b"))
     return (
-        pairs.select((F.col("tile_a") == F.col("tile_b")).alias("same"), "a", "b", "tile_a", "tile_b")
-        .repartition("tile_a", "tile_b")
-        .select("same", "a", "b")
+        a.join(b, ["key", "other"])
+        .repartition("key", "part", "other")
+        .select((F.col("part") == F.col("other")).alias("same"), "a", "b")
         .mapInArrow(_tile_links(radius), "u long, v long")
     )
 

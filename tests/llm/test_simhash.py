@@ -1,6 +1,7 @@
 """SimHash fingerprints and groups against plain computations."""
 
 import numpy as np
+import pytest
 import xxhash
 
 from sightings.llm import components, simhash
@@ -61,6 +62,22 @@ def test_tile_links_connect_what_the_radius_connects():
     assert roots.tolist() == plain_groups(values.tolist(), 1)
 
 
+@pytest.mark.parametrize("radius, tile_rows", [(0, 100), (1, 7), (4, 10_000), (4, 3)])
+def test_pairs_connect_what_the_radius_connects(spark, radius, tile_rows):
+    rng = np.random.default_rng(5)
+    values = rng.integers(0, 2**63, 30).astype(np.uint64)
+    for _ in range(3):  # copies of copies, each up to `radius` bits away, so groups are wider than the radius
+        flips = np.bitwise_xor.reduce(np.uint64(1) << rng.integers(0, 64, (60, radius + 1)).astype(np.uint64), axis=1)
+        values = np.unique(np.concatenate([values, values[rng.integers(0, len(values), 60)] ^ flips]))
+    values = [0, 2**64 - 1, *values.tolist()]
+    signed = [v - 2**64 if v >= 2**63 else v for v in values]
+    frame = spark.createDataFrame([(v,) for v in signed], "fingerprint long")
+    links = simhash.near_pairs(frame, radius, tile_rows).collect()
+    place = {v: i for i, v in enumerate(signed)}
+    left, right = (np.array([place[x] for x in side], int) for side in ([r.u for r in links], [r.v for r in links]))
+    assert components.forest(np.arange(len(values)), left, right).tolist() == plain_groups(values, radius)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(0, 90)] + [(500, i) for i in range(200, 400)] + [(7, 7), (-5, 90), (-5, 90)]
     found = components.connected(spark.createDataFrame(links, "u long, v long")).collect()
