@@ -1,5 +1,9 @@
 """Licenses in documents that the test builds."""
 
+import random
+
+import pytest
+
 from sightings.llm import license_scan
 from sightings.llm.license_templates import TEMPLATES
 
@@ -45,3 +49,28 @@ def test_versions_and_variants_are_told_apart():
         "Licensed under CC BY-NC-XY 4.0.",
     ):
         assert index.licenses(text.encode()) == []
+
+
+@pytest.mark.parametrize("template", [t for t in TEMPLATES if t[1] == "text"], ids=lambda t: t[0])
+def test_changed_words_lower_the_coverage_by_their_share(template):
+    """Words of a license text are changed anywhere but in the phrases that tell it from others."""
+    license, _, text, phrases = template
+    rng = random.Random(license)
+    index = license_scan.LicenseIndex()
+    words = license_scan.fold(text.encode()).decode().split()
+    fixed = {0, 1, 2, len(words) - 3, len(words) - 2, len(words) - 1}
+    for phrase in phrases:
+        wanted = license_scan.fold(phrase.encode()).decode().split()
+        for at in range(len(words)):
+            if words[at : at + len(wanted)] == wanted:
+                fixed |= set(range(at, at + len(wanted)))
+    free = [i for i in range(len(words)) if i not in fixed]
+    for changes in (1, len(words) // 20, len(words) // 10):
+        changed = [*words]
+        for at in rng.sample(free, changes):
+            changed[at] = f"changed{at}"
+        before = " ".join(f"é{i}" for i in range(rng.randrange(200)))
+        whole = " ".join(changed)
+        (found,) = index.licenses(f"{before} {whole} after it".encode())
+        assert (found["license"], found["start"], found["end"]) == (license, len(before) + 1, len(before) + 1 + len(whole))
+        assert found["coverage"] == (len(words) - changes) / len(words)
