@@ -1,5 +1,9 @@
 """The quality model on held-out ratings."""
 
+import math
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -24,3 +28,28 @@ def test_odd_documents_and_missing_ratings(spark):
     assert quality.select_documents(documents, ratings.limit(0)).count() == 3
     assert quality.select_documents(documents, ratings).count() <= 3
     assert quality.select_documents(documents.limit(0), ratings).count() == 0
+
+
+def test_scores_follow_from_the_chance_of_each_grade():
+    weights, cuts = np.random.default_rng(6).normal(0, 0.5, quality.FEATURES), np.array([-0.4, 0.9])
+    model = quality.OrdinalModel(weights, cuts)
+    up_to = lambda cut, latent: 1 / (1 + math.exp(latent - cut))
+    for raw in (None, b"", b"One two, TWO three 44.", "é ".encode() * 500):
+        latent = sum(weights[quality.slot(feature)] for feature in quality.text_features(raw))
+        chances = np.diff([0, *[up_to(cut, latent) for cut in cuts], 1])
+        found = model.score(raw)
+        assert found["expected_grade"] == pytest.approx(chances @ [0, 1, 2])
+        assert found["top_probability"] == pytest.approx(chances[2])
+
+
+def test_fit_ranks_words_by_the_grades_they_occur_in():
+    # Three words, each in 60 documents of one grade, and a fourth in every document.
+    grades = np.repeat([0, 1, 2], 60)
+    rows = np.repeat(np.arange(180), 2)
+    slots = np.stack([grades + 10, np.full(180, 99)], axis=1).ravel()
+    model = quality.fit(slots, rows, grades)
+    poor, fair, good = model.weights[[10, 11, 12]]
+    assert poor < fair < good
+    assert model.thresholds[0] < model.thresholds[1]
+    chosen = [int(np.searchsorted(model.thresholds, weight + model.weights[99])) for weight in (poor, fair, good)]
+    assert chosen == [0, 1, 2]
