@@ -50,7 +50,8 @@ def nearest_points(asked: DataFrame, known: DataFrame) -> DataFrame:
     shifted = lambda points: points.select((F.col("x") - west).alias("x"), (F.col("y") - south).alias("y"))
     asked, known = shifted(asked), shifted(known)
     levels = max(1, -(-max(east - west, north - south).bit_length() // HALVINGS))
-    everything = F.struct(F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"))
+    # Cell (0, 0), from a column: with literals the first joins would lose their keys.
+    everything = F.struct(F.col("id").alias("x"), F.col("id").alias("y"))
 
     def descend(found: DataFrame, level: int) -> DataFrame:
         bits = level * HALVINGS
