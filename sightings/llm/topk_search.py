@@ -9,8 +9,9 @@ score is the sum of the parts.
    Each slice collects all entries that do, so no member of the result is missed.
 3. The totals of the collected entries are computed exactly, and the k best remain.
 
-Queries and vectors meet in blocks of bounded size. The cutoffs of all blocks are joined into
-one per query between the first phase and the second.
+Queries and vectors meet in blocks of bounded size, and a task gets a few pairs of blocks, however
+many there are. The cutoffs of all blocks are joined into one per query between the first phase and
+the second.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from sightings.session import ship_package
 
 SLICES = 4
 BLOCK_ROWS = 2048
+PAIRS_PER_TASK = 4
 
 
 def whole_vectors(rows: DataFrame, id_column: str, vector_column: str, scale: int = 256) -> DataFrame:
@@ -155,10 +157,19 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, block_rows: int =
         "query-blocks",
     )
 
+    pair = ["query_block", "block"]
+    tasks = -(-n_vectors * n_queries // PAIRS_PER_TASK)
+
     def meet(asked: DataFrame) -> DataFrame:
-        """Every block of queries with every block of vectors, one pair in each row."""
-        each = asked.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(n_vectors - 1))))
-        return each.join(blocks, "block").repartition("query_block", "block")
+        """Every block of queries with every block of vectors, one pair in each row.
+
+        Spark judges a side by its file, which is far smaller than its repeated blocks, and would
+        broadcast them through the driver. The hints here and below make it merge both sides.
+        """
+        numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+        each = asked.withColumn("block", numbers(n_vectors)).repartition(tasks, *pair)
+        others = blocks.withColumn("query_block", numbers(n_queries)).repartition(tasks, *pair)
+        return each.hint("merge").join(others, pair)
 
     found = "query_id long, vec_id long, score long"
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -174,5 +185,5 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 5, block_rows: int =
         .agg(F.sort_array(F.collect_list(F.struct("place", F.coalesce("cutoff", F.lit(-(2**62))).alias("cutoff")))).alias("c"))
         .select("query_block", F.col("c.cutoff").alias("cutoffs"))
     )
-    final = ranked(meet(asked.join(per_block, "query_block")).mapInArrow(_above_cutoff(k), found))
+    final = ranked(meet(asked.hint("merge").join(per_block, "query_block")).mapInArrow(_above_cutoff(k), found))
     return final.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -1,6 +1,9 @@
 """Top-k search against all inner products."""
 
+import contextlib
+import io
 import math
+import re
 
 import numpy as np
 
@@ -39,3 +42,13 @@ def test_fewer_vectors_than_asked_for(spark):
     assert search(spark, rows) == sorted(plain(rows, 5))
     assert search(spark, rows[:1]) == []
     assert search(spark, []) == []
+
+
+def test_repeated_blocks_are_not_broadcast(spark):
+    """They are repeated for every block on the other side, so they outgrow the memory of the driver."""
+    vectors = spark.range(100).selectExpr("id", "array(id, -id) AS vector")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        topk_search.top_k(vectors.where("id % 10 = 0"), vectors, 5, 16).explain()
+    assert "SortMergeJoin [query_block" in out.getvalue()
+    assert not re.search(r"BroadcastHashJoin \[(query_)?block#", out.getvalue())
