@@ -53,10 +53,10 @@ def atomic_group_filter(parsed: DataFrame, known_ids: DataFrame) -> DataFrame:
 
     A response is rejected when any of its members has a NULL id or address or when the group its
     document names is not a known group. This is decided before any member row is made. `known_ids` holds
-    each id once.
+    each id once. Tasks keep their share of these ids in memory and let the responses pass, which are too large to sort.
     """
     whole = parsed.where(~F.col("doc_has_null") & F.col("details").isNotNull())
-    ids = known_ids.select(F.col("id").alias("_known"))
+    ids = known_ids.select(F.col("id").alias("_known")).hint("shuffle_hash")
     named = whole.join(ids, F.col("subdivision_id") == F.col("_known"), "left")
     return named.where(F.col("subdivision_id").isNull() | F.col("_known").isNotNull()).drop("_known")
 

@@ -74,7 +74,11 @@ def _details_given(doc: Column) -> Column:
 
 
 def _distinct(df: DataFrame, keys: list[str], distinct: bool) -> DataFrame:
-    return df.dropDuplicates(keys) if distinct else df
+    """One row per key. Rows are dealt out before copies are dropped, since Spark would otherwise first sort all
+    rows that a task has read, which takes memory in proportion to the bodies and finds few copies."""
+    if not distinct:
+        return df
+    return (df if df.isStreaming else df.repartition(*keys)).dropDuplicates(keys)
 
 
 def json_listing_rows(responses: DataFrame, *, distinct: bool = True, carry: Sequence[str] = ()) -> DataFrame:

@@ -62,3 +62,11 @@ def test_bodies_are_parsed_once_per_scan(spark, name):
     optimized = out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     scans = sum("Relation" in line and "body" in line for line in optimized.splitlines())
     assert 0 < optimized.count("parseJson") <= scans
+
+
+def test_responses_are_not_sorted_as_they_are_read(spark):
+    """Sorting what a task reads, or whole responses by their group, takes memory in proportion to the bodies."""
+    plan = _plan(jobs.json_nested_rows(spark, data_dir("sf0.001")))
+    assert plan.rfind("Sort [") < plan.rfind("Exchange")  # deeper steps come later
+    plan = _plan(jobs.atomic_group_filter(spark, data_dir("sf0.001")))
+    assert "ShuffledHashJoin [subdivision_id" in plan and "SortMergeJoin" not in plan
