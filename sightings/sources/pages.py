@@ -17,10 +17,18 @@ from sightings.sources import html_text
 
 _OPTION_SCHEMA = "seq long, run_id long, pos int, text string, value string, observed_at timestamp"
 _CELL_SCHEMA = "seq long, run_id long, group_id string, pos int, text string, observed_at timestamp"
+PAGES_AT_ONCE = 32
 
 
-def _options(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _few(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same pages in small batches, so that a worker holds the texts of a few pages only."""
     for b in batches:
+        for start in range(0, b.num_rows, PAGES_AT_ONCE):
+            yield b.slice(start, PAGES_AT_ONCE)
+
+
+def _options(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for b in _few(batches):
         idx, pos, text, value = [], [], [], []
         for i, page in enumerate(b.column("html").to_pylist()):
             if page is None:
@@ -46,7 +54,7 @@ def _options(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _cells(browser: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
+        for b in _few(batches):
             idx, pos, text = [], [], []
             for i, page in enumerate(b.column("html").to_pylist()):
                 if page is None:

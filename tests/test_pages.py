@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
+
 from sightings import schemas
 from sightings.sources import html_text
 from sightings.sources import pages as page_src
@@ -83,3 +85,15 @@ def test_rows_outside_the_body_do_not_count():
         "<tr><td>1 A St</td></tr><tfoot><tr><td>Total</td></tr></tfoot></table><table><tr><td>2 B St</td></tr></table>"
     )
     assert html_text.address_cells(page) == ["1 A St"]
+
+
+def test_cells_leave_in_batches_of_few_pages():
+    """A worker's memory depends on a few pages, not on how many Spark sends at once."""
+    n = 100
+    html = "<table><tbody><tr><td>Address</td></tr><tr><td>1 Elm</td></tr></tbody></table>"  # made up for the test
+    batch = pa.RecordBatch.from_pydict(
+        {"seq": list(range(n)), "run_id": [1] * n, "group_id": ["g"] * n, "html": [html] * n, "observed_at": [None] * n}
+    )
+    found = [b.column("seq").to_pylist() for b in page_src._cells(False)(iter([batch]))]
+    assert max(len(set(seqs)) for seqs in found) <= page_src.PAGES_AT_ONCE < n
+    assert [seq for seqs in found for seq in seqs] == [seq for seq in range(n) for _ in range(2)]
